@@ -169,7 +169,8 @@ def _admissions(draw: _Draws) -> list:
 
 def _details(draw: _Draws) -> dict[str, list]:
     def of_stays(column: str) -> list:
-        return [draw.holes(admission_id=draw.reference("A", STAYS), **{column: draw.reference("X", 60)}) for _ in range(STAYS)]
+        stays = [draw.reference("A", STAYS) for _ in range(STAYS)]
+        return [draw.holes(admission_id=stay, **{column: draw.reference("X", 60)}) for stay in stays]
 
     results = [
         draw.holes(admission_id=draw.reference("A", STAYS), abnormal_flag=draw.choice(["Normal", "Normal ", "High"]))

@@ -122,9 +122,8 @@ def test_a_draw_depends_on_the_seed_and_key_alone(spark):
 def test_sample_takes_seven_different_stays_of_each_department(spark, awkward_folder):
     departments = by_key(open_tables(spark, awkward_folder).admissions, "admission_id", "department_id")
     sizes = Counter(filter(None, departments.values()))
-    picks = by_key(
-        queries.sample_stays_per_department(spark, awkward_folder), "admission_id", "department_id", "pick_number", "group_size"
-    )
+    sample = queries.sample_stays_per_department(spark, awkward_folder)
+    picks = by_key(sample, "admission_id", "department_id", "pick_number", "group_size")
     assert all(departments[stay] == department for stay, (department, _, _) in picks.items())
     expected = [(department, n + 1, size) for department, size in sizes.items() for n in range(min(7, size))]
     assert sorted(picks.values()) == sorted(expected)
@@ -140,9 +139,11 @@ def test_sample_is_even_and_repeatable(spark):
 
 def test_missing_departments_come_from_the_own_hospital(spark, awkward_folder):
     database = duckdb_over(awkward_folder)
-    roster = set(database.sql("SELECT hospital_id, department_id FROM departments WHERE hospital_id IS NOT NULL").fetchall())
-    given = dict(database.sql("SELECT admission_id, last(department_id ORDER BY intake_seq) FROM stay_intake GROUP BY 1").fetchall())
-    found = by_key(queries.assign_missing_departments(spark, awkward_folder), "admission_id", "hospital_id", "department_id", "outcome")
+    listed = "SELECT hospital_id, department_id FROM departments WHERE hospital_id IS NOT NULL"
+    current = "SELECT admission_id, last(department_id ORDER BY intake_seq) FROM stay_intake GROUP BY 1"
+    roster, given = set(database.sql(listed).fetchall()), dict(database.sql(current).fetchall())
+    filled = queries.assign_missing_departments(spark, awkward_folder)
+    found = by_key(filled, "admission_id", "hospital_id", "department_id", "outcome")
 
     assert found.keys() == given.keys()
     for stay, (hospital, department, outcome) in found.items():

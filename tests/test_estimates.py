@@ -56,7 +56,8 @@ def test_sketches_beyond_their_exact_range(spark):
     stays = visits[0].union(visits[1]).union(visits[2])
     filled = {"patient_id": F.col("id").cast("string"), "admission_date": F.lit(date(2024, 1, 1)).cast("timestamp_ntz")}
     blank = {name: F.lit(None) for name in SCHEMAS["admissions"].names if name != "hospital_id"}
-    tables = Tables.of({"admissions": stays.withColumns(blank | filled), "hospitals": frame(spark, "hospitals", [{}] * 3)})
+    hospitals = frame(spark, "hospitals", [{}] * 3)
+    tables = Tables.of({"admissions": stays.withColumns(blank | filled), "hospitals": hospitals})
 
     for a, b, of_a, of_b, shared in values(sketches.shared_patients(tables)):
         both = len(set(ranges[a]) & set(ranges[b]))

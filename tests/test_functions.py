@@ -53,7 +53,7 @@ def test_days_have_24_hours_where_clocks_change(strained):
     stay = frame(strained, "admissions", [{"admission_date": "2024-03-09 02:30:00.000001"}])
     start = F.col("admission_date")
     end = plus_days(start, 1)
-    shifted = stay.select(end.alias("end"), elapsed_days(start, end).alias("days"), elapsed_seconds(start, end).alias("s"))
+    shifted = stay.select(end, elapsed_days(start, end), elapsed_seconds(start, end))
     assert values(shifted) == [(datetime(2024, 3, 10, 2, 30, 0, 1), 1, 86400)]
 
 

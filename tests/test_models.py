@@ -14,7 +14,8 @@ from wardlens.models import effects, forecast, predictions, queries, segments
 
 COUNTED_STAYS = """
     SELECT *, coalesce(icu_stay_flag = 1, false)::INT AS icu,
-        (SELECT count(DISTINCT procedure_id) FROM patient_procedures WHERE admission_id = stay.admission_id) AS procedures,
+        (SELECT count(DISTINCT procedure_id) FROM patient_procedures WHERE admission_id = stay.admission_id)
+            AS procedures,
         (SELECT count(DISTINCT medication_id) FROM patient_medications WHERE admission_id = stay.admission_id) AS drugs,
         (SELECT sum(total_charges) FROM billing WHERE admission_id = stay.admission_id) AS charges
     FROM admissions stay
@@ -51,7 +52,8 @@ def reported(model_dir):
 
 def test_readmission_model(spark, sample, tmp_path):
     scored = queries.readmission_model(spark, sample, model_dir=str(tmp_path)).toPandas()
-    assert dict(zip(scored.admission_id, scored.readmitted)) == dict(duckdb_over(sample).sql(LATER_DISCHARGES).fetchall())
+    outcomes = duckdb_over(sample).sql(LATER_DISCHARGES).fetchall()
+    assert sorted(zip(scored.admission_id, scored.readmitted)) == sorted(outcomes)
     area = area_under_roc(scored.readmitted, scored.probability)
     assert area > 0.68 and reported(tmp_path)["area_under_roc"] == pytest.approx(area, abs=0.001)
     assert scored.probability.between(0, 1).all() and abs(scored.probability.mean() - scored.readmitted.mean()) < 0.02
@@ -203,17 +205,19 @@ def test_segments_are_compact(spark, sample, tmp_path):
 
 def test_fewer_points_than_segments(spark, tmp_path):
     stays = [{"patient_id": patient, "admission_date": "2024-01-01"} for patient in ("P1", "P2", "P3", "P3")]
-    found = segments.patient_segments(tables_of(spark, admissions=stays, patients=[{}] * 3), date(2024, 12, 31), str(tmp_path))
+    tables = tables_of(spark, admissions=stays, patients=[{}] * 3)
+    found = segments.patient_segments(tables, date(2024, 12, 31), str(tmp_path))
     assert by_key(found, "patient_id", "segment") == {"P1": 1, "P2": 1, "P3": 2}
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_forecast_beats_repeating_the_last_week(spark, scale, tmp_path):
     rows = queries.admission_forecast(spark, sample_folder(scale), model_dir=str(tmp_path)).toPandas()
-    daily = duckdb_over(sample_folder(scale)).sql("SELECT (hospital_id, admission_date::DATE), count(*) FROM admissions GROUP BY 1")
-    counts, first_day = dict(daily.fetchall()), date(2024, 12, 4)
+    daily = "SELECT (hospital_id, admission_date::DATE), count(*) FROM admissions GROUP BY 1"
+    counts = dict(duckdb_over(sample_folder(scale)).sql(daily).fetchall())
+    last_week = {day.weekday(): day for day in (date(2024, 11, 27) + timedelta(days=n) for n in range(7))}
     keys = list(zip(rows.hospital_id, rows.day))
-    repeated = [counts.get((hospital, first_day + timedelta((day - first_day).days % 7 - 7)), 0) for hospital, day in keys]
+    repeated = [counts.get((hospital, last_week[day.weekday()]), 0) for hospital, day in keys]
     error, baseline = (np.sqrt(((rows.actual_admissions - guess) ** 2).mean()) for guess in (rows.forecast, repeated))
 
     assert len(set(keys)) == len(rows) == 80 * 28
@@ -234,8 +238,7 @@ def test_forecast_from_hardly_any_history(spark, tmp_path, history):
 
 
 @pytest.mark.parametrize(
-    "query",
-    [queries.readmission_model, queries.readmission_model_explanations, queries.patient_segments, queries.admission_forecast],
+    "name", ["readmission_model", "readmission_model_explanations", "patient_segments", "admission_forecast"]
 )
-def test_models_on_empty_tables(spark, empty_folder, query):
-    assert query(spark, empty_folder).isEmpty()
+def test_models_on_empty_tables(spark, empty_folder, name):
+    assert getattr(queries, name)(spark, empty_folder).isEmpty()

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import by_key, values
+from wardlens.functions.columns import or_zero
 from wardlens.operators.asof import with_known_predecessor, with_predecessor
 from wardlens.operators.chains import climb, descend
 from wardlens.operators.ordered import Running, latest_per_key, running, top_per_group, with_position
@@ -160,21 +161,22 @@ def test_climb_reaches_the_top_at_any_depth(either):
             assert (top, length) == (None, None)
 
 
-def test_descend_stops_at_the_given_depth(either):
+@pytest.mark.parametrize(("max_depth", "lazy"), [(5, False), (5, True), (1, False)])
+def test_descend_stops_at_the_given_depth(either, max_depth, lazy):
     parents, paths = forest()
-    nodes = rows_of(either, [{"id": node, "up": up} for node, up in parents.items()])
-    inherit = {"total": (F.col("id"), F.col("id") + F.col("above.total"))}
+    nodes = rows_of(either, [{"id": node, "up": up, "value": node} for node, up in parents.items()])
     expected = {
-        node: (len(path), sum(path))
+        node: (len(path), sum(path[1:]) if path[1:] else None)
         for node, path in paths.items()
-        if path and len(path) <= 5 and parents[path[-1]] is None
+        if path and len(path) <= max_depth and parents[path[-1]] is None
     }
-    assert by_key(descend(nodes, "id", "up", 5, inherit), "id", "depth", "total") == expected
+    found = descend(nodes, "id", "up", max_depth, "value", lambda inherited, own: or_zero(inherited) + own, lazy)
+    assert by_key(found, "id", "depth", "inherited") == expected
 
 
 def test_pair_totals(spark):
     draw = Random(10)
-    sets = [{"items": sorted(draw.sample(range(8), draw.randrange(7))), "weight": draw.randint(1, 5)} for _ in range(90)]
+    sets = [{"items": sorted(draw.sample(range(8), draw.randrange(7))), "weight": 1 + n % 5} for n in range(90)]
     expected = Counter()
     for row in sets:
         expected.update(dict.fromkeys(combinations(row["items"], 2), row["weight"]))

@@ -58,7 +58,8 @@ def test_reset_empties_tables_and_seeds_once(spark, warehouse):
 
 def test_reset_goes_on_after_a_table_that_cannot_be_emptied(spark, warehouse, monkeypatch):
     break_writes_to(monkeypatch, "admissions")
-    outcomes = {outcome.table_name: outcome for outcome in reset_and_seed(warehouse, frame(spark, "medical_conditions", [{}]))}
+    conditions = frame(spark, "medical_conditions", [{}])
+    outcomes = {outcome.table_name: outcome for outcome in reset_and_seed(warehouse, conditions)}
     assert outcomes.pop("admissions")[1:] == ("failed", "OSError: made-up outage")
     assert {outcome.action for outcome in outcomes.values()} == {"emptied", "seeded"}
 
@@ -131,7 +132,8 @@ def test_publishing_again_replaces_the_views(spark):
 def test_sql_parameters_are_data(strained):
     hostile, skipped_hour = "x' OR '1' = '1", datetime(2024, 3, 10, 2, 30)
     stays = [{"admission_type": hostile, "admission_date": skipped_hour}, {"admission_date": skipped_hour}]
-    register_tables(tables_of(strained, admissions=[*stays, {"admission_type": hostile, "admission_date": "2024-03-10 03:30"}]))
+    stays.append({"admission_type": hostile, "admission_date": "2024-03-10 03:30"})
+    register_tables(tables_of(strained, admissions=stays))
     text = "SELECT Admission_Id FROM ADMISSIONS WHERE admission_type = :kind AND admission_date = :at"
     assert values(run_sql(strained, text, {"kind": hostile, "at": skipped_hour})) == [("A1",)]
     with pytest.raises(AnalysisException):
@@ -152,13 +154,15 @@ def test_a_late_stay_relinks_its_patient_and_nobody_else(spark, warehouse):
     stale = {"admission_date": "2025-01-10", "length_of_stay_days": 1, "previous_admission_id": "A404"}
     stored = [stale | {"admission_id": "A7", "patient_id": "P1"}, stale | {"admission_id": "A8", "patient_id": "P2"}]
     load_table(warehouse, "admissions", frame(spark, "admissions", stored))
-    merge_intake(warehouse, frame(spark, "stay_intake", [MESSAGE | {"intake_seq": 0, "raw_los": None}]))
+    patients = frame(spark, "patients", [{"date_of_birth": "2000-01-01"}])
+    merge_intake(warehouse, frame(spark, "stay_intake", [MESSAGE | {"intake_seq": 0, "raw_los": None}]), patients)
     assert stay_quarantine(warehouse).read().count() == 1
 
     intake = frame(spark, "stay_intake", [MESSAGE])
-    assert by_key(merge_intake(warehouse, intake), "admission_id", "outcome") == {"A1": "loaded", "A7": "relinked"}
+    changed = by_key(merge_intake(warehouse, intake, patients), "admission_id", "outcome", "patient_age_at_admission")
+    assert changed == {"A1": ("loaded", 25), "A7": ("relinked", None)}
     once = Counter(values(warehouse.tables().admissions))
-    assert by_key(merge_intake(warehouse, intake), "admission_id", "outcome") == {"A1": "loaded"}
+    assert by_key(merge_intake(warehouse, intake, patients), "admission_id", "outcome") == {"A1": "loaded"}
 
     merged = warehouse.tables().admissions
     assert Counter(values(merged)) == once
@@ -178,7 +182,8 @@ def test_revenue_summary_rewrites_only_touched_months(spark, warehouse):
     merge_bill_lines(warehouse, lines(spark, "B1,A2,15,,,,,", "B9,A4,,,,,,"))
     for _ in range(2):
         refresh_revenue_summary(warehouse)
-        assert by_key(summary.read(), "year_month", "bills", "revenue") == {"2024-02": (2, 25), "2024-03": (1, 10), None: (1, 0)}
+        months = by_key(summary.read(), "year_month", "bills", "revenue")
+        assert months == {"2024-02": (2, 25), "2024-03": (1, 10), None: (1, 0)}
 
     rewritten = {path.name for path in Path(summary.versions.commits()[1].folder).glob("year_month=*")}
     assert rewritten == {"year_month=2024-01", "year_month=2024-02"}

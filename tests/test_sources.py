@@ -4,8 +4,11 @@ from collections import Counter
 from dataclasses import replace
 from datetime import date
 from decimal import Decimal
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from tests.awkward import DAMAGED_LINES, awkward_tables
@@ -14,7 +17,7 @@ from wardlens.schemas import SCHEMAS, SchemaError, conform
 from wardlens.sources.bill_lines import parse_bill_lines
 from wardlens.sources.csv_files import read_csv, write_csv
 from wardlens.sources.database import Database
-from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.scratch import briefly_written, scratch_folder, written
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import open_catalog
 
@@ -55,6 +58,14 @@ def test_scratch_folders_are_new_and_in_the_checkpoint_folder(spark):
     assert first != second and first.startswith(spark.sparkContext.getCheckpointDir())
 
 
+def test_briefly_written_rows_take_only_their_own_folder_along(spark):
+    kept = written(spark.range(3))
+    with briefly_written(kept) as copy:
+        files = [Path(urlparse(file).path) for file in copy.inputFiles()]
+        assert copy.count() == 3 and all(map(Path.exists, files))
+    assert kept.count() == 3 and not any(map(Path.exists, files))
+
+
 def test_upserts_replace_add_and_remove_through_a_compaction(spark, table):
     expected = {}
     for step in [{"a": 1, "b": 1}, {"b": 2, "c": 2}, {"a": -1}, {"a": 4, "c": -1}, {"d": 5}, {"d": -1, "b": 6}]:
@@ -65,7 +76,8 @@ def test_upserts_replace_add_and_remove_through_a_compaction(spark, table):
         assert by_key(table.read(), "key", "value") == expected
         signed = [(key, held[key], sign) for held, sign in ((before, -1), (expected, 1)) for key in step if key in held]
         assert sorted(values(table.changes(table.version))) == sorted(signed)
-    assert len(table.versions.in_effect()) <= 3
+    assert [commit[:2] for commit in table.versions.in_effect()] == [(3, "full"), (4, "patch"), (5, "patch")]
+    assert [commit.version for commit in table.versions.superseded()] == [0, 1, 2, 3]
     assert by_key(table.read(1), "key", "value") == {"a": 1, "b": 2, "c": 2}
 
 
@@ -104,8 +116,8 @@ def test_csv_round_trip(strained, tmp_path, name):
 
 
 def test_csv_keeps_text_that_looks_like_syntax(spark, tmp_path):
-    texts = ['"', '""', '"a"', "\\", '\\"', "\r", "\n", "\r\n", "\t", " ", "\0", "a\0b", "\ufeffa", "#", "null", "01382"]
-    texts += ["ADMISSION_ID", "x" * 100_000, "a\n\nb", ",", "\u2028"]
+    texts = ['"', '""', '"a"', "\\", '\\"', "\r", "\n", "\r\n", "\t", " ", "\0", "a\0b", "\ufeffa", "#"]
+    texts += ["null", "01382", "ADMISSION_ID", "x" * 100_000, "a\n\nb", ",", "\u2028"]
     rows = frame(spark, "patient_procedures", [{"admission_id": text, "procedure_id": text} for text in texts])
     write_csv(rows, str(tmp_path / "csv"))
     assert sorted(values(read_csv(spark, str(tmp_path / "csv"), "patient_procedures"))) == sorted(zip(texts, texts))
@@ -133,7 +145,8 @@ def test_bill_line_verdicts(spark):
 
     typed = ("B1", ' "A1', Decimal("-0.5"), Decimal("9999999999.99"), None, "Paid ", date(2024, 2, 29), None)
     assert parsed.pop(good) == ("ok", *typed)
-    assert Counter(verdict for verdict, *_ in parsed.values()) == {"blank": 1, "header": 2, "malformed": len(parsed) - 3}
+    verdicts = Counter(verdict for verdict, *_ in parsed.values())
+    assert verdicts == {"blank": 1, "header": 2, "malformed": len(parsed) - 3}
     assert not any(any(fields) for _, *fields in parsed.values())
 
 
@@ -152,7 +165,8 @@ def test_database_round_trip(strained, database, name):
 
 
 def test_database_is_read_in_even_ranges_or_by_query(strained, database):
-    database.load("billing", frame(strained, "billing", [{"billing_id": f"it's {n}", "total_charges": 1} for n in range(400)]))
+    bills = [{"billing_id": f"it's {number}", "total_charges": 1} for number in range(400)]
+    database.load("billing", frame(strained, "billing", bills))
     assert values(database.read_table("billing").groupBy(F.spark_partition_id()).count(), "count") == [100] * 4
     total = database.read_query("SELECT sum(total_charges) AS total FROM billing", "total decimal(12,2)")
     assert values(total, "total") == [400]
@@ -167,6 +181,18 @@ def test_database_load_is_all_or_nothing(strained, database):
     assert values(tables, "tablename") == ["BILLING"]
 
 
+def test_rows_staged_twice_by_a_repeated_task_load_once(strained, database, monkeypatch):
+    write = DataFrameWriter.jdbc
+
+    def write_twice(writer, url, table, properties):
+        for _ in range(2):
+            write(writer, url, table, "append", properties)
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write_twice)
+    database.load("billing", frame(strained, "billing", [{}] * 5))
+    assert database.read_table("billing").count() == 5
+
+
 def test_database_does_not_show_credentials(spark):
     # A made-up address and password.
     assert "secret" not in repr(Database(spark, "jdbc:example://secret", {"password": "secret"}))

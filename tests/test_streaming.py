@@ -65,7 +65,10 @@ def test_shuffled_deliveries_with_stops_in_between(spark, tmp_path, monkeypatch,
     if query is queries.stream_billing_files:
         assert len(by_key(bills.rejected_lines(warehouse).read(), "line_seq", "line_text")) >= 14
     if query is queries.stream_monthly_revenue:
-        orphans = "SELECT billing_id, admission_id FROM billing WHERE admission_id NOT IN (SELECT admission_id FROM admissions)"
+        orphans = (
+            "SELECT billing_id, admission_id FROM billing "
+            "WHERE admission_id NOT IN (SELECT admission_id FROM admissions)"
+        )
         waiting = by_key(revenue.waiting_bills(warehouse).read(), "billing_id", "admission_id")
         assert waiting == dict(database.sql(orphans).fetchall())
 

@@ -36,5 +36,6 @@ def reconcile_extract_totals(tables: Tables, min_cases: int = MIN_CASES) -> Data
     return (
         reduce(DataFrame.union, matched)
         .withColumn("total_stays", tables.admissions.agg(F.count("*")).scalar())
-        .select("extract_name", "total_stays", "reported_stays", unmatched.alias("unmatched_stays"), "below_floor_stays")
+        .withColumn("unmatched_stays", unmatched)
+        .select("extract_name", "total_stays", "reported_stays", "unmatched_stays", "below_floor_stays")
     )

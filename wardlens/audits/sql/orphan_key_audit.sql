@@ -21,7 +21,8 @@ WITH links(child_table, child_column, parent_table, entries) AS (
     UNION ALL
     SELECT 'patient_medical_history', 'patient_id', 'patients', list(patient_id) FROM patient_medical_history
     UNION ALL
-    SELECT 'patient_medical_history', 'condition_id', 'medical_conditions', list(condition_id) FROM patient_medical_history
+    SELECT 'patient_medical_history', 'condition_id', 'medical_conditions', list(condition_id)
+    FROM patient_medical_history
 ), ids(parent_table, id) AS (
     SELECT 'hospitals', hospital_id FROM hospitals
     UNION ALL SELECT 'departments', department_id FROM departments

@@ -12,10 +12,9 @@ from wardlens.sources.tables import Tables
 
 def readmission_link_audit(tables: Tables) -> DataFrame:
     """Per hospital, how far the stored readmission links differ from those that all stays now imply."""
-    stored, true = F.col("stored_link"), F.col("previous_admission_id")
-    kept = {"stored_link": F.col("previous_admission_id"), "stored_flag": F.col("readmission_within_30days")}
+    stored, true = F.col("stored_link.previous_admission_id"), F.col("previous_admission_id")
     return (
-        relink_stored(tables.admissions.withColumns(kept))
+        relink_stored(tables.admissions, "hospital_id")
         .groupBy("hospital_id")
         .agg(
             F.count("*").alias("stays"),
@@ -23,7 +22,7 @@ def readmission_link_audit(tables: Tables) -> DataFrame:
             F.count_if(stored.isNull() & true.isNotNull()).alias("missing_links"),
             F.count_if(stored.isNotNull() & true.isNull()).alias("spurious_links"),
             F.count_if(stored != true).alias("wrong_links"),
-            count_set("stored_flag").alias("stored_30day"),
+            count_set("stored_link.readmission_within_30days").alias("stored_30day"),
             count_set("readmission_within_30days").alias("true_30day"),
         )
     )
@@ -61,6 +60,7 @@ def overlapping_stays(tables: Tables) -> DataFrame:
         )
         .where(F.col("num_overlaps") > 0)
     )
-    return lookup(stays, overlapping, span, spread_by="admission_id").select(
+    hot_spans = find_hot_keys(stays, *span) if hot else hot
+    return lookup(stays, overlapping, span, spread_by="admission_id", hot=hot_spans).select(
         "admission_id", "patient_id", "num_overlaps", "num_same_times"
     )

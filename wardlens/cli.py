@@ -57,7 +57,9 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    tables = open_tables(spark, options.input) if options.input else Warehouse(spark, options.warehouse).tables()
+    tables = open_tables(spark, options.input)
+    if options.warehouse:
+        tables = Warehouse(spark, options.warehouse).tables().backed_by(tables)
     register_tables(tables)
     if options.as_of:
         register_views(tables, options.as_of)
@@ -100,9 +102,8 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[result], help="run SQL over the tables by name")
     sql.add_argument("statement")
-    source = sql.add_mutually_exclusive_group(required=True)
-    source.add_argument("--input", help=input_help)
-    source.add_argument("--warehouse", help="folder of a loaded warehouse")
+    sql.add_argument("--input", required=True, help=input_help)
+    sql.add_argument("--warehouse", help="folder of a warehouse whose tables take the place of the input's")
     sql.add_argument("--as-of", type=date.fromisoformat, help="also publish the report views for this date")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="binds :NAME")
     sql.set_defaults(run=_sql)

@@ -7,7 +7,6 @@ from wardlens.derive import assignment, bills, keys, links
 from wardlens.derive.stays import accepted_stays, current_messages
 from wardlens.functions.columns import report_types
 from wardlens.functions.draws import DEFAULT_SEED
-from wardlens.operators.skew import find_hot_keys
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import open_tables
 
@@ -20,10 +19,8 @@ CERTAIN_SELECTION_DAYS = 20
 
 def link_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each incoming stay's latest earlier discharge, the gap to it and the readmission flags."""
-    intake = open_tables(spark, data_dir).stay_intake
-    stays = accepted_stays(current_messages(intake))
     return (
-        links.link_readmissions(stays, hot=find_hot_keys(intake, "patient_id"))
+        links.link_readmissions(_incoming_intervals(spark, data_dir))
         .select("admission_id", "patient_id", "last_discharge_date", "gap_days", *links.LINK_COLUMNS)
         .transform(report_types)
     )
@@ -31,12 +28,9 @@ def link_readmissions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def link_readmissions_arrival_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """Readmission links as a loader finds them that sees only the stays that arrived earlier."""
-    stays = accepted_stays(current_messages(open_tables(spark, data_dir).stay_intake))
-    shown = ["admission_id", "patient_id", "intake_seq"]
-    intervals = checkpointed(stays.select(*shown, "admission_date", "planned_discharge_date"))
     return (
-        links.link_readmissions(intervals, arrival_order=True)
-        .select(*shown, "gap_days", *links.LINK_COLUMNS)
+        links.link_readmissions(_incoming_intervals(spark, data_dir), arrival_order=True)
+        .select("admission_id", "patient_id", "intake_seq", "gap_days", *links.LINK_COLUMNS)
         .transform(report_types)
     )
 
@@ -86,3 +80,10 @@ def assign_missing_departments(spark: SparkSession, data_dir: str, seed: int = D
     return assignment.fill_departments(current_messages(tables.stay_intake), tables.departments, seed).select(
         "admission_id", "hospital_id", "department_id", "outcome"
     )
+
+
+def _incoming_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Just what linking needs of the accepted stays, computed once because linking reads it several times."""
+    stays = accepted_stays(current_messages(open_tables(spark, data_dir).stay_intake))
+    columns = ["admission_id", "patient_id", "intake_seq", "admission_date", "planned_discharge_date"]
+    return checkpointed(stays.select(*columns))

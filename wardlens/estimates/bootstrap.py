@@ -31,11 +31,12 @@ def readmission_rate_intervals(
         .agg(F.count("*").alias("patients"))
         .join(tables.hospitals.select("hospital_id"), "hospital_id")
     )
-    draws = _poisson_draws(F.col("patients"), F.xxhash64(F.lit(seed), "hospital_id", "stays", "readmissions"), resamples)
+    own_seed = F.xxhash64(F.lit(seed), "hospital_id", "stays", "readmissions")
     # Resample 0 is the data as it is.
+    draws = F.array_prepend(_poisson_draws(F.col("patients"), own_seed, resamples), F.col("patients"))
     drawn = F.col("drawn")
     rates = (
-        kinds.withColumn("draws", F.array_prepend(draws, F.col("patients")))
+        kinds.withColumn("draws", draws)
         .select("hospital_id", "stays", "readmissions", F.posexplode("draws").alias("resample", "drawn"))
         .groupBy("hospital_id", "resample")
         .agg(

@@ -12,7 +12,7 @@ def or_zero(value: Column | str) -> Column:
 
 def sums(*names: str) -> list[Column]:
     """Aggregates: the sum of each column under its own name."""
-    return [F.sum(name).alias(name) for name in names]
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def report_types(rows: DataFrame) -> DataFrame:

@@ -69,7 +69,9 @@ def charge_drivers(spark: SparkSession, data_dir: str) -> DataFrame:
     return effects.charge_drivers(open_tables(spark, data_dir))
 
 
-def patient_segments(spark: SparkSession, data_dir: str, as_of: date = AS_OF, model_dir: str | None = None) -> DataFrame:
+def patient_segments(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, model_dir: str | None = None
+) -> DataFrame:
     """Five segments of patients with similar hospital use over two years."""
     model_dir = model_dir or scratch_folder(spark, "segments")
     return segments.patient_segments(open_tables(spark, data_dir), as_of, model_dir)
@@ -79,5 +81,5 @@ def admission_forecast(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, model_dir: str | None = None
 ) -> DataFrame:
     """Forecast each hospital's admissions for the four weeks up to `as_of`, beside what happened."""
-    first_day, model_dir = as_of - timedelta(FORECAST_DAYS - 1), model_dir or scratch_folder(spark, "forecast")
+    first_day, model_dir = as_of - timedelta(days=FORECAST_DAYS - 1), model_dir or scratch_folder(spark, "forecast")
     return forecast.admission_forecast(open_tables(spark, data_dir), first_day, as_of, model_dir).rows

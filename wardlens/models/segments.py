@@ -1,6 +1,7 @@
 """Segments of patients with similar hospital use."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -10,12 +11,16 @@ from pyspark.sql import functions as F
 from wardlens.functions.arithmetic import log_count
 from wardlens.functions.clinical import count_set
 from wardlens.functions.draws import DEFAULT_SEED
+from wardlens.session import concurrently
 from wardlens.sources.files import child
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import Tables
 
 USAGE = ("total_admissions", "num_readmissions", "icu_admissions", "bed_days")
 
+# K-means can settle in a poor arrangement, so the best of this many starts is kept.
+STARTS = 3
+
 
 def patient_segments(
     tables: Tables, as_of: date, model_dir: str, months: int = 24, segments: int = 5, seed: int = DEFAULT_SEED
@@ -63,9 +68,10 @@ def _fit_segments(points: DataFrame, segments: int, seed: int) -> Column:
         for value, mean, mean_square, is_used in zip(logs, means, mean_squares, varies)
         if is_used
     ]
-    model = KMeans(k=segments, seed=seed, weightCol="patients", maxIter=100, tol=1e-3).fit(
-        points.select("patients", array_to_vector(F.array(*scaled)).alias("features"))
-    )
+    features = points.select("patients", array_to_vector(F.array(*scaled)).alias("features"))
+    learners = [KMeans(k=segments, seed=seed + n, weightCol="patients", maxIter=100, tol=1e-3) for n in range(STARTS)]
+    fitted = concurrently(points.sparkSession, [partial(learner.fit, features) for learner in learners])
+    model = min(fitted, key=lambda candidate: candidate.summary.trainingCost)
     centres = sorted((centre.tolist() for centre in model.clusterCenters()), key=sum)
     distances = F.array(*(sum((value - at) ** 2 for value, at in zip(scaled, centre)) for centre in centres))
     return F.array_position(distances, F.array_min(distances))

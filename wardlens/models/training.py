@@ -70,9 +70,8 @@ def predict(rows: DataFrame, model_dir: str, name: str) -> DataFrame:
 def classifier_metrics(scored: DataFrame, label: str) -> dict[str, float | None]:
     """The area under the ROC curve of `probability`, and its mean beside that of `label`."""
     # At most 10,001 steps of probability, however many rows were scored.
-    steps = sorted(
-        scored.groupBy(F.round("probability", ROC_PLACES)).agg(F.count("*"), F.sum(label), F.sum("probability")).collect()
-    )
+    by_step = scored.groupBy(F.round("probability", ROC_PLACES))
+    steps = sorted(by_step.agg(F.count("*"), F.sum(label), F.sum("probability")).collect())
     positives, negatives, ordered_pairs, predicted = 0, 0, 0.0, 0.0
     for _, size, hits, probability in steps:
         ordered_pairs += hits * (negatives + (size - hits) / 2)
@@ -87,7 +86,8 @@ def classifier_metrics(scored: DataFrame, label: str) -> dict[str, float | None]
 def report(rows: DataFrame, metrics: Mapping[str, float | None], model_dir: str) -> Scored:
     """Log `metrics`, write them as JSON to the folder `metrics` below `model_dir` and return them with `rows`."""
     log.info("%s: %s", model_dir, metrics)
-    document = literal_rows(rows.sparkSession, [list(metrics.values())], ", ".join(f"{name} double" for name in metrics))
+    schema = ", ".join(f"{name} double" for name in metrics)
+    document = literal_rows(rows.sparkSession, [list(metrics.values())], schema)
     document.write.json(child(model_dir, "metrics"), ignoreNullFields=False)
     return Scored(rows, metrics)
 

@@ -1,37 +1,58 @@
 """Walks over rows that point at a parent row. Chains may fork, dangle, loop and run very deep."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from wardlens.operators.skew import HotKeys, find_hot_keys, hot_key_rows, lookup
-from wardlens.sources.scratch import written
+from wardlens.sources.scratch import checkpointed, written
+
+# Once few paths are left, starting a job costs more than a join, so each pass makes this many.
+_JUMPS_WHEN_FEW = 5
 
 
 def descend(
-    nodes: DataFrame, node: str, parent: str, max_depth: int, inherit: Mapping[str, tuple[Column, Column]]
+    nodes: DataFrame,
+    node: str,
+    parent: str,
+    max_depth: int,
+    value: str,
+    combine: Callable[[Column, Column], Column] = lambda inherited, own: own,
+    lazy: bool = False,
 ) -> DataFrame:
-    """Walk down from the rows without a parent and return those reached, with their `depth` from 1.
+    """Walk down from the rows without a parent and return those reached, with `depth` from 1 and `inherited`.
 
-    `inherit` names further result columns, each with two expressions: its value on a root, and its
-    value on a child, which can read the parent's result row as the struct `above`.
+    A row hands its children `combine` of what it inherited, which is null on a root, and its own `value`.
 
-    Each level joins the children to the level before, so the work shrinks as chains end, and all
-    levels share one shuffle of the children. Nothing is stored: the result can serve as a view.
+    Each level is a join with the level before. Only the ids and values of rows that have children
+    take part, from a checkpoint; whole rows are joined once, at the end. A `lazy` walk stores nothing
+    and so can define a view, at the price of taking the childless rows along.
     """
+
+    def roots_of(rows: DataFrame) -> DataFrame:
+        nothing = F.lit(None).cast(nodes.schema[value].dataType)
+        return rows.where(F.col(parent).isNull()).withColumns({"depth": F.lit(1), "inherited": nothing})
+
+    handed_down = [
+        F.col(node).alias(parent),
+        (F.col("depth") + 1).alias("depth"),
+        combine(F.col("inherited"), F.col(value)).alias("inherited"),
+    ]
     children = nodes.where(F.col(parent).isNotNull())
     hot = find_hot_keys(children, parent)
-    on_root = {"depth": F.lit(1), **{name: first for name, (first, _) in inherit.items()}}
-    on_child = {"depth": F.col("above.depth") + 1, **{name: later for name, (_, later) in inherit.items()}}
 
-    levels = [nodes.where(F.col(parent).isNull()).withColumns(on_root)]
-    while len(levels) < max_depth:
-        above = levels[-1].select(F.col(node).alias(parent), F.struct("*").alias("above"))
-        reached = lookup(children, above, parent, spread_by=node, hot=hot)
-        levels.append(reached.withColumns(on_child).drop("above"))
-    return reduce(DataFrame.unionByName, levels)
+    skeleton = nodes.select(node, parent, value)
+    if not lazy:
+        skeleton = checkpointed(skeleton.join(children.select(F.col(parent).alias(node)).distinct(), node, "left_semi"))
+    inner = skeleton.where(F.col(parent).isNotNull())
+    levels = [roots_of(skeleton).select(*handed_down)]
+    while len(levels) < max_depth - 1:
+        levels.append(lookup(inner, levels[-1], parent, spread_by=node, hot=hot).select(*handed_down))
+
+    offers = reduce(DataFrame.union, levels).where(F.col("depth") <= max_depth)
+    return roots_of(nodes).unionByName(lookup(children, offers, parent, spread_by=node, hot=hot))
 
 
 def climb(nodes: DataFrame, node: str, parent: str, marks: Sequence[str] = ()) -> DataFrame:
@@ -42,24 +63,29 @@ def climb(nodes: DataFrame, node: str, parent: str, marks: Sequence[str] = ()) -
     `path_length` are null for rows in or below a cycle. Rows without a parent are not returned.
 
     Each pass appends to an unfinished path the path of the row it has got to, which doubles its
-    length: a chain of a million rows takes twenty passes.
+    length: a chain of a million rows takes twenty passes at most. A pass reads only the table of
+    the pass before, so the work shrinks as paths finish.
     """
+    path = [node, "next", "top", "length", *marks]
+    ended = F.col("next").isNull()
     paths, unfinished = _store(_first_step(nodes, node, parent, marks))
-    finished = []
+    known, finished = paths, []
     while unfinished:
-        finished.append(paths.where(F.col("next").isNull()))
-        pending = paths.where(F.col("next").isNotNull())
-        may_be_hot = unfinished >= hot_key_rows(nodes.sparkSession)
-        hot = find_hot_keys(pending, "next") if may_be_hot else HotKeys(("next",))
-        known = reduce(DataFrame.unionByName, finished, pending)
-        before = unfinished
-        paths, unfinished = _store(_extend(pending, known, node, marks, hot))
+        finished.append(paths.where(ended).select(*path))
+        pending, before = paths.where(~ended), unfinished
+        if unfinished >= hot_key_rows(nodes.sparkSession):
+            pending = _jump(pending, known, node, marks, find_hot_keys(pending, "next"))
+        else:
+            for _ in range(_JUMPS_WHEN_FEW):
+                pending = _jump(pending, known, node, marks, HotKeys(("next",)))
+        paths, unfinished = _store(pending)
         # While any path can still end, the shortest such path ends in the next pass.
         if unfinished == before:
             break
+        # An unfinished path has got to a row of this pass, or to one through which a path just ended.
+        known = paths.select(*path).union(paths.where(ended).select("last_part.*").distinct())
 
-    ended = F.col("next").isNull()
-    return reduce(DataFrame.unionByName, finished, paths).select(
+    return reduce(DataFrame.union, finished, paths.select(*path)).select(
         node, F.when(ended, F.col("top")).alias("top"), F.when(ended, F.col("length")).alias("path_length"), *marks
     )
 
@@ -80,14 +106,16 @@ def _first_step(nodes: DataFrame, node: str, parent: str, marks: Sequence[str])
     )
 
 
-def _extend(pending: DataFrame, known: DataFrame, node: str, marks: Sequence[str], hot: HotKeys) -> DataFrame:
-    rest = known.select(F.struct("next", "top", "length", *marks).alias("rest"), F.col(node).alias("next"))
-    return lookup(pending, rest, "next", spread_by=node, hot=hot).select(
+def _jump(paths: DataFrame, known: DataFrame, node: str, marks: Sequence[str], hot: HotKeys) -> DataFrame:
+    """Append to each unfinished path the known path that starts where it has got to, kept as its `last_part`."""
+    rest = known.select(F.struct(node, "next", "top", "length", *marks).alias("rest"), F.col(node).alias("next"))
+    return lookup(paths, rest, "next", "left", spread_by=node, hot=hot).selectExpr(
         node,
-        "rest.next",
-        "rest.top",
-        (F.col("length") + F.col("rest.length")).alias("length"),
-        *((F.col(mark) | F.col("rest")[mark]).alias(mark) for mark in marks),
+        "rest.next AS next",
+        "coalesce(rest.top, top) AS top",
+        "length + coalesce(rest.length, 0) AS length",
+        *(f"{mark} OR rest.{mark} IS TRUE AS {mark}" for mark in marks),
+        "coalesce(rest, last_part) AS last_part" if "last_part" in paths.columns else "rest AS last_part",
     )
 
 

@@ -27,7 +27,7 @@ def running(
     measures: Mapping[str, Running],
     hot: HotKeys | None = None,
 ) -> DataFrame:
-    """Add running aggregates per key. `order` must tell all rows of a key apart.
+    """Add running aggregates per key. Rows that tie in `order` are taken in any order, and in one task.
 
     An ordinary key is one window partition. The rows of hot keys are cut into ranges of equal size;
     each range is a window partition of its own and starts from the totals of the ranges before it.
@@ -67,13 +67,8 @@ def top_per_group(
 
 
 def latest_per_key(rows: DataFrame, key: str, sequence: str) -> DataFrame:
-    """The row with the highest `sequence` for each key. Rows that tie must be copies of each other.
-
-    It is an aggregate, so the versions of a key are reduced in each task before the shuffle, and it
-    takes column by column, so columns that nobody asks for are never read.
-    """
-    newest = [F.max_by(name, sequence).alias(name) for name in rows.columns if name != key]
-    return rows.groupBy(key).agg(*newest).select(*rows.columns)
+    """The whole row with the highest `sequence` for each key. Each task shuffles one row per key at most."""
+    return top_per_group(rows, [key], [F.desc(sequence)], 1, "_rank").drop("_rank")
 
 
 def _accumulate(

@@ -89,7 +89,7 @@ def lookup(
     hot = find_hot_keys(facts, *keys) if hot is None else hot
     if not hot:
         return facts.join(table, keys, how)
-    return _deal(facts, hot, spread_by).join(_repeat(table, hot), [*keys, _SALT], how).drop(_SALT)
+    return _deal(facts, hot, spread_by).join(_repeat(table, hot.matches()), [*keys, _SALT], how).drop(_SALT)
 
 
 def fan_out(
@@ -99,12 +99,16 @@ def fan_out(
     hot = find_hot_keys(children, on) if hot is None else hot
     if not hot:
         return parents.join(children, on, "left")
-    # A repeated parent would show up unmatched in every task that was dealt none of its children,
-    # so it is sent only to the tasks that have some. At most hot keys x tasks rows are broadcast.
-    dealt = _deal(children, hot, spread_by)
-    occupied = dealt.where(hot.matches()).select(on, _SALT).distinct()
-    routed = parents.join(F.broadcast(occupied), on, "left").fillna(0, [_SALT])
-    return routed.join(dealt, [on, _SALT], "left").drop(_SALT)
+    # A repeated parent shows up unmatched in every task that was dealt none of its children. Those
+    # rows can be dropped if it is known to have children. At most MAX_HOT_KEYS rows are broadcast.
+    crowded = children.where(hot.matches()).select(on, F.lit(True).alias("_crowded")).distinct()
+    is_crowded = F.col("_crowded").isNotNull()
+    return (
+        _repeat(parents.join(F.broadcast(crowded), on, "left"), is_crowded)
+        .join(_deal(children, hot, spread_by).withColumn("_matched", F.lit(True)), [on, _SALT], "left")
+        .where(F.col("_matched").isNotNull() | ~is_crowded)
+        .drop(_SALT, "_crowded", "_matched")
+    )
 
 
 def _deal(rows: DataFrame, hot: HotKeys, spread_by: str) -> DataFrame:
@@ -112,6 +116,6 @@ def _deal(rows: DataFrame, hot: HotKeys, spread_by: str) -> DataFrame:
     return rows.withColumn(_SALT, F.when(hot.matches(), task).otherwise(0))
 
 
-def _repeat(rows: DataFrame, hot: HotKeys) -> DataFrame:
-    last_task = F.when(hot.matches(), shuffle_width(rows.sparkSession) - 1).otherwise(0)
+def _repeat(rows: DataFrame, is_hot: Column) -> DataFrame:
+    last_task = F.when(is_hot, shuffle_width(rows.sparkSession) - 1).otherwise(0)
     return rows.withColumn(_SALT, F.explode(F.sequence(F.lit(0), last_task)))

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.reports import capacity, finance, hospitals, journeys, length_of_stay, patients, readmissions, trends
+from wardlens.session import concurrently
 from wardlens.sources.tables import Tables
 
 
@@ -17,7 +18,7 @@ def published_reports(as_of: date) -> dict[str, Callable[[Tables], DataFrame]]:
         "v_hospital_kpis": partial(hospitals.hospital_kpis, as_of=as_of),
         "v_department_performance": partial(hospitals.department_performance, as_of=as_of),
         "v_readmission_by_diagnosis": partial(readmissions.readmission_by_diagnosis, as_of=as_of),
-        "v_patient_journey": journeys.patient_journey,
+        "v_patient_journey": partial(journeys.patient_journey, lazy=True),
         "v_readmission_risk_factors": readmissions.readmission_risk_factors,
         "v_monthly_revenue": partial(finance.monthly_revenue, as_of=as_of),
         "v_payment_metrics": partial(finance.payment_metrics, as_of=as_of),
@@ -37,8 +38,9 @@ def register_views(tables: Tables, as_of: date) -> list[str]:
     left to the access rules of a deployment's own catalog.
     """
     reports = published_reports(as_of)
-    for name, report in reports.items():
-        report(tables).createOrReplaceTempView(name)
+    defined = concurrently(tables.admissions.sparkSession, [partial(report, tables) for report in reports.values()])
+    for name, rows in zip(reports, defined):
+        rows.createOrReplaceTempView(name)
     return list(reports)
 
 

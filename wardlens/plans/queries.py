@@ -113,7 +113,8 @@ def merge_billing_updates(spark: SparkSession, data_dir: str) -> DataFrame:
 def merge_intake_and_relink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the incoming stays to the stored ones, and return the links that were loaded or repaired."""
     source = open_tables(spark, data_dir)
-    changed = merge_intake(Warehouse.scratch(spark).copy_from(source, "admissions"), source.stay_intake)
+    warehouse = Warehouse.scratch(spark).copy_from(source, "admissions")
+    changed = merge_intake(warehouse, source.stay_intake, source.patients)
     return report_types(changed.select("admission_id", "patient_id", "outcome", *LINK_COLUMNS))
 
 

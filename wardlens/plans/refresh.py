@@ -44,7 +44,7 @@ def refresh(source: Tables, warehouse: Warehouse, export_dir: str, as_of: date)
     row_counts = dict(table_row_counts(stored).collect())
     log.info("rows per table: %s", row_counts)
 
-    tables = Tables.of({name: stored[name] for name in stored} | {name: source[name] for name in DETAIL_TABLES})
+    tables = stored.backed_by(source)
     views = register_views(tables, as_of)
     extracts = export_extracts(warehouse.spark, tables, export_dir)
     if failed := [f"{extract.extract_name}: {extract.error}" for extract in extracts if extract.error]:

@@ -1,6 +1,8 @@
 """Chains of readmissions, followed through `previous_admission_id`."""
 
-from pyspark.sql import Column, DataFrame
+from functools import partial
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import count_set
@@ -12,24 +14,29 @@ from wardlens.sources.tables import Tables
 # The journey report shows this many stays of a chain.
 MAX_DEPTH = 10
 
+_LINK = ("admission_id", "previous_admission_id")
+
 
-def patient_journey(tables: Tables, max_depth: int = MAX_DEPTH) -> DataFrame:
+def patient_journey(tables: Tables, max_depth: int = MAX_DEPTH, lazy: bool = False) -> DataFrame:
     """Every stay's depth in its readmission chain and the days since the discharge before it.
 
     `admission_number` is a depth, not a visit count: it restarts with each chain and siblings share
-    it. `journey_exclusions` lists the stays that the walk does not reach.
+    it. `journey_exclusions` lists the stays that the walk does not reach. A `lazy` report stores no
+    intermediate rows, as a view must not, and is somewhat slower.
     """
-    shown = ["admission_date", "discharge_date", "primary_diagnosis_id", "condition_name", "length_of_stay_days"]
-    gap = (F.lit(None).cast("int"), F.datediff("admission_date", "above.discharge_date"))
     return (
-        _walk(tables, ["patient_id", *shown], max_depth, days_since_last_admission=gap)
+        descend(_diagnosed_stays(tables), *_LINK, max_depth, "discharge_date", lazy=lazy)
         .select(
             "patient_id",
             "admission_id",
-            *shown,
+            "admission_date",
+            "discharge_date",
+            "primary_diagnosis_id",
+            "condition_name",
+            "length_of_stay_days",
             F.col("depth").alias("admission_number"),
             "previous_admission_id",
-            "days_since_last_admission",
+            F.datediff("admission_date", "inherited").alias("days_since_last_admission"),
         )
         .transform(report_types)
         .orderBy(F.asc_nulls_last("patient_id"), "admission_number", "admission_id")
@@ -38,11 +45,11 @@ def patient_journey(tables: Tables, max_depth: int = MAX_DEPTH) -> DataFrame:
 
 def diagnosis_pathways(tables: Tables, max_depth: int = MAX_DEPTH) -> DataFrame:
     """The sequences of diagnosis categories that lead to readmissions, with their patients and deaths."""
-    step = F.coalesce("category", F.lit("Unknown"))
-    pathway = (step, F.concat_ws(" > ", "above.pathway", step))
+    extend = partial(F.concat_ws, " > ")
     return (
-        _walk(tables, ["patient_id", "category", "mortality_flag"], max_depth, pathway=pathway)
+        descend(_diagnosed_stays(tables).fillna({"category": "Unknown"}), *_LINK, max_depth, "category", extend)
         .where(F.col("depth") > 1)
+        .withColumn("pathway", extend("inherited", "category"))
         .groupBy("pathway", "depth")
         .agg(
             F.count("*").alias("num_stays"),
@@ -70,7 +77,7 @@ def journey_exclusions(tables: Tables, max_depth: int = MAX_DEPTH) -> DataFrame:
         .when(F.col("path_length") > max_depth, "too_deep")
     )
     return (
-        climb(stays, "admission_id", "previous_admission_id", marks)
+        climb(stays, *_LINK, marks)
         .unionByName(first_stays)
         .select("admission_id", reason.alias("reason"), "path_length", F.col("top").alias("top_admission_id"))
         .where(F.col("reason").isNotNull())
@@ -86,7 +93,7 @@ def readmission_episodes(tables: Tables) -> DataFrame:
     is_first = F.col("previous_admission_id").isNull()
     return (
         with_bill_totals(stays, tables.billing)
-        .join(climb(stays, "admission_id", "previous_admission_id"), "admission_id", "left")
+        .join(climb(stays, *_LINK), "admission_id", "left")
         .withColumns(
             {
                 "root_admission_id": F.when(is_first, F.col("admission_id")).otherwise(F.col("top")),
@@ -108,8 +115,6 @@ def readmission_episodes(tables: Tables) -> DataFrame:
     )
 
 
-def _walk(tables: Tables, columns: list[str], max_depth: int, **inherit: tuple[Column, Column]) -> DataFrame:
-    """Descend through the stays with a known diagnosis. Any other stay cuts off the chain below it."""
-    stays = tables.admissions.join(tables.diagnoses(), "primary_diagnosis_id")
-    nodes = stays.select("admission_id", "previous_admission_id", *columns)
-    return descend(nodes, "admission_id", "previous_admission_id", max_depth, inherit)
+def _diagnosed_stays(tables: Tables) -> DataFrame:
+    """The stays that a journey can pass through. Any other stay cuts off the chain below it."""
+    return tables.admissions.join(tables.diagnoses(), "primary_diagnosis_id")

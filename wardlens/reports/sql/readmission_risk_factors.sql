@@ -1,6 +1,7 @@
 WITH cases AS (
     SELECT DISTINCT stay.*, patient_age_at_admission AS age, category, total_charges,
-        (SELECT count(DISTINCT procedure_id) FROM patient_procedures WHERE admission_id = stay.admission_id) AS procedures
+        (SELECT count(DISTINCT procedure_id) FROM patient_procedures WHERE admission_id = stay.admission_id)
+            AS procedures
     FROM admissions stay JOIN medical_conditions ON condition_id = primary_diagnosis_id
     LEFT JOIN billing USING (admission_id)
 )

@@ -14,25 +14,23 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import exact, percent, ratio
-from wardlens.functions.clinical import is_set
 from wardlens.functions.columns import sums
 
 DAYS_PER_YEAR = 365
 
-_FLAG_TOTALS = {
-    "readmitted_cases": "readmission_within_30days",
-    "fatal_cases": "mortality_flag",
-    "icu_cases": "icu_stay_flag",
+# Each total and its aggregate over stays, where `weight` is the stay's number of cases.
+_STAY_TOTALS = {
+    "stays": "count(*)",
+    "cases": "sum(weight)",
+    "readmitted_cases": "sum(if(readmission_within_30days = 1, weight, 0))",
+    "fatal_cases": "sum(if(mortality_flag = 1, weight, 0))",
+    "icu_cases": "sum(if(icu_stay_flag = 1, weight, 0))",
+    "length_of_stay_days_sum": "sum(length_of_stay_days * weight)",
+    "length_of_stay_days_count": "sum(if(length_of_stay_days IS NULL, 0, weight))",
+    "icu_days_sum": "sum(icu_days * weight)",
+    "icu_days_count": "sum(if(icu_days IS NULL, 0, weight))",
 }
-_AVERAGED = ("length_of_stay_days", "icu_days")
-_BILL_TOTALS = ("bills", "priced_bills", "total_charges", "insurance_covered", "patient_responsibility")
-_TOTALS = (
-    "stays",
-    "cases",
-    *_FLAG_TOTALS,
-    *(f"{column}_{part}" for column in _AVERAGED for part in ("sum", "count")),
-    *_BILL_TOTALS,
-)
+_BILL_TOTALS = ("priced_bills", "total_charges", "insurance_covered", "patient_responsibility")
 
 
 def with_bill_totals(stays: DataFrame, billing: DataFrame, how: str = "left") -> DataFrame:
@@ -50,22 +48,17 @@ def stay_totals(stays: DataFrame, by: Sequence[Column | str], *extra: Column) ->
 
     Stays that come from `with_bill_totals` are weighted by their bills; otherwise a stay is one case.
     """
-    billed = "bills" in stays.columns
-    weight = F.coalesce("bills", F.lit(1)) if billed else F.lit(1)
-    totals = [F.count("*").alias("stays"), F.sum(weight).alias("cases")]
-    for name, flag in _FLAG_TOTALS.items():
-        totals.append(F.sum(F.when(is_set(flag), weight).otherwise(0)).alias(name))
-    for name in _AVERAGED:
-        totals.append(F.sum(F.col(name) * weight).alias(f"{name}_sum"))
-        totals.append(F.sum(F.when(F.col(name).isNotNull(), weight)).alias(f"{name}_count"))
-    if billed:
-        totals += sums(*_BILL_TOTALS)
-    return stays.groupBy(*by).agg(*totals, *extra)
+    totals = [F.expr(f"{aggregate} AS {name}") for name, aggregate in _STAY_TOTALS.items()]
+    weight = F.lit(1)
+    if "bills" in stays.columns:
+        totals, weight = [*totals, *sums(*_BILL_TOTALS)], F.coalesce("bills", weight)
+    return stays.withColumn("weight", weight).groupBy(*by).agg(*totals, *extra)
 
 
 def merge_totals(totals: DataFrame, *by: Column | str) -> DataFrame:
     """Add up the result of `stay_totals` over coarser groups."""
-    return totals.groupBy(*by).agg(*sums(*(name for name in totals.columns if name in _TOTALS)))
+    present = [name for name in (*_STAY_TOTALS, *_BILL_TOTALS) if name in totals.columns]
+    return totals.groupBy(*by).agg(*sums(*present))
 
 
 def unique_patients() -> Column:

@@ -32,7 +32,8 @@ def admissions_by_day(tables: Tables, first_day: date, last_day: date) -> DataFr
     """`daily_admissions` for every hospital and calendar `day` of a period, zero where there is none."""
     admitted = F.col("admission_date")
     counts = (
-        tables.admissions.where((admitted >= midnight(first_day)) & (admitted < midnight(last_day + timedelta(1))))
+        tables.stays_since(first_day)
+        .where(admitted < midnight(last_day + timedelta(days=1)))
         .groupBy("hospital_id", F.to_date(admitted).alias("day"))
         .agg(F.count("*").alias("daily_admissions"))
     )
@@ -45,7 +46,7 @@ def admissions_by_day(tables: Tables, first_day: date, last_day: date) -> DataFr
 
 def hospital_daily_trends(tables: Tables, first_day: date, last_day: date) -> DataFrame:
     """Daily trends per hospital on a full calendar, so that quiet days do not shift the look-backs."""
-    days = admissions_by_day(tables, first_day - timedelta(DAYS_PER_YEAR), last_day)
+    days = admissions_by_day(tables, first_day - timedelta(days=DAYS_PER_YEAR), last_day)
     in_order = Window.partitionBy("hospital_id").orderBy("day")
     return _with_look_backs(days, in_order).where(F.col("day") >= first_day)
 

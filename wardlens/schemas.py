@@ -25,6 +25,9 @@ MONEY = DecimalType(12, 2)
 # Filled in at load time, so an input need not have it.
 LOAD_STAMP = "created_date"
 
+# The year of `admission_date`. Where stays are partitioned by it, reports on a period skip the older files.
+STAY_PARTITION = "admission_year"
+
 
 class SchemaError(ValueError):
     """An input lacks a declared column or holds it in a type that would lose information."""

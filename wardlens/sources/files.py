@@ -1,5 +1,9 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 
@@ -22,6 +26,18 @@ def touch(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
+@contextmanager
+def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
+    """Make a folder with a random name inside `parent` for the length of a block, then remove that folder."""
+    folder = child(parent, f"temporary-{uuid.uuid4().hex}")
+    system, path = _resolve(spark, folder)
+    system.mkdirs(path)
+    try:
+        yield folder
+    finally:
+        system.delete(path, True)
+
+
 def _resolve(spark: SparkSession, location: str):
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

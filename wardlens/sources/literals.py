@@ -9,9 +9,6 @@ from pyspark.sql.types import StructType
 
 def literal_rows(spark: SparkSession, rows: Sequence[Sequence[object]], schema: str) -> DataFrame:
     """One or more rows as literals in the plan. Unlike `createDataFrame`, reading them starts no Python worker."""
-    fields = StructType.fromDDL(schema).fields
-    structs = [
-        F.struct(*(F.lit(value).cast(field.dataType).alias(field.name) for value, field in zip(row, fields, strict=True)))
-        for row in rows
-    ]
+    row_type = StructType.fromDDL(schema)
+    structs = [F.struct(*map(F.lit, row)).cast(row_type) for row in rows]
     return spark.range(1, numPartitions=1).select(F.inline(F.array(*structs)))

@@ -2,10 +2,12 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
-from wardlens.sources.files import child
+from wardlens.sources.files import child, temporary_folder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -50,3 +52,10 @@ def written(rows: DataFrame, folder: str | None = None) -> DataFrame:
     folder = folder or scratch_folder(spark, "rows")
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+@contextmanager
+def briefly_written(rows: DataFrame) -> Iterator[DataFrame]:
+    """`written` for the length of a block, so that a job of many batches does not fill the shared folder."""
+    with temporary_folder(rows.sparkSession, shared_folder(rows.sparkSession)) as folder:
+        yield written(rows, child(folder, "rows"))

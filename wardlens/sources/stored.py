@@ -1,6 +1,6 @@
 """A Parquet table that is replaced, appended to or upserted into wholly or not at all."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +26,8 @@ class StoredTable:
 
     Each write takes an optional `version`, such as a micro-batch number, and does nothing if the
     table has already reached it. A job that is run again therefore applies nothing twice.
+
+    `generated` gives an SQL expression for each column that is computed on writing.
     """
 
     def __init__(
@@ -35,12 +37,14 @@ class StoredTable:
         schema: StructType | str,
         key: Sequence[str] = (),
         partition_by: Sequence[str] = (),
+        generated: Mapping[str, str] | None = None,
         compact_after: int = 24,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
         self.key = list(key)
         self.partition_by = list(partition_by)
+        self.generated = generated or {}
         self.compact_after = compact_after
         self.versions = Versions(spark, folder)
 
@@ -123,14 +127,14 @@ class StoredTable:
             self._write(FULL, self.read(), version)
 
     def _write(self, kind: str, rows: DataFrame, version: int) -> None:
-        if self.partition_by:
-            # Few files per partition value, while a large value is still split over many tasks.
-            rows = rows.hint("rebalance", *self.partition_by)
         with self.versions.publishing(kind, version) as folder:
             rows.write.parquet(folder, partitionBy=self.partition_by)
 
     def _typed(self, rows: DataFrame, *extra: str) -> DataFrame:
-        casts = [f"CAST({field.name} AS {field.dataType.simpleString()}) AS {field.name}" for field in self.schema]
+        casts = [
+            f"CAST({self.generated.get(field.name, field.name)} AS {field.dataType.simpleString()}) AS {field.name}"
+            for field in self.schema
+        ]
         return rows.selectExpr(*casts, *extra)
 
     def _scan(self, folder: str, *extra: StructField) -> DataFrame:

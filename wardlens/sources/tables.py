@@ -2,12 +2,13 @@
 
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from datetime import date
+from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.functions.dates import midnight, months_before
-from wardlens.schemas import SCHEMAS, conform
+from wardlens.schemas import SCHEMAS, STAY_PARTITION, conform
 from wardlens.sources.files import child, list_names
 
 PARQUET_SUFFIX = ".parquet"
@@ -33,9 +34,8 @@ class Tables:
     billing_csv_lines: DataFrame
 
     def __init__(self, read: Callable[[str], DataFrame], names: Callable[[], Sequence[str]]):
-        self._read = read
+        self._read = cache(read)
         self._names = names
-        self._opened: dict[str, DataFrame] = {}
 
     @classmethod
     def of(cls, frames: Mapping[str, DataFrame]) -> "Tables":
@@ -43,9 +43,7 @@ class Tables:
         return cls(frames.__getitem__, lambda: list(frames))
 
     def __getitem__(self, name: str) -> DataFrame:
-        if name not in self._opened:
-            self._opened[name] = conform(self._read(name), name)
-        return self._opened[name]
+        return conform(self._read(name), name)
 
     def __getattr__(self, name: str) -> DataFrame:
         if name not in SCHEMAS:
@@ -60,9 +58,21 @@ class Tables:
         """Open and check tables now, so that a job fails on a bad input before it writes anything."""
         return [self[name] for name in names]
 
+    def backed_by(self, fallback: "Tables") -> "Tables":
+        """These tables, and those of `fallback` where one is missing here."""
+        own = set(self)
+        return Tables(lambda name: (self if name in own else fallback)._read(name), lambda: list(own | set(fallback)))
+
+    def stays_since(self, first_day: date) -> DataFrame:
+        """Stays admitted on `first_day` or later."""
+        stays = self._read("admissions")
+        if STAY_PARTITION in stays.columns:
+            stays = stays.where(F.col(STAY_PARTITION) >= first_day.year)
+        return conform(stays, "admissions").where(F.col("admission_date") >= midnight(first_day))
+
     def recent_stays(self, as_of: date, months: int) -> DataFrame:
         """Stays admitted from `months` before `as_of` on. Stays booked for later days are included."""
-        return self.admissions.where(F.col("admission_date") >= midnight(months_before(as_of, months)))
+        return self.stays_since(months_before(as_of, months))
 
     def diagnoses(self) -> DataFrame:
         """The name, category and severity of each condition, keyed the way stays refer to it."""

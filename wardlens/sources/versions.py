@@ -59,6 +59,12 @@ class Versions:
             return commits
         return [full[-1], *(commit for commit in commits if commit.version > full[-1].version)]
 
+    def superseded(self) -> list[Commit]:
+        """The writes that neither the newest version nor the one before needs: candidates for a retention policy."""
+        previous = self.latest() - 1
+        needed = self.in_effect(previous)
+        return [commit for commit in self.commits() if commit.version <= previous and commit not in needed]
+
     @contextmanager
     def publishing(self, kind: str = FULL, version: int | None = None) -> Iterator[str]:
         """Give a new folder to fill, and publish it as `version`, by default the next, unless an error is raised."""

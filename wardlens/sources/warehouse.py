@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from wardlens.schemas import KEYS, SCHEMAS
+from wardlens.schemas import INT, KEYS, SCHEMAS, STAY_PARTITION, extended
 from wardlens.session import concurrently
 from wardlens.sources.files import child, list_names
 from wardlens.sources.scratch import scratch_folder
@@ -28,8 +28,11 @@ class Warehouse:
 
     def table(self, name: str) -> StoredTable:
         """One of the declared tables, for writing."""
-        key = [KEYS[name]] if name in KEYS else []
-        return StoredTable(self.spark, child(self.folder, name), SCHEMAS[name], key)
+        folder, key = child(self.folder, name), [KEYS[name]] if name in KEYS else []
+        if name != "admissions":
+            return StoredTable(self.spark, folder, SCHEMAS[name], key)
+        schema = extended(name, **{STAY_PARTITION: INT})
+        return StoredTable(self.spark, folder, schema, key, [STAY_PARTITION], {STAY_PARTITION: "year(admission_date)"})
 
     def side_table(
         self, name: str, schema: StructType | str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
@@ -38,14 +41,20 @@ class Warehouse:
         return StoredTable(self.spark, child(self.folder, "derived", name), schema, key, partition_by)
 
     def tables(self) -> Tables:
-        """The declared tables, for reading. One that was never written is not listed and has no rows."""
-        return Tables(lambda name: self.table(name).read(), self._written_tables)
+        """The declared tables, for reading. Each stays at the version that it has when it is first used."""
+        return Tables(self._read, self._written_tables)
 
     def copy_from(self, source: Tables, *names: str) -> "Warehouse":
         """Replace the named tables with exact copies of those in `source`."""
         concurrently(self.spark, [partial(self.table(name).replace, source[name]) for name in names])
         return self
 
+    def _read(self, name: str) -> DataFrame:
+        table = self.table(name)
+        if table.version < 0:
+            raise FileNotFoundError(f"{self.folder} has no table {name}")
+        return table.read()
+
     def _written_tables(self) -> list[str]:
         names = list_names(self.spark, self.folder)
         return [name for name in names if name in SCHEMAS and self.table(name).version >= 0]

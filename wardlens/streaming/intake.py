@@ -13,7 +13,7 @@ from wardlens.functions.dates import plus_days
 from wardlens.operators.skew import find_hot_keys, lookup
 from wardlens.plans.summaries import fold_changes, unseen_changes
 from wardlens.schemas import SCHEMAS
-from wardlens.sources.scratch import written
+from wardlens.sources.scratch import briefly_written
 from wardlens.sources.stored import SIGN, StoredTable
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.feeds import keep_newest, start
@@ -60,33 +60,15 @@ def update_daily_counts(warehouse: Warehouse) -> None:
 
 
 def update_readmission_alerts(warehouse: Warehouse) -> None:
-    """Bring `readmission_alerts` up to `current_stays`, adding, changing and withdrawing alerts.
-
-    A changed stay affects itself and the stays that begin within a month of its old or new
-    discharge. Only that stretch of each touched patient's timeline is linked again.
-    """
+    """Bring `readmission_alerts` up to `current_stays`, adding, changing and withdrawing alerts."""
     current, alerts = current_stays(warehouse), readmission_alerts(warehouse)
-    reach = SHORT_DAYS + 1
+    columns = ["admission_id", "intake_seq", "patient_id", "hospital_id", "admission_date", "planned_discharge_date"]
     for version, signed in unseen_changes(current, alerts):
-        moved = written(
-            accepted_stays(signed).select("admission_id", "patient_id", "admission_date", "planned_discharge_date", SIGN)
-        )
-        stretches = moved.groupBy("patient_id").agg(
-            F.min("admission_date").alias("changed_from"), F.max("planned_discharge_date").alias("changed_to")
-        )
-        stays = accepted_stays(current.read(version))
-        hot = find_hot_keys(stays, "patient_id")
-        nearby = (
-            lookup(stays, stretches, "patient_id", spread_by="admission_id", hot=hot)
-            .where(F.col("planned_discharge_date") >= plus_days(F.col("changed_from"), -reach))
-            .where(F.col("admission_date") <= plus_days(F.col("changed_to"), reach))
-        )
-        relinked = link_readmissions(nearby, carry=["hospital_id"], hot=hot).where(
-            F.col("admission_date") >= F.col("changed_from")
-        )
-        replaced = moved.where(F.col(SIGN) < 0).select("admission_id")
-        revised = relinked.unionByName(replaced, allowMissingColumns=True)
-        alerts.upsert(revised, remove=~is_set("readmission_within_30days"), version=version)
+        with briefly_written(accepted_stays(signed).select(*columns, SIGN)) as changes:
+            relinked = _relink_around(changes, accepted_stays(current.read(version)).select(*columns))
+            replaced = changes.where(F.col(SIGN) < 0).select("admission_id")
+            revised = relinked.unionByName(replaced, allowMissingColumns=True)
+            alerts.upsert(revised, remove=~is_set("readmission_within_30days"), version=version)
 
 
 def follow_intake(
@@ -103,3 +85,22 @@ def follow_intake(
             update(warehouse)
 
     return start(messages, warehouse, "intake", apply, interval)
+
+
+def _relink_around(changes: DataFrame, stays: DataFrame) -> DataFrame:
+    """Link afresh the stretch of each patient's timeline in which `changes` can alter an alert.
+
+    A changed stay affects itself and the stays that begin within a month of its old or new discharge.
+    """
+    reach = SHORT_DAYS + 1
+    stretches = changes.groupBy("patient_id").agg(
+        F.min("admission_date").alias("changed_from"), F.max("planned_discharge_date").alias("changed_to")
+    )
+    hot = find_hot_keys(stays, "patient_id")
+    nearby = (
+        lookup(stays, stretches, "patient_id", spread_by="admission_id", hot=hot)
+        .where(F.col("planned_discharge_date") >= plus_days(F.col("changed_from"), -reach))
+        .where(F.col("admission_date") <= plus_days(F.col("changed_to"), reach))
+    )
+    linked = link_readmissions(nearby, carry=["hospital_id"], hot=hot)
+    return linked.where(F.col("admission_date") >= F.col("changed_from"))

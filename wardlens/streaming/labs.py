@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.clinical import is_abnormal
-from wardlens.sources.scratch import written
+from wardlens.sources.scratch import briefly_written
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.feeds import start
@@ -13,7 +13,9 @@ from wardlens.streaming.feeds import start
 
 def lab_counts(warehouse: Warehouse) -> StoredTable:
     """All, abnormal and unflagged results of every known stay that has any."""
-    schema = "admission_id string, hospital_id string, num_results bigint, abnormal_labs bigint, unflagged_results bigint"
+    schema = (
+        "admission_id string, hospital_id string, num_results bigint, abnormal_labs bigint, unflagged_results bigint"
+    )
     return warehouse.side_table("lab_counts", schema, ["admission_id"])
 
 
@@ -40,7 +42,7 @@ def follow_lab_results(
 
     def apply(batch: DataFrame, version: int) -> None:
         # The state advances only when a batch is computed in full, also one that is already stored.
-        changed = written(batch)
-        lab_counts(warehouse).upsert(hospitals.join(changed, "admission_id"), version=version)
+        with briefly_written(batch) as changed:
+            lab_counts(warehouse).upsert(hospitals.join(changed, "admission_id"), version=version)
 
     return start(counts, warehouse, "lab_results", apply, interval)
