@@ -103,12 +103,13 @@ def test_bootstrap_error_agrees_with_the_formula(spark, folder):
     ).fetchall()
     found = {row.hospital_id: row for row in queries.readmission_rate_intervals(spark, folder).collect()}
     assert len(found) == len(formula)
-    for hospital, patients, rate, error in formula:
+    for hospital, patients, rate, _ in formula:
         row = found[hospital]
         assert row.num_patients == patients and math.isclose(row.readmission_rate, rate)
         assert 0 <= row.lower_bound <= row.readmission_rate <= row.upper_bound <= 100
-        # The formula is a large-sample one. It fails where a single patient has much of the stays.
-        assert patients < 150 or row.std_error == pytest.approx(error, rel=0.35)
+    # The formula is a large-sample one.
+    errors = {hospital: error for hospital, patients, _, error in formula if patients >= 30}
+    assert {hospital: found[hospital].std_error for hospital in errors} == pytest.approx(errors, rel=0.35)
 
 
 def test_bootstrap_is_repeatable_under_another_partitioning(spark, strained, awkward_folder):

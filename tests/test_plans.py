@@ -56,6 +56,12 @@ def test_reset_empties_tables_and_seeds_once(spark, warehouse):
     assert warehouse.tables().billing.schema == SCHEMAS["billing"]
 
 
+def test_reset_seeds_the_starter_conditions_by_default(warehouse):
+    reset_and_seed(warehouse)
+    codes = by_key(warehouse.tables().medical_conditions, "condition_name", "icd10_code")
+    assert len(codes) == 10 and codes["Sepsis"] == "A41.9"
+
+
 def test_reset_goes_on_after_a_table_that_cannot_be_emptied(spark, warehouse, monkeypatch):
     break_writes_to(monkeypatch, "admissions")
     conditions = frame(spark, "medical_conditions", [{}])
@@ -189,6 +195,19 @@ def test_revenue_summary_rewrites_only_touched_months(spark, warehouse):
     assert rewritten == {"year_month=2024-01", "year_month=2024-02"}
 
 
+def test_revenue_summary_follows_a_stay_to_another_month(spark, warehouse):
+    def revenue():
+        refresh_revenue_summary(warehouse)
+        return by_key(revenue_summary(warehouse).read(), "year_month", "revenue")
+
+    load_table(warehouse, "billing", frame(spark, "billing", [{"admission_id": "A1", "total_charges": 10}]))
+    for month in ("2024-01", "2024-02"):
+        load_table(warehouse, "admissions", frame(spark, "admissions", [{"admission_date": f"{month}-05"}]))
+        assert revenue() == {month: 10}
+    merge_bill_lines(warehouse, lines(spark, "B1,A1,15,,,,,"))
+    assert revenue() == {"2024-02": 15}
+
+
 def test_audits_write_their_findings(spark, tmp_path):
     bills = [{"admission_id": "A404", "payment_status": "Paid"}] * 2
     tables = tables_of(spark, billing=bills, admissions=[{"length_of_stay_days": 0}])

@@ -15,7 +15,9 @@ from wardlens.models import queries as models
 from wardlens.plans import queries as plans
 from wardlens.plans import transfers
 from wardlens.plans.catalog import register_tables, register_views, run_sql
+from wardlens.plans.merge import merge_bill_lines, merge_intake
 from wardlens.plans.refresh import refresh
+from wardlens.plans.summaries import refresh_revenue_summary
 from wardlens.reports import queries as reports
 from wardlens.session import build_session
 from wardlens.sources.csv_files import write_csv
@@ -42,9 +44,12 @@ def main(arguments: Sequence[str] | None = None) -> None:
         for name, query in ready_made_queries().items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
         return
-    if options.command == "query" and options.as_of:
-        if "as_of" not in inspect.signature(ready_made_queries()[options.name]).parameters:
+    if options.command == "query":
+        accepted = inspect.signature(ready_made_queries()[options.name]).parameters
+        if options.as_of and "as_of" not in accepted:
             parser.error(f"{options.name} does not depend on a date")
+        if options.warehouse and "warehouse" not in accepted:
+            parser.error(f"{options.name} keeps nothing in a warehouse")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
@@ -52,8 +57,9 @@ def main(arguments: Sequence[str] | None = None) -> None:
 
 
 def _query(spark: SparkSession, options: argparse.Namespace) -> None:
-    dated = {"as_of": options.as_of} if options.as_of else {}
-    _deliver(ready_made_queries()[options.name](spark, options.input, **dated), options)
+    given = {"as_of": options.as_of, "warehouse": options.warehouse and Warehouse(spark, options.warehouse)}
+    arguments = {name: value for name, value in given.items() if value}
+    _deliver(ready_made_queries()[options.name](spark, options.input, **arguments), options)
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
@@ -72,6 +78,16 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"{extract.extract_name}: {extract.row_count} rows in {extract.folder}")
 
 
+def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
+    source, warehouse = open_tables(spark, options.input), Warehouse(spark, options.warehouse)
+    if options.feed == "bills":
+        changed = merge_bill_lines(warehouse, source.billing_csv_lines)
+    else:
+        changed = merge_intake(warehouse, source.stay_intake, warehouse.tables().patients)
+    refresh_revenue_summary(warehouse)
+    changed.groupBy("outcome").count().show()
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output is None:
         rows.show(options.show, truncate=False)
@@ -98,6 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=ready_made_queries(), metavar="name")
     query.add_argument("--input", required=True, help=input_help)
     query.add_argument("--as-of", type=date.fromisoformat, help="reporting date, as yyyy-mm-dd")
+    query.add_argument("--warehouse", help="where a stream keeps its tables and resumes from on the next run")
     query.set_defaults(run=_query)
 
     sql = commands.add_parser("sql", parents=[result], help="run SQL over the tables by name")
@@ -114,4 +131,10 @@ def _parser() -> argparse.ArgumentParser:
     reload.add_argument("--export", required=True, help="folder for the CSV extracts")
     reload.add_argument("--as-of", type=date.fromisoformat, required=True, help="reporting date, as yyyy-mm-dd")
     reload.set_defaults(run=_refresh)
+
+    merge = commands.add_parser("merge", help="apply a delivery to a loaded warehouse")
+    merge.add_argument("feed", choices=["bills", "stays"])
+    merge.add_argument("--input", required=True, help="folder with billing_csv_lines.parquet or stay_intake.parquet")
+    merge.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    merge.set_defaults(run=_merge)
     return parser

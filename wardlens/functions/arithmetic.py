@@ -1,4 +1,4 @@
-"""Ratios that are rounded once, from their exact value, with halves going away from zero.
+"""Arithmetic for measures. A ratio is rounded once, from their exact value, with halves going away from zero.
 
 Rounding a double, or a decimal quotient that Spark has already rounded to six places, can land on
 the wrong cent. These functions divide whole numbers instead and convert to a double last.
@@ -11,34 +11,30 @@ Operand = Column | str | int
 
 
 def exact(value: Operand) -> Column:
-    """A count or an amount of money as a decimal wide enough to be multiplied without overflow."""
-    return (F.col(value) if isinstance(value, str) else F.lit(value)).cast("decimal(30,2)")
-
-
-def nonzero(value: Column) -> Column:
-    """`value`, with zero turned into null so that it is safe to divide by."""
-    return F.when(value != 0, value)
+    """A count as a decimal, wide enough to be multiplied by another count without overflow."""
+    return _column(value).cast("decimal(20,0)")
 
 
 def quotient(numerator: Column, denominator: Column) -> Column:
-    """Whole-number division toward zero; null for a zero or null denominator."""
-    return F.call_function("div", numerator, nonzero(denominator))
+    """Whole-number division of integers or decimals toward zero; null for a zero or null denominator."""
+    return F.call_function("div", numerator, F.when(denominator != 0, denominator))
 
 
-def ratio(numerator: Operand, denominator: Operand, places: int = 2) -> Column:
-    """`numerator / denominator` to `places` decimal places; null for a zero or null denominator."""
+def ratio(numerator: Operand, denominator: Operand, places: int = 2, times: int = 1) -> Column:
+    """`times * numerator / denominator` to `places` decimal places; null for a zero or null denominator."""
     scale = 10 ** (places + 1)
-    return _round_last_digit(quotient(exact(numerator) * scale, exact(denominator)), scale)
+    scaled = _column(numerator) * F.lit(times * scale).cast("bigint")
+    return _round_last_digit(quotient(scaled, _column(denominator)), scale)
 
 
 def percent(part: Operand, whole: Operand) -> Column:
     """`part` as a percentage of `whole`, to two places."""
-    return ratio(exact(part) * 100, whole)
+    return ratio(part, whole, times=100)
 
 
 def growth_percent(current: Operand, base: Operand) -> Column:
     """The change from `base` to `current` as a percentage of `base`, to two places."""
-    return percent(exact(current) - exact(base), base)
+    return percent(_column(current) - _column(base), base)
 
 
 def root_of_ratio(numerator: Column, denominator: Column) -> Column:
@@ -52,6 +48,15 @@ def log_count(name: str) -> Column:
     return F.log1p(F.when(F.col(name) < 0, 0).otherwise(F.col(name)))
 
 
+def weighted_mean(value: Column, weight: str) -> Column:
+    """Aggregate: the unrounded mean of the non-null values, where each row stands for `weight` rows."""
+    return F.sum(value * F.col(weight)) / F.sum(F.when(value.isNotNull(), F.col(weight)))
+
+
+def _column(value: Operand) -> Column:
+    return F.col(value) if isinstance(value, str) else F.lit(value)
+
+
 def _round_last_digit(truncated: Column, scale: int) -> Column:
     # Whether a value reaches the half is decided by its first dropped digit alone.
     return F.round(truncated, -1) / scale

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import or_zero, sums
-from wardlens.functions.dates import midnight
+from wardlens.functions.dates import midnight, month_of
 from wardlens.models.training import Scored, report
 from wardlens.reports.trends import admissions_by_day
 from wardlens.sources.scratch import checkpointed
@@ -79,9 +79,13 @@ def _network_pattern(past: DataFrame, history_days: int) -> Column:
     if history_days >= YEAR_DAYS:
         terms += [wave(2 * math.pi * cycles * years) for cycles in (1, 2) for wave in (F.sin, F.cos)]
 
+    # A month without a stay anywhere is a gap in the records, as after a mistyped year, and no lull.
+    month_total = F.sum("daily_admissions").over(Window.partitionBy(month_of("day")))
     totals = (
-        past.groupBy("ahead", "weekday")
+        past.groupBy("day", "ahead", "weekday")
         .agg(*sums("daily_admissions"))
+        .withColumn("month_total", month_total)
+        .where(F.col("month_total") > 0)
         .withColumns({"features": array_to_vector(F.array(*terms)), "weight": _recency(PATTERN_HALF_LIFE)})
     )
     model = GeneralizedLinearRegression(

@@ -77,11 +77,15 @@ def unpaid_bill_model(tables: Tables, train_before: date, model_dir: str) -> Sco
     insurers = tables.patients.select("patient_id", "insurance_provider")
     stays = lookup(tables.admissions, insurers, "patient_id", "left", spread_by="admission_id")
     bills = tables.billing.where(F.col("billing_date").isNotNull() & (is_paid() | is_open()))
+    share = F.try_divide(F.col("patient_responsibility").cast("double"), "total_charges")
+    # Hardly two amounts are equal. To within a few percent they predict as well, and bills merge for training.
+    amounts = {name: F.round(value, 1) for name, value in _logs("total_charges", "patient_responsibility").items()}
     examples = lookup(bills, stays, "admission_id", "left", spread_by="billing_id").withColumns(
         {
             "unpaid": is_open().cast("bigint"),
-            "patient_share": F.try_divide(F.col("patient_responsibility").cast("double"), "total_charges"),
-            **_logs("total_charges", "patient_responsibility", "length_of_stay_days"),
+            "patient_share": F.when(share.between(0, 1), F.round(share, 2)),
+            **amounts,
+            **_logs("length_of_stay_days"),
         }
     )
     is_past = F.col("billing_date") < train_before
@@ -104,10 +108,10 @@ def length_of_stay_model(tables: Tables, train_before: date, model_dir: str) ->
     log_days = F.log(F.greatest(days, F.lit(1)))
     train_regressor(training.withColumn("log_days", log_days), "log_days", LENGTH_PREDICTORS, model_dir)
 
-    scored = predict(examples.where(~F.col("is_past")), model_dir, "log_days").select(
-        "admission_id", days, F.greatest(F.exp("log_days"), F.lit(1.0)).alias("predicted_days")
-    )
-    median = training.agg(F.median(days)).first()[0]
+    median, longest = training.agg(F.median(days), F.max(days)).first()
+    plausible = F.greatest(F.least(F.exp("log_days"), F.lit(longest)), F.lit(1.0))
+    predicted = predict(examples.where(~F.col("is_past")), model_dir, "log_days")
+    scored = checkpointed(predicted.select("admission_id", days, plausible.alias("predicted_days")))
     errors = scored.agg(
         F.avg(F.abs(days - F.col("predicted_days"))).alias("mean_absolute_error"),
         F.avg(F.abs(days - F.lit(median))).alias("median_baseline_error"),
@@ -118,7 +122,8 @@ def length_of_stay_model(tables: Tables, train_before: date, model_dir: str) ->
 def _classify(rows: DataFrame, key: str, label: str, predictors: Predictors, is_past: Column, model_dir: str) -> Scored:
     examples = checkpointed(rows.select(key, label, *predictors.columns, is_past.alias("is_past")))
     train_classifier(examples.where(F.col("is_past")), label, predictors, model_dir)
-    scored = predict(examples.where(~F.col("is_past")), model_dir, "probability").select(key, label, "probability")
+    predicted = predict(examples.where(~F.col("is_past")), model_dir, "probability")
+    scored = checkpointed(predicted.select(key, label, "probability"))
     return report(scored, classifier_metrics(scored, label), model_dir)
 
 

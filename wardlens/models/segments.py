@@ -8,7 +8,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.functions.arithmetic import log_count
+from wardlens.functions.arithmetic import log_count, weighted_mean
 from wardlens.functions.clinical import count_set
 from wardlens.functions.draws import DEFAULT_SEED
 from wardlens.session import concurrently
@@ -78,4 +78,4 @@ def _fit_segments(points: DataFrame, segments: int, seed: int) -> Column:
 
 
 def _mean_per_patient(value: Column) -> Column:
-    return F.sum(value * F.col("patients")) / F.sum("patients")
+    return weighted_mean(value, "patients")

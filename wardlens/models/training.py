@@ -2,6 +2,9 @@
 
 A saved model holds its preparation too: missing numbers take the training mean, and categories are
 hashed, so that neither a null nor a value never seen before can drop a row.
+
+Training rows that agree in every predictor are merged into one weighted row first. All rows count,
+but the optimiser's many passes run over the different ones only.
 """
 
 import logging
@@ -16,8 +19,10 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from wardlens.functions.arithmetic import weighted_mean
 from wardlens.sources.files import child
 from wardlens.sources.literals import literal_rows
+from wardlens.sources.scratch import checkpointed
 
 log = logging.getLogger(__name__)
 
@@ -25,6 +30,8 @@ HASHED_FEATURES = 2**14
 RIDGE_PENALTY = 0.01
 TOLERANCE = 1e-5
 
+_FITTING = {"weightCol": "weight", "regParam": RIDGE_PENALTY, "tol": TOLERANCE}
+
 # Probabilities are ranked to this many places when the area under the ROC curve is measured.
 ROC_PLACES = 4
 
@@ -50,14 +57,15 @@ class Scored(NamedTuple):
 
 def train_classifier(training: DataFrame, label: str, predictors: Predictors, model_dir: str) -> None:
     """Fit a logistic regression of the 0/1 `label` and save it."""
-    learner = LogisticRegression(labelCol=label, regParam=RIDGE_PENALTY, tol=TOLERANCE, probabilityCol="_chances")
-    _train(training, label, predictors, learner, model_dir)
+    cells = training.groupBy(*predictors.columns, label).agg(F.count("*").alias("weight"))
+    learner = LogisticRegression(labelCol=label, probabilityCol="_chances", **_FITTING)
+    _train(cells, label, predictors, learner, model_dir)
 
 
 def train_regressor(training: DataFrame, label: str, predictors: Predictors, model_dir: str) -> None:
     """Fit a linear regression of `label` and save it."""
-    learner = LinearRegression(labelCol=label, regParam=RIDGE_PENALTY, tol=TOLERANCE, solver="l-bfgs")
-    _train(training, label, predictors, learner, model_dir)
+    cells = training.groupBy(*predictors.columns).agg(F.avg(label).alias(label), F.count("*").alias("weight"))
+    _train(cells, label, predictors, LinearRegression(labelCol=label, solver="l-bfgs", **_FITTING), model_dir)
 
 
 def predict(rows: DataFrame, model_dir: str, name: str) -> DataFrame:
@@ -92,8 +100,11 @@ def report(rows: DataFrame, metrics: Mapping[str, float | None], model_dir: str)
     return Scored(rows, metrics)
 
 
-def _train(training: DataFrame, label: str, predictors: Predictors, learner: Estimator, model_dir: str) -> None:
-    lowest, highest, *means = training.agg(F.min(label), F.max(label), *map(F.avg, predictors.numbers)).first()
+def _train(cells: DataFrame, label: str, predictors: Predictors, learner: Estimator, model_dir: str) -> None:
+    training = checkpointed(cells)
+    lowest, highest, *means = training.agg(
+        F.min(label), F.max(label), *(weighted_mean(F.col(name), "weight") for name in predictors.numbers)
+    ).first()
     if lowest == highest:
         # With one outcome or none there is nothing to learn but that outcome, or zero.
         stages = [SQLTransformer(statement=f"SELECT *, double({lowest or 0}) AS prediction FROM __THIS__")]

@@ -36,8 +36,8 @@ def refresh(source: Tables, warehouse: Warehouse, export_dir: str, as_of: date)
     Every stage replaces its output in one step and derives it from the input alone. After a stop at
     any point, running the refresh again gives the same result as one clean run.
     """
-    source.require(*REGISTERS, *DETAIL_TABLES, "medical_conditions", "stay_intake")
-    reset = reset_and_seed(warehouse, source.medical_conditions)
+    source.require(*REGISTERS, *DETAIL_TABLES, "stay_intake")
+    reset = reset_and_seed(warehouse, source.medical_conditions if "medical_conditions" in source else None)
     full_load(source, warehouse)
 
     stored = warehouse.tables()

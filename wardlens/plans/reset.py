@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 
 from wardlens.plans.load import LOADED_TABLES, load_table
 from wardlens.plans.outcomes import describe
+from wardlens.sources.conditions import starter_conditions
 from wardlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -43,6 +44,10 @@ def seed_if_empty(warehouse: Warehouse, name: str, seed: DataFrame) -> ResetOutc
     return ResetOutcome(name, "seeded")
 
 
-def reset_and_seed(warehouse: Warehouse, conditions: DataFrame) -> list[ResetOutcome]:
-    """Empty the five loaded tables and make sure that there are diagnoses. Running it again changes nothing."""
-    return [*reset_tables(warehouse), seed_if_empty(warehouse, "medical_conditions", conditions)]
+def reset_and_seed(warehouse: Warehouse, conditions: DataFrame | None = None) -> list[ResetOutcome]:
+    """Empty the five loaded tables, and seed a warehouse without diagnoses with `conditions` or the starter set.
+
+    Running it again changes nothing.
+    """
+    seed = starter_conditions(warehouse.spark) if conditions is None else conditions
+    return [*reset_tables(warehouse), seed_if_empty(warehouse, "medical_conditions", seed)]

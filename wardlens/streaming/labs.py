@@ -5,11 +5,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.clinical import is_abnormal
+from wardlens.session import default_settings
 from wardlens.sources.scratch import briefly_written
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.feeds import start
 
+_STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+
 
 def lab_counts(warehouse: Warehouse) -> StoredTable:
     """All, abnormal and unflagged results of every known stay that has any."""
@@ -24,9 +33,8 @@ def follow_lab_results(
 ) -> StreamingQuery:
     """Count a stream of results per stay and upsert the counts that each batch changes.
 
-    A result can be sent again at any time, so Spark's state store remembers every id. Use the
-    RocksDB store for it, as `build_session` does. Stays are joined after counting, when a
-    placeholder stay is down to one row.
+    A result can be sent again at any time, so Spark's state store remembers every id, in RocksDB
+    rather than on the heap. Stays are joined after counting, when a placeholder stay is down to one row.
     """
     counts = (
         results.where(F.col("admission_id").isNotNull())
@@ -45,4 +53,5 @@ def follow_lab_results(
         with briefly_written(batch) as changed:
             lab_counts(warehouse).upsert(hospitals.join(changed, "admission_id"), version=version)
 
-    return start(counts, warehouse, "lab_results", apply, interval)
+    with default_settings(results.sparkSession, _STATE_ON_DISK):
+        return start(counts, warehouse, "lab_results", apply, interval)
