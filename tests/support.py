@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from wardlens import Tables
-from wardlens.operators.skew import HOT_KEY_ROWS_SETTING
+from wardlens.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING
 from wardlens.schemas import KEYS, SCHEMAS
 
 Rows = Sequence[Mapping[str, object]]
@@ -22,6 +22,7 @@ Rows = Sequence[Mapping[str, object]]
 # Settings under which a few hundred rows take the paths meant for huge tables, in a zone whose clocks change.
 STRAINED = {
     HOT_KEY_ROWS_SETTING: "20",
+    BROADCAST_BYTES_SETTING: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "4",

@@ -11,7 +11,7 @@ from wardlens.derive import queries as derive
 from wardlens.derive.stays import current_messages
 from wardlens.functions.dates import midnight, plus_days
 from wardlens.operators.asof import with_predecessor
-from wardlens.operators.skew import HOT_KEY_ROWS_SETTING
+from wardlens.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, enrich
 from wardlens.plans.catalog import published_reports
 from wardlens.plans.load import load_table
 from wardlens.reports import queries as reports
@@ -34,10 +34,18 @@ def plan_of(capsys):
 def test_views_store_nothing_and_need_no_python_or_nested_loops(strained, awkward_folder, plan_of, name):
     plan = plan_of(VIEWS[name](open_tables(strained, awkward_folder)))
     assert not re.search("ExistingRDD|InMemoryRelation|Python|Cartesian|NestedLoop", plan)
-    # Automatic broadcasts are off, and the only forced one is the short list of stays with very many bills.
+    # No table counts as small here, so the only broadcast is the short list of stays with very many bills.
     assert len(re.findall(r"\) BroadcastExchange", plan)) == (name == "v_readmission_risk_factors")
 
 
+@pytest.mark.parametrize(("label_length", "is_broadcast"), [(10, True), (1000, False)])
+def test_a_catalogue_is_broadcast_only_while_it_is_small(spark, plan_of, label_length, is_broadcast):
+    session = session_with(spark, {BROADCAST_BYTES_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"})
+    catalogue = session.range(10).withColumn("label", F.lit("x" * label_length))
+    enriched = enrich(session.range(50), catalogue, "id", spread_by="id")
+    assert ("BroadcastExchange" in plan_of(enriched)) == is_broadcast and enriched.count() == 10
+
+
 def test_period_and_columns_reach_the_scan(spark, awkward_folder, plan_of):
     plan = plan_of(reports.department_performance(spark, awkward_folder))
     assert "GreaterThanOrEqual(admission_date,2023-12-31T00:00)" in plan

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.draws import DEFAULT_SEED, choose, index_below, uniform
 from wardlens.operators.ordered import top_per_group
+from wardlens.operators.skew import enrich
 
 
 def assign_weighted(
@@ -44,7 +45,7 @@ def assign_within_parent(
     """Fill `child`, where it is null, with one of the children of the row's parent, all equally likely."""
     pick = F.get("members", index_below(uniform(key, child, seed), F.array_size("members")).cast("int"))
     return (
-        rows.join(roster(children, parent, child), parent, "left")
+        enrich(rows, roster(children, parent, child), parent, "left", spread_by=key)
         .withColumn(child, F.coalesce(child, pick))
         .select(*rows.columns)
     )

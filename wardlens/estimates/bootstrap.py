@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.clinical import count_set
 from wardlens.functions.draws import DEFAULT_SEED
+from wardlens.reports.dimensions import hospital_ids
 from wardlens.sources.tables import Tables
 
 
@@ -29,7 +30,7 @@ def readmission_rate_intervals(
         .agg(F.count("*").alias("stays"), count_set("readmission_within_30days").alias("readmissions"))
         .groupBy("hospital_id", "stays", "readmissions")
         .agg(F.count("*").alias("patients"))
-        .join(tables.hospitals.select("hospital_id"), "hospital_id")
+        .join(hospital_ids(tables), "hospital_id")
     )
     own_seed = F.xxhash64(F.lit(seed), "hospital_id", "stays", "readmissions")
     # Resample 0 is the data as it is.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.columns import report_types, sums
 from wardlens.functions.dates import month_label, month_of
 from wardlens.operators.pairs import pair_totals
+from wardlens.reports.dimensions import hospital_ids, with_diagnosis
 from wardlens.reports.finance import with_stay
 from wardlens.sources.scratch import written
 from wardlens.sources.tables import Tables
@@ -55,7 +56,7 @@ def shared_patients(tables: Tables) -> DataFrame:
         .agg(F.theta_sketch_agg(F.xxhash64("patient_id"), THETA_LOG_SIZE).alias("sketch"))
         .groupBy("hospital_id")
         .agg(F.theta_union_agg("sketch", THETA_LOG_SIZE).alias("sketch"))
-        .join(tables.hospitals.select("hospital_id"), "hospital_id")
+        .join(hospital_ids(tables), "hospital_id")
         .withColumn("patients", F.theta_sketch_estimate("sketch"))
     )
     network = sketches.agg(F.sort_array(F.collect_set("hospital_id")).alias("hospitals"), F.lit(1).alias("once"))
@@ -75,7 +76,7 @@ def shared_patients(tables: Tables) -> DataFrame:
 
 def charge_quantiles(tables: Tables, percentiles: Sequence[int] = (25, 50, 75, 95, 99)) -> DataFrame:
     """Bill amounts at the given percentiles per condition name. Each is an amount that was really billed."""
-    stays = tables.admissions.join(tables.diagnoses(), "primary_diagnosis_id")
+    stays = with_diagnosis(tables.admissions, tables)
     bills = tables.billing.where(F.col("total_charges").isNotNull())
     amounts = F.percentile_approx("total_charges", [percentile / 100 for percentile in percentiles], QUANTILE_ACCURACY)
     return (

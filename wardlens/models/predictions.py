@@ -19,6 +19,7 @@ from wardlens.models.training import (
     train_regressor,
 )
 from wardlens.operators.skew import find_hot_keys, lookup
+from wardlens.reports.dimensions import with_diagnosis
 from wardlens.reports.features import TREATMENT_COUNTS, with_treatment_counts
 from wardlens.reports.patients import history_counts
 from wardlens.reports.readmissions import followed_discharges
@@ -129,7 +130,7 @@ def _classify(rows: DataFrame, key: str, label: str, predictors: Predictors, is_
 
 def _with_background(stays: DataFrame, tables: Tables) -> DataFrame:
     """Add the diagnosis's category and severity and the patient's chronic conditions."""
-    diagnosed = stays.join(tables.diagnoses(), "primary_diagnosis_id", "left")
+    diagnosed = with_diagnosis(stays, tables, "left")
     hot = find_hot_keys(tables.admissions, "patient_id")
     return (
         lookup(diagnosed, history_counts(tables), "patient_id", "left", spread_by="admission_id", hot=hot)

@@ -21,6 +21,10 @@ MAX_HOT_KEYS = 2_000
 # The sample is sized to catch this many rows of a key that is just large enough to be hot.
 _SAMPLED_ROWS_OF_HOT_KEY = 50
 
+# A catalogue whose rows take up no more than this, uncompressed, is sent to every executor.
+BROADCAST_BYTES_SETTING = "spark.wardlens.maxBroadcastBytes"
+DEFAULT_BROADCAST_BYTES = 32 * 2**20
+
 _SALT = "_salt"
 
 
@@ -92,6 +96,18 @@ def lookup(
     return _deal(facts, hot, spread_by).join(_repeat(table, hot.matches()), [*keys, _SALT], how).drop(_SALT)
 
 
+def enrich(facts: DataFrame, catalogue: DataFrame, on: str, how: str = "inner", *, spread_by: str) -> DataFrame:
+    """A `lookup` in a table that is expected to be small, such as the hospitals or the diagnoses.
+
+    Its size is measured. If it is small it is broadcast, and the facts are not shuffled at all.
+    """
+    limit = int(facts.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    row_bytes = f"octet_length(CAST(struct(*) AS string)) + {16 * len(catalogue.columns)}"
+    if catalogue.selectExpr(f"coalesce(sum({row_bytes}), 0)").collect()[0][0] < limit:
+        return facts.join(F.broadcast(catalogue), on, how)
+    return lookup(facts, catalogue, on, how, spread_by=spread_by)
+
+
 def fan_out(
     parents: DataFrame, children: DataFrame, on: str, *, spread_by: str, hot: HotKeys | None = None
 ) -> DataFrame:

@@ -9,8 +9,8 @@ from wardlens.functions.arithmetic import exact, percent, ratio
 from wardlens.functions.columns import or_zero, report_types, sums
 from wardlens.functions.dates import each_day, elapsed_seconds, midnight
 from wardlens.operators.ordered import Running, running
-from wardlens.operators.skew import find_hot_keys
-from wardlens.reports.hospitals import housed_departments
+from wardlens.operators.skew import enrich, find_hot_keys
+from wardlens.reports.dimensions import housed_departments
 from wardlens.reports.totals import DAYS_PER_YEAR, mean_length, stay_totals
 from wardlens.sources.tables import Tables
 
@@ -100,7 +100,7 @@ def department_peak_occupancy(tables: Tables, first_day: date, last_day: date) -
     beds = tables.departments.select("department_id", "total_beds")
     crossing = is_over(F.col("patients")) - is_over(F.col("patients") - F.col("change"))
     peaks = (
-        levels.join(beds, "department_id")
+        enrich(levels, beds, "department_id", spread_by="moment")
         .groupBy("department_id")
         .agg(
             F.max("patients").alias("peak_patients"),

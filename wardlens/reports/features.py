@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.clinical import is_abnormal
 from wardlens.functions.columns import report_types
 from wardlens.operators.skew import fan_out, find_hot_keys
+from wardlens.reports.dimensions import with_diagnosis
 from wardlens.sources.tables import Tables
 
 TREATMENT_COUNTS = ("num_procedures", "num_medications", "abnormal_labs")
@@ -33,7 +34,7 @@ def with_treatment_counts(stays: DataFrame, tables: Tables, *counts: str) -> Dat
 
 def priced_stays(tables: Tables, *counts: str) -> DataFrame:
     """Stays with a known diagnosis and the named counts, once per different amount among their bills."""
-    stays = tables.admissions.join(tables.diagnoses(), "primary_diagnosis_id")
+    stays = with_diagnosis(tables.admissions, tables)
     bills = tables.billing.where(F.col("admission_id").isNotNull())
     return fan_out(
         with_treatment_counts(stays, tables, *counts),

@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from wardlens.functions.clinical import count_set
 from wardlens.functions.columns import report_types, sums
 from wardlens.operators.chains import climb, descend
+from wardlens.operators.skew import enrich
+from wardlens.reports.dimensions import diagnoses, with_diagnosis
 from wardlens.reports.totals import with_bill_totals
 from wardlens.sources.tables import Tables
 
@@ -21,11 +23,11 @@ def patient_journey(tables: Tables, max_depth: int = MAX_DEPTH, lazy: bool = Fal
     """Every stay's depth in its readmission chain and the days since the discharge before it.
 
     `admission_number` is a depth, not a visit count: it restarts with each chain and siblings share
-    it. `journey_exclusions` lists the stays that the walk does not reach. A `lazy` report stores no
-    intermediate rows, as a view must not, and is somewhat slower.
+    it. A stay with an unknown diagnosis cuts off the chain below it; `journey_exclusions` lists all
+    that the walk does not reach. A `lazy` report is slower but stores nothing, so it can be a view.
     """
     return (
-        descend(_diagnosed_stays(tables), *_LINK, max_depth, "discharge_date", lazy=lazy)
+        descend(with_diagnosis(tables.admissions, tables), *_LINK, max_depth, "discharge_date", lazy=lazy)
         .select(
             "patient_id",
             "admission_id",
@@ -46,8 +48,9 @@ def patient_journey(tables: Tables, max_depth: int = MAX_DEPTH, lazy: bool = Fal
 def diagnosis_pathways(tables: Tables, max_depth: int = MAX_DEPTH) -> DataFrame:
     """The sequences of diagnosis categories that lead to readmissions, with their patients and deaths."""
     extend = partial(F.concat_ws, " > ")
+    stays = with_diagnosis(tables.admissions, tables).fillna({"category": "Unknown"})
     return (
-        descend(_diagnosed_stays(tables).fillna({"category": "Unknown"}), *_LINK, max_depth, "category", extend)
+        descend(stays, *_LINK, max_depth, "category", extend)
         .where(F.col("depth") > 1)
         .withColumn("pathway", extend("inherited", "category"))
         .groupBy("pathway", "depth")
@@ -62,8 +65,8 @@ def diagnosis_pathways(tables: Tables, max_depth: int = MAX_DEPTH) -> DataFrame:
 
 def journey_exclusions(tables: Tables, max_depth: int = MAX_DEPTH) -> DataFrame:
     """The stays that `patient_journey` leaves out, each with the first reason that applies."""
-    diagnosed = tables.diagnoses().select("primary_diagnosis_id", F.lit(True).alias("diagnosed"))
-    stays = tables.admissions.join(diagnosed, "primary_diagnosis_id", "left").withColumns(
+    diagnosed = diagnoses(tables).select("primary_diagnosis_id", F.lit(True).alias("diagnosed"))
+    stays = enrich(tables.admissions, diagnosed, "primary_diagnosis_id", "left", spread_by="admission_id").withColumns(
         {"starts_chain": F.col("previous_admission_id").isNull(), "undiagnosed": F.col("diagnosed").isNull()}
     )
     marks = ["starts_chain", "undiagnosed"]
@@ -113,8 +116,3 @@ def readmission_episodes(tables: Tables) -> DataFrame:
         )
         .transform(report_types)
     )
-
-
-def _diagnosed_stays(tables: Tables) -> DataFrame:
-    """The stays that a journey can pass through. Any other stay cuts off the chain below it."""
-    return tables.admissions.join(tables.diagnoses(), "primary_diagnosis_id")

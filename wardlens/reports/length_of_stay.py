@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import ratio, root_of_ratio
 from wardlens.functions.columns import report_types
-from wardlens.sources.scratch import written
+from wardlens.operators.skew import enrich
+from wardlens.reports.dimensions import diagnoses
+from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import Tables
 
 # Tukey's fences lie this many interquartile ranges outside the quartiles.
@@ -44,16 +46,13 @@ def los_outlier_stays(tables: Tables, as_of: date, months: int = 12) -> DataFram
     fences = _distributions(tables, as_of, months).select(
         F.col("condition_name").alias("measured_name"), "lower_fence", "upper_fence"
     )
-    # Written out, the fences have a known size, and Spark can check it and spare the stays a shuffle.
-    per_diagnosis = written(
-        tables.diagnoses().join(fences, F.col("condition_name").eqNullSafe(F.col("measured_name")))
-    )
+    same_name = F.col("condition_name").eqNullSafe(F.col("measured_name"))
+    per_diagnosis = checkpointed(diagnoses(tables).join(fences, same_name))
     days = F.col("length_of_stay_days")
     is_long = days > F.col("upper_fence")
     threshold = F.when(is_long, F.col("upper_fence")).otherwise(F.col("lower_fence"))
     return (
-        tables.recent_stays(as_of, months)
-        .join(per_diagnosis, "primary_diagnosis_id")
+        enrich(tables.recent_stays(as_of, months), per_diagnosis, "primary_diagnosis_id", spread_by="admission_id")
         .where(is_long | (days < F.col("lower_fence")))
         .select(
             "admission_id",
@@ -80,7 +79,7 @@ def _distributions(tables: Tables, as_of: date, months: int) -> DataFrame:
         tables.recent_stays(as_of, months)
         .groupBy("primary_diagnosis_id", days)
         .count()
-        .join(tables.diagnoses(), "primary_diagnosis_id")
+        .join(diagnoses(tables), "primary_diagnosis_id")
         .groupBy("condition_name")
         .agg(
             F.sum("count").alias("total_cases"),

@@ -11,6 +11,8 @@ from wardlens.functions.columns import or_zero, report_types
 from wardlens.functions.dates import elapsed_days, midnight
 from wardlens.operators.ordered import top_per_group
 from wardlens.operators.pairs import pair_totals
+from wardlens.operators.skew import enrich
+from wardlens.reports.dimensions import hospital_ids
 from wardlens.reports.totals import mean_length, stay_totals, with_bill_totals
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import Tables
@@ -76,7 +78,7 @@ def top_risk_patients_per_hospital(tables: Tables, as_of: date, months: int = 24
     )
     return (
         top_per_group(scored, ["hospital_id"], [F.desc("risk_score"), "patient_id"], k, "risk_rank")
-        .join(tables.hospitals.select("hospital_id"), "hospital_id")
+        .join(hospital_ids(tables), "hospital_id")
         .select("hospital_id", "risk_rank", "patient_id", "risk_score")
     )
 
@@ -104,9 +106,9 @@ def comorbidity_pairs(tables: Tables) -> DataFrame:
         .select("patient_id", F.lit(True).alias("readmitted"))
         .distinct()
     )
+    history = tables.patient_medical_history.where(F.col("patient_id").isNotNull())
     profiles = checkpointed(
-        tables.patient_medical_history.where(F.col("patient_id").isNotNull())
-        .join(tables.medical_conditions, "condition_id", "left_semi")
+        enrich(history, tables.medical_conditions.select("condition_id"), "condition_id", spread_by="patient_id")
         .groupBy("patient_id")
         .agg(F.sort_array(F.collect_set("condition_id")).alias("conditions"))
         .join(readmitted, "patient_id", "left")

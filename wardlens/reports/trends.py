@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from wardlens.functions.arithmetic import growth_percent, percent, ratio
 from wardlens.functions.columns import report_types
 from wardlens.functions.dates import each_day, midnight, month_name, weekday_name
+from wardlens.reports.dimensions import diagnoses
 from wardlens.reports.totals import DAYS_PER_YEAR, mean_length, merge_totals, stay_totals
 from wardlens.sources.tables import Tables
 
@@ -55,7 +56,7 @@ def seasonal_patterns(tables: Tables, as_of: date, months: int = 24) -> DataFram
     """The mix of admissions by month of the year, weekday and diagnosis category, with years pooled."""
     days = stay_totals(
         tables.recent_stays(as_of, months), [F.to_date("admission_date").alias("day"), "primary_diagnosis_id"]
-    ).join(tables.diagnoses(), "primary_diagnosis_id")
+    ).join(diagnoses(tables), "primary_diagnosis_id")
     by = {
         "month_num": F.month("day"),
         "month_name": month_name("day"),

@@ -74,12 +74,6 @@ class Tables:
         """Stays admitted from `months` before `as_of` on. Stays booked for later days are included."""
         return self.stays_since(months_before(as_of, months))
 
-    def diagnoses(self) -> DataFrame:
-        """The name, category and severity of each condition, keyed the way stays refer to it."""
-        return self.medical_conditions.select(
-            F.col("condition_id").alias("primary_diagnosis_id"), "condition_name", "category", "severity_level"
-        )
-
 
 def table_path(folder: str, name: str) -> str:
     """Where a folder of Parquet tables keeps the table `name`: one file or a folder of files."""

@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.clinical import is_abnormal
+from wardlens.plans.summaries import fold_changes
 from wardlens.session import default_settings
 from wardlens.sources.scratch import briefly_written
-from wardlens.sources.stored import StoredTable
+from wardlens.sources.stored import SIGN, StoredTable
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.feeds import start
 
@@ -31,27 +32,33 @@ def lab_counts(warehouse: Warehouse) -> StoredTable:
 def follow_lab_results(
     warehouse: Warehouse, admissions: DataFrame, results: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Count a stream of results per stay and upsert the counts that each batch changes.
+    """Add the results that are new in each batch to the stored counts of their stays.
 
-    A result can be sent again at any time, so Spark's state store remembers every id, in RocksDB
-    rather than on the heap. Stays are joined after counting, when a placeholder stay is down to one row.
+    A result can be sent again at any time, so Spark's state store remembers every one, in RocksDB
+    rather than on the heap. It is new while the first and the last batch it was seen in are the same.
+    Unlike `dropDuplicates`, an aggregate merges the copies of a result in each task before the shuffle.
     """
-    counts = (
+    first_sightings = (
         results.where(F.col("admission_id").isNotNull())
-        .dropDuplicates(["lab_result_id"])
-        .groupBy("admission_id")
-        .agg(
-            F.count("*").alias("num_results"),
-            F.count_if(is_abnormal()).alias("abnormal_labs"),
-            F.count_if(F.isnull("abnormal_flag")).alias("unflagged_results"),
-        )
+        # In a stream this is the time of the batch, which stays the same when a batch is run again.
+        .withColumn("batch_time", F.current_timestamp())
+        .groupBy("lab_result_id", "admission_id", "abnormal_flag")
+        .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
+        .where(F.col("is_new"))
     )
-    hospitals = admissions.select("admission_id", "hospital_id")
+    counts, hospitals = lab_counts(warehouse), admissions.select("admission_id", "hospital_id")
+    conditions = {
+        "num_results": F.lit(True),
+        "abnormal_labs": is_abnormal(),
+        "unflagged_results": F.isnull("abnormal_flag"),
+    }
 
     def apply(batch: DataFrame, version: int) -> None:
+        per_stay = batch.groupBy("admission_id").agg(*(F.count_if(met).alias(name) for name, met in conditions.items()))
         # The state advances only when a batch is computed in full, also one that is already stored.
-        with briefly_written(batch) as changed:
-            lab_counts(warehouse).upsert(hospitals.join(changed, "admission_id"), version=version)
+        with briefly_written(per_stay) as additions:
+            added = hospitals.join(additions, "admission_id").withColumn(SIGN, F.lit(1))
+            fold_changes(counts, added, hospitals.columns, {name: F.col(name) for name in conditions}, version)
 
     with default_settings(results.sparkSession, _STATE_ON_DISK):
-        return start(counts, warehouse, "lab_results", apply, interval)
+        return start(first_sightings, warehouse, "lab_results", apply, interval)
