@@ -2,7 +2,7 @@
 
 import pytest
 
-from tests.support import sample_folder
+from tests.support import sample_folder, tables_of, write_tables
 from wardlens.cli import main
 
 
@@ -27,3 +27,11 @@ def test_sql_binds_parameters(spark, capsys):
     statement = "SELECT count(*) AS found FROM hospitals WHERE hospital_id <> :other"
     main(["sql", statement, "--input", sample_folder("sf0.001"), "--param", "other", "H41001"])
     assert "|79 " in capsys.readouterr().out
+
+
+def test_merge_adds_stays_to_a_warehouse(spark, warehouse, tmp_path, capsys):
+    warehouse.copy_from(tables_of(spark, admissions=[{}]), "patients", "admissions", "billing")
+    message = {"intake_seq": 1, "admission_id": "A2", "patient_id": "P1", "admission_date": "2025-01-01", "raw_los": 2}
+    delivery = write_tables(tmp_path / "delivery", stay_intake=[message])
+    main(["merge", "stays", "--input", delivery, "--warehouse", warehouse.folder])
+    assert "loaded" in capsys.readouterr().out and warehouse.tables().admissions.count() == 2

@@ -136,6 +136,7 @@ def test_publishing_again_replaces_the_views(spark):
 
 
 def test_sql_parameters_are_data(strained):
+    # A made-up injection attempt, and a time that the session's zone does not have.
     hostile, skipped_hour = "x' OR '1' = '1", datetime(2024, 3, 10, 2, 30)
     stays = [{"admission_type": hostile, "admission_date": skipped_hour}, {"admission_date": skipped_hour}]
     stays.append({"admission_type": hostile, "admission_date": "2024-03-10 03:30"})

@@ -123,6 +123,15 @@ def test_csv_keeps_text_that_looks_like_syntax(spark, tmp_path):
     assert sorted(values(read_csv(spark, str(tmp_path / "csv"), "patient_procedures"))) == sorted(zip(texts, texts))
 
 
+def test_csv_writes_large_amounts_without_an_exponent(spark, tmp_path):
+    amounts = [11415075.32, -2e7, 6.0, 12345678.123456789, 1e300]
+    write_csv(spark.range(1, numPartitions=1).select(F.explode(F.lit(amounts)).alias("amount")), str(tmp_path / "csv"))
+    (file,) = (tmp_path / "csv").glob("*.csv")
+    header, *fields = file.read_text().split()
+    assert [header, *fields[:3]] == ["AMOUNT", "11415075.32", "-20000000.0", "6.0"]
+    assert list(map(float, fields)) == amounts
+
+
 @pytest.mark.parametrize("header", ["admission_id,medication_id", "procedure_id,admission_id", "admission_id"])
 def test_csv_with_another_header_is_refused(spark, tmp_path, header):
     (tmp_path / "rows.csv").write_text(f"{header}\nA1,X1\n")

@@ -32,25 +32,12 @@ FOREIGN_KEYS = {
 
 
 def orphan_keys(tables: Tables) -> DataFrame:
-    """Every value that refers to no row of its parent table, with its table, column and `row_count`.
-
-    Values are counted before they are looked up, and all references to one parent are looked up
-    together, so each parent table is read once.
-    """
-    references: dict[str, list[DataFrame]] = {}
+    """Every value that refers to no row of its parent table, with its table, column and `row_count`."""
+    referrers: dict[str, list[tuple[str, str]]] = {}
     for table, columns in FOREIGN_KEYS.items():
         for column, parent in columns.items():
-            labels = [F.lit(table).alias("child_table"), F.lit(column).alias("child_column")]
-            references.setdefault(parent, []).append(tables[table].select(*labels, F.col(column).alias("value")))
-    orphans = [
-        reduce(DataFrame.union, values)
-        .where(F.col("value").isNotNull())
-        .groupBy("child_table", "child_column", "value")
-        .agg(F.count("*").alias("row_count"))
-        .join(tables[parent].select(F.col(KEYS[parent]).alias("value")), "value", "left_anti")
-        for parent, values in references.items()
-    ]
-    return reduce(DataFrame.union, orphans).select("child_table", "child_column", "value", "row_count")
+            referrers.setdefault(parent, []).append((table, column))
+    return reduce(DataFrame.union, (_orphans_of(tables, parent, columns) for parent, columns in referrers.items()))
 
 
 def orphan_key_audit(tables: Tables, findings_dir: str) -> DataFrame:
@@ -116,3 +103,22 @@ def record_rule_audit(tables: Tables, findings_dir: str) -> DataFrame:
         for table, rules in record_rules().items()
     ]
     return reduce(DataFrame.union, checked).join(found, "rule_name", "left").fillna(0)
+
+
+def _orphans_of(tables: Tables, parent: str, referrers: list[tuple[str, str]]) -> DataFrame:
+    """Count each value's uses in all referring columns side by side, so that it is looked up once."""
+    uses, counts, findings = [], [], []
+    for index, (table, column) in enumerate(referrers):
+        uses.append(tables[table].select(F.col(column).alias("value"), F.lit(index).alias("referrer")))
+        counts.append(F.count_if(F.col("referrer") == index).alias(f"uses_{index}"))
+        labels = [F.lit(table).alias("child_table"), F.lit(column).alias("child_column")]
+        findings.append(F.struct(*labels, "value", F.col(f"uses_{index}").alias("row_count")))
+    return (
+        reduce(DataFrame.union, uses)
+        .where(F.col("value").isNotNull())
+        .groupBy("value")
+        .agg(*counts)
+        .join(tables[parent].select(F.col(KEYS[parent]).alias("value")), "value", "left_anti")
+        .select(F.inline(F.array(*findings)))
+        .where(F.col("row_count") > 0)
+    )

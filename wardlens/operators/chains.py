@@ -3,7 +3,7 @@
 from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.operators.skew import HotKeys, find_hot_keys, hot_key_rows, lookup
@@ -120,7 +120,6 @@ def _jump(paths: DataFrame, known: DataFrame, node: str, marks: Sequence[str], h
 
 
 def _store(paths: DataFrame) -> tuple[DataFrame, int]:
-    """Cut the lineage and count the unfinished paths in the same job."""
-    progress = Observation()
-    stored = written(paths.observe(progress, F.count("next").alias("unfinished")))
-    return stored, progress.get["unfinished"]
+    """Cut the lineage and count the unfinished paths."""
+    stored = written(paths)
+    return stored, stored.where(F.col("next").isNotNull()).count()
