@@ -1,9 +1,11 @@
 """The command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tests.support import sample_folder, tables_of, write_tables
-from wardlens.cli import main
+from wardlens.cli import main, ready_made_queries
 
 
 def test_list_describes_every_query(capsys):
@@ -11,6 +13,11 @@ def test_list_describes_every_query(capsys):
     assert "hospital_kpis: Volume, outcomes" in capsys.readouterr().out
 
 
+def test_every_query_is_documented():
+    documented = (Path(__file__).parent.parent / "docs" / "queries.md").read_text()
+    assert [name for name in ready_made_queries() if f"`{name}`" not in documented] == []
+
+
 def test_query_writes_its_whole_result(spark, tmp_path):
     source, output = sample_folder("sf0.001"), str(tmp_path / "census")
     main(["query", "daily_bed_census", "--input", source, "--as-of", "2024-01-10", "--output", output])

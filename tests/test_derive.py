@@ -8,7 +8,7 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, duckdb_over, frame, sample_folder, values
+from tests.support import by_key, duckdb_over, frame, sample_folder, values, write_tables
 from wardlens import open_tables
 from wardlens.derive import queries
 from wardlens.derive.assignment import assign_weighted, fill_departments, sample_per_group
@@ -111,6 +111,12 @@ def test_cohort_draws_have_their_chances_and_are_independent(spark):
         assert_binomial(selected[chance], trials, chance, slack=0 if chance in (0, 1) else 1)
 
 
+def test_selection_chance_of_odd_lengths(spark, tmp_path):
+    folder = write_tables(tmp_path, admissions=[{"length_of_stay_days": days} for days in (None, -1, 0, 20, 400)])
+    drawn = queries.assign_weighted_cohorts(spark, folder).orderBy("admission_id")
+    assert values(drawn, "probability", "selected") == [(0.0, 0)] * 3 + [(1.0, 1)] * 2
+
+
 def test_a_draw_depends_on_the_seed_and_key_alone(spark):
     def labels(rows, seed):
         return by_key(assign_weighted(rows, "id", "label", list("abcdef"), seed), "id", "label")

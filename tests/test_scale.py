@@ -15,8 +15,9 @@ from wardlens.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTIN
 from wardlens.plans.catalog import published_reports
 from wardlens.plans.load import load_table
 from wardlens.reports import queries as reports
+from wardlens.reports.finance import monthly_revenue_all_time
 from wardlens.reports.trends import daily_admission_trends
-from wardlens.sources.tables import open_tables
+from wardlens.sources.tables import open_catalog, open_tables
 
 VIEWS = published_reports(date(2024, 12, 31))
 
@@ -62,6 +63,18 @@ def test_a_warehouse_report_skips_the_files_of_older_years(spark, warehouse, pla
     assert warehouse.tables().admissions.count() == 3
 
 
+def test_bucketed_stays_and_bills_are_joined_without_a_shuffle(strained, awkward_folder, plan_of):
+    source = open_tables(strained, awkward_folder)
+    strained.sql("CREATE DATABASE bucketed")
+    for name in ("admissions", "billing"):
+        source[name].write.bucketBy(4, "admission_id").saveAsTable(f"bucketed.{name}")
+
+    plain, bucketed = monthly_revenue_all_time(source), monthly_revenue_all_time(open_catalog(strained, "bucketed"))
+    assert "hashpartitioning(admission_id" in plan_of(plain)
+    assert "hashpartitioning(admission_id" not in plan_of(bucketed)
+    assert values(bucketed) == values(plain)
+
+
 def test_groups_are_cut_before_they_are_shuffled(spark, awkward_folder, plan_of):
     intake = open_tables(spark, awkward_folder).stay_intake
     for rows in (

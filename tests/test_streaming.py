@@ -64,6 +64,8 @@ def test_shuffled_deliveries_with_stops_in_between(spark, tmp_path, monkeypatch,
     assert_same_rows(result.toArrow(), database.sql(sql_definition(query)).to_arrow_table())
     if query is queries.stream_billing_files:
         assert len(by_key(bills.rejected_lines(warehouse).read(), "line_seq", "line_text")) >= 14
+    if query is queries.stream_abnormal_labs:
+        assert any((tmp_path / "warehouse" / "streams").rglob("*.changelog")), "the state is not kept in RocksDB"
     if query is queries.stream_monthly_revenue:
         orphans = (
             "SELECT billing_id, admission_id FROM billing "

@@ -9,7 +9,7 @@ from wardlens.functions.columns import report_types, sums
 from wardlens.functions.dates import month_label, month_of
 from wardlens.operators.pairs import pair_totals
 from wardlens.reports.dimensions import hospital_ids, with_diagnosis
-from wardlens.reports.finance import with_stay
+from wardlens.reports.totals import with_stay
 from wardlens.sources.scratch import written
 from wardlens.sources.tables import Tables
 

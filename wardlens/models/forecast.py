@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import or_zero, sums
-from wardlens.functions.dates import midnight, month_of
+from wardlens.functions.dates import midnight
 from wardlens.models.training import Scored, report
 from wardlens.reports.trends import admissions_by_day
 from wardlens.sources.scratch import checkpointed
@@ -17,7 +17,7 @@ from wardlens.sources.tables import Tables
 
 YEAR_DAYS = 365.25
 
-# Days after which a past day counts half, for the network's pattern and for a hospital's own level.
+# Days after which a past day counts half, for patterns, which are stable, and for a hospital's level.
 PATTERN_HALF_LIFE = 730
 LEVEL_HALF_LIFE = 90
 
@@ -27,6 +27,9 @@ WEEKDAY_PRIOR_STAYS = 200
 # A trend is fitted only to at least this many days, and a season only to at least a year.
 MIN_TREND_DAYS = 120
 
+# A longer time without a stay anywhere is a gap in the records, as after a mistyped year, and no lull.
+MAX_LULL_DAYS = 60
+
 
 def admission_forecast(tables: Tables, first_day: date, last_day: date, model_dir: str) -> Scored:
     """Forecast every hospital's admissions for a period from the days before it, beside the actual counts.
@@ -43,22 +46,12 @@ def admission_forecast(tables: Tables, first_day: date, last_day: date, model_di
     past, count = days.where(F.col("ahead") < 0), F.col("daily_admissions")
     pattern = _network_pattern(past, (first_day - (earliest or first_day)).days)
 
-    hospital, weight = Window.partitionBy("hospital_id"), _recency(LEVEL_HALF_LIFE)
-    level = F.sum("seen").over(hospital) / F.sum("usual").over(hospital)
-    weekday_factor = (F.col("seen") + WEEKDAY_PRIOR_STAYS) / (level * F.col("usual") + WEEKDAY_PRIOR_STAYS)
-    scales = (
-        past.groupBy("hospital_id", "weekday")
-        .agg(
-            F.sum(weight * count).alias("seen"),
-            F.sum(weight * pattern).alias("usual"),
-            F.max_by(count, "day").alias("last_week"),
-        )
-        .withColumn("scale", level * weekday_factor)
-    )
+    # With under a week of history, a weekday not seen yet takes the mean of the others.
+    scale = F.coalesce("scale", F.avg("scale").over(Window.partitionBy("hospital_id")))
     compared = (
         days.where(F.col("ahead") >= 0)
-        .join(scales, ["hospital_id", "weekday"], "left")
-        .withColumn("forecast", or_zero(F.coalesce("scale", F.avg("scale").over(hospital)) * pattern))
+        .join(_hospital_scales(past, pattern), ["hospital_id", "weekday"], "left")
+        .withColumn("forecast", or_zero(scale * pattern))
     )
     errors = compared.agg(
         F.sqrt(F.avg((F.col("forecast") - count) ** 2)).alias("root_mean_squared_error"),
@@ -70,7 +63,8 @@ def admission_forecast(tables: Tables, first_day: date, last_day: date, model_di
 
 def _network_pattern(past: DataFrame, history_days: int) -> Column:
     """The network's expected admissions on a row's day, from a Poisson regression on its daily totals."""
-    if past.where(F.col("daily_admissions") > 0).isEmpty():
+    (stays,) = past.agg(F.sum("daily_admissions")).first()
+    if not stays:
         return F.lit(1.0)
     years = F.col("ahead") / YEAR_DAYS
     terms = [(F.col("weekday") == weekday).cast("double") for weekday in range(1, 7)]
@@ -79,21 +73,47 @@ def _network_pattern(past: DataFrame, history_days: int) -> Column:
     if history_days >= YEAR_DAYS:
         terms += [wave(2 * math.pi * cycles * years) for cycles in (1, 2) for wave in (F.sin, F.cos)]
 
-    # A month without a stay anywhere is a gap in the records, as after a mistyped year, and no lull.
-    month_total = F.sum("daily_admissions").over(Window.partitionBy(month_of("day")))
-    totals = (
-        past.groupBy("day", "ahead", "weekday")
-        .agg(*sums("daily_admissions"))
-        .withColumn("month_total", month_total)
-        .where(F.col("month_total") > 0)
-        .withColumns({"features": array_to_vector(F.array(*terms)), "weight": _recency(PATTERN_HALF_LIFE)})
+    totals = _recorded_days(past).withColumns(
+        {"features": array_to_vector(F.array(*terms)), "weight": _recency(PATTERN_HALF_LIFE)}
     )
+    # The penalty weighs as much as one stay: it steadies a short history and leaves a long one alone.
     model = GeneralizedLinearRegression(
-        family="poisson", labelCol="daily_admissions", weightCol="weight", regParam=0.01, tol=1e-3
+        family="poisson", labelCol="daily_admissions", weightCol="weight", regParam=1 / stays, tol=1e-3
     ).fit(totals)
     effects = (coefficient * term for coefficient, term in zip(model.coefficients.toArray().tolist(), terms))
     return F.exp(sum(effects, F.lit(model.intercept)))
 
 
+def _hospital_scales(past: DataFrame, pattern: Column) -> DataFrame:
+    """Per hospital and weekday, the `scale` of its admissions against `pattern`, and its count `last_week`."""
+    hospital, count = Window.partitionBy("hospital_id"), F.col("daily_admissions")
+    level = F.sum("seen_lately").over(hospital) / F.sum("usual_lately").over(hospital)
+    expected = F.col("usual") * F.sum("seen").over(hospital) / F.sum("usual").over(hospital)
+    weekday_factor = (F.col("seen") + WEEKDAY_PRIOR_STAYS) / (expected + WEEKDAY_PRIOR_STAYS)
+    return (
+        past.groupBy("hospital_id", "weekday")
+        .agg(
+            F.sum(_recency(PATTERN_HALF_LIFE) * count).alias("seen"),
+            F.sum(_recency(PATTERN_HALF_LIFE) * pattern).alias("usual"),
+            F.sum(_recency(LEVEL_HALF_LIFE) * count).alias("seen_lately"),
+            F.sum(_recency(LEVEL_HALF_LIFE) * pattern).alias("usual_lately"),
+            F.max_by(count, "day").alias("last_week"),
+        )
+        .withColumn("scale", level * weekday_factor)
+    )
+
+
+def _recorded_days(past: DataFrame) -> DataFrame:
+    """The network's daily totals, one row per calendar day, without the long gaps in its records."""
+    busy_day = F.when(F.col("daily_admissions") > 0, F.col("ahead"))
+    silence = F.min(busy_day).over(Window.orderBy(F.desc("ahead"))) - F.max(busy_day).over(Window.orderBy("ahead"))
+    return (
+        past.groupBy("ahead", "weekday")
+        .agg(*sums("daily_admissions"))
+        .withColumn("silence", or_zero(silence))
+        .where(F.col("silence") <= MAX_LULL_DAYS)
+    )
+
+
 def _recency(half_life: int) -> Column:
     return F.pow(2.0, F.col("ahead") / half_life)

@@ -17,7 +17,7 @@ from wardlens.functions.columns import or_zero, report_types
 from wardlens.periods import AS_OF, INTAKE_AS_OF
 from wardlens.plans import catalog
 from wardlens.plans.export import EXTRACTS, current_extract, export_extracts
-from wardlens.plans.load import full_load, load_table, screen_intake
+from wardlens.plans.load import full_load, load_table, screen_intake, summarize_load
 from wardlens.plans.merge import merge_bill_lines, merge_intake
 from wardlens.plans.refresh import refresh
 from wardlens.plans.summaries import refresh_revenue_summary, revenue_summary
@@ -65,6 +65,11 @@ def warehouse_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     return full_load(open_tables(spark, data_dir), Warehouse.scratch(spark))
 
 
+def load_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The size of the five main tables and their readmission rates, for tables that are already loaded."""
+    return summarize_load(open_tables(spark, data_dir))
+
+
 def warehouse_refresh(spark: SparkSession, data_dir: str, as_of: date = INTAKE_AS_OF) -> DataFrame:
     """Run the whole refresh and return the monthly revenue extract as the dashboard would read it."""
     warehouse, export_dir = Warehouse.scratch(spark), scratch_folder(spark, "extracts")
@@ -121,13 +126,13 @@ def merge_intake_and_relink(spark: SparkSession, data_dir: str) -> DataFrame:
 def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the revenue summary current through the delivered bill lines, and show it before and after."""
     source = open_tables(spark, data_dir)
-    warehouse = Warehouse.scratch(spark).copy_from(source, "admissions", "billing")
+    warehouse = Warehouse.scratch(spark).copy_from(source, "billing")
     by = ["year_month", "hospital_id"]
 
-    refresh_revenue_summary(warehouse)
+    refresh_revenue_summary(warehouse, source.admissions)
     before = revenue_summary(warehouse).read().toDF(*by, "bills_before", "revenue_before")
     merge_bill_lines(warehouse, source.billing_csv_lines)
-    refresh_revenue_summary(warehouse)
+    refresh_revenue_summary(warehouse, source.admissions)
     after = revenue_summary(warehouse).read().toDF(*by, "bills_after", "revenue_after")
 
     measures = ["bills_before", "bills_after", "revenue_before", "revenue_after"]

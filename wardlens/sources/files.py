@@ -4,12 +4,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import SparkSession
 
 
 def child(folder: str, *names: str) -> str:
     """A path below `folder`, which may be a URI."""
-    return "/".join([folder.rstrip("/"), *names])
+    return "/".join([str(folder).rstrip("/"), *names])
 
 
 def list_names(spark: SparkSession, folder: str) -> list[str]:
@@ -38,6 +39,6 @@ def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
         system.delete(path, True)
 
 
-def _resolve(spark: SparkSession, location: str):
+def _resolve(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
     path = spark._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

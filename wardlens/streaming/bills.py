@@ -6,7 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.clinical import is_open
 from wardlens.functions.dates import month_label
-from wardlens.plans.summaries import fold_changes, unseen_changes
+from wardlens.operators.incremental import fold_changes, unseen_changes
 from wardlens.schemas import BIGINT, SCHEMAS, extended
 from wardlens.sources.bill_lines import malformed_lines, parse_bill_lines, typed_bills
 from wardlens.sources.scratch import checkpointed

@@ -10,8 +10,8 @@ from wardlens.derive.links import SHORT_DAYS, link_readmissions
 from wardlens.derive.stays import accepted_stays
 from wardlens.functions.clinical import is_set
 from wardlens.functions.dates import plus_days
+from wardlens.operators.incremental import fold_changes, unseen_changes
 from wardlens.operators.skew import find_hot_keys, lookup
-from wardlens.plans.summaries import fold_changes, unseen_changes
 from wardlens.schemas import SCHEMAS
 from wardlens.sources.scratch import briefly_written
 from wardlens.sources.stored import SIGN, StoredTable

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.clinical import is_abnormal
-from wardlens.plans.summaries import fold_changes
+from wardlens.operators.incremental import fold_changes
 from wardlens.session import default_settings
 from wardlens.sources.scratch import briefly_written
 from wardlens.sources.stored import SIGN, StoredTable

@@ -10,8 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from wardlens.functions.columns import sums
 from wardlens.functions.dates import month_label
+from wardlens.operators.incremental import fold_changes, unseen_changes
 from wardlens.operators.skew import lookup
-from wardlens.plans.summaries import fold_changes, unseen_changes
 from wardlens.schemas import SCHEMAS, TEXT, extended
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.stored import SIGN, StoredTable
@@ -51,7 +51,10 @@ def revenue_by_hospital_month(warehouse: Warehouse) -> DataFrame:
 def follow_revenue(
     warehouse: Warehouse, admissions: DataFrame, billing: DataFrame, interval: str | None = None
 ) -> StreamingQuery:
-    """Match each bill with its stay exactly once, whichever comes first, and keep the revenue totals."""
+    """Match each bill with its stay exactly once, whichever comes first, and keep the revenue totals.
+
+    Each stay and each bill arrives once. Corrections come through the intake and bill line streams.
+    """
     stays = admissions.select("admission_id", "hospital_id", month_label("admission_date").alias("year_month"))
     bills = billing.where(F.col("admission_id").isNotNull())
     arrivals = stays.withColumn("is_stay", F.lit(True)).unionByName(
