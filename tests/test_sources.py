@@ -2,7 +2,7 @@
 
 from collections import Counter
 from dataclasses import replace
-from datetime import date
+from datetime import date, datetime
 from decimal import Decimal
 from pathlib import Path
 from urllib.parse import urlparse
@@ -41,6 +41,12 @@ def test_conform_names_every_problem(spark):
         conform(spark.sql("SELECT 1 AS admission_id"), "patient_procedures")
 
 
+@pytest.mark.parametrize("value", ["DATE '2024-06-01'", "TIMESTAMP '2024-06-01 04:00:00Z'"])
+def test_dates_and_instants_become_wall_clock_times(strained, value):
+    stamped = frame(strained, "hospitals", [{}]).withColumn("created_date", F.expr(value))
+    assert values(conform(stamped, "hospitals"), "created_date") == [datetime(2024, 6, 1)]
+
+
 def test_the_load_stamp_is_optional(spark):
     unstamped = frame(spark, "hospitals", [{}]).drop("created_date")
     assert conform(unstamped, "hospitals").dtypes == frame(spark, "hospitals", []).dtypes

@@ -10,7 +10,7 @@ from wardlens.functions.columns import or_zero, report_types, sums
 from wardlens.functions.dates import each_day, elapsed_seconds, midnight
 from wardlens.operators.ordered import Running, running
 from wardlens.operators.skew import enrich, find_hot_keys
-from wardlens.reports.dimensions import housed_departments
+from wardlens.reports.dimensions import with_department
 from wardlens.reports.totals import DAYS_PER_YEAR, mean_length, stay_totals
 from wardlens.sources.tables import Tables
 
@@ -27,7 +27,7 @@ def capacity_metrics(tables: Tables, as_of: date, months: int = 12) -> DataFrame
     spare = offered - used
     return (
         stay_totals(tables.recent_stays(as_of, months), ["department_id"])
-        .join(housed_departments(tables), "department_id")
+        .transform(with_department, tables)
         .select(
             "hospital_name",
             "department_name",

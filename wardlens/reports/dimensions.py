@@ -22,9 +22,9 @@ def department_names(tables: Tables) -> DataFrame:
     return tables.departments.select("department_id", "department_name")
 
 
-def housed_departments(tables: Tables) -> DataFrame:
-    """The departments of known hospitals, with their own beds and their hospital's name."""
-    return tables.departments.join(hospital_names(tables), "hospital_id")
+def with_department(totals: DataFrame, tables: Tables) -> DataFrame:
+    """Add a department's own columns and its hospital's name to its totals, keeping those where both are known."""
+    return totals.join(tables.departments, "department_id").join(hospital_names(tables), "hospital_id")
 
 
 def diagnoses(tables: Tables) -> DataFrame:

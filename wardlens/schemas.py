@@ -13,6 +13,7 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 TEXT = StringType()
@@ -172,6 +173,7 @@ def conform(rows: DataFrame, table: str) -> DataFrame:
     """Give `rows` the declared columns of `table`, in order, or raise `SchemaError`.
 
     Columns are matched by name in any case, never by position. Undeclared columns are left out.
+    A timestamp with a zone becomes its wall-clock time in the zone of the session.
     """
     declared = SCHEMAS[table]
     if [(field.name, field.dataType) for field in rows.schema] == [(f.name, f.dataType) for f in declared]:
@@ -198,4 +200,6 @@ def _converts(given: DataType, declared: DataType) -> bool:
         return isinstance(declared, IntegralType | DecimalType)
     if isinstance(given, DecimalType) and isinstance(declared, DecimalType):
         return given.scale <= declared.scale
+    if declared == MOMENT and isinstance(given, DateType | TimestampType):
+        return True
     return given == declared or isinstance(given, NullType)

@@ -54,9 +54,10 @@ class Tables:
         """The declared tables that the source holds, by name."""
         return iter(sorted(name for name in self._names() if name in SCHEMAS))
 
-    def require(self, *names: str) -> list[DataFrame]:
+    def require(self, *names: str) -> None:
         """Open and check tables now, so that a job fails on a bad input before it writes anything."""
-        return [self[name] for name in names]
+        for name in names:
+            conform(self._read(name), name)
 
     def backed_by(self, fallback: "Tables") -> "Tables":
         """These tables, and those of `fallback` where one is missing here."""
