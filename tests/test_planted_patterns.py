@@ -7,6 +7,9 @@ import pytest
 
 from tests.support import by_key, write_tables
 from wardlens.models import queries
+from wardlens.models.predictions import with_readmission_predictors
+from wardlens.models.training import predict
+from wardlens.sources.tables import open_tables
 
 LAST_DAY = date(2024, 12, 31)
 USUAL_DAYS = {"C1": 2, "C2": 9}
@@ -75,6 +78,18 @@ def test_readmission_follows_age(spark, folder, stays):
         assert low <= probability <= high
 
 
+def test_recent_discharges_are_scored_and_the_saved_model_scores_any_stay(spark, folder, stays, tmp_path):
+    recent = queries.recent_discharge_risk(spark, folder, date(2024, 8, 31), str(tmp_path))
+    found = by_key(recent, "admission_id", "probability")
+    until_then = [stay for stay in stays if stay["discharge_date"] <= "2024-08-31"]
+    for stay, probability in scored_from(until_then, "2024-08-01", found):
+        assert (probability > 0.5) == ((stay.get("patient_age_at_admission") or 0) >= 80)
+
+    tables = open_tables(spark, folder)
+    everyone = predict(with_readmission_predictors(tables.admissions, tables), str(tmp_path), "risk")
+    assert found.items() <= by_key(everyone, "admission_id", "risk").items()
+
+
 def test_explanations_credit_age_and_not_what_never_varies(spark, folder, stays):
     explained = queries.readmission_model_explanations(spark, folder)
     found = by_key(explained, "admission_id", "from_age", "from_icu", "from_procedures")

@@ -20,6 +20,7 @@ from wardlens.sources.database import Database
 from wardlens.sources.scratch import briefly_written, scratch_folder, written
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import open_catalog
+from wardlens.sources.versions import VersionConflict
 
 
 @pytest.fixture
@@ -100,6 +101,19 @@ def test_a_version_is_written_once(spark, table):
     assert (table.version, values(table.read())) == (7, [("a", 1)])
 
 
+def test_going_back_a_version_is_an_error(spark, table):
+    table.append(pairs(spark, a=1), version=7)
+    with pytest.raises(VersionConflict):
+        table.append(pairs(spark, b=1), version=1)
+
+
+def test_an_overtaken_write_is_not_published(spark, table):
+    with pytest.raises(VersionConflict), table.versions.publishing() as folder:
+        pairs(spark, slow=1).write.parquet(folder)
+        table.replace(pairs(spark, fast=1))
+    assert values(table.read()) == [("fast", 1)]
+
+
 def test_a_failed_write_leaves_the_table_and_its_readers_alone(spark, table):
     table.replace(pairs(spark, a=1))
     reader = table.read()

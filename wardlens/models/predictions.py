@@ -1,12 +1,16 @@
-"""Predicting readmissions, lengths of stay and unpaid bills."""
+"""Predicting readmissions, lengths of stay and unpaid bills.
 
-from datetime import date
+To score other rows with a saved model, add its predictors with the matching `with_..._predictors`
+and pass them to `training.predict`.
+"""
+
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import log_count
-from wardlens.functions.clinical import is_open, is_paid
+from wardlens.functions.clinical import is_open, is_paid, is_set
 from wardlens.functions.columns import report_types
 from wardlens.functions.dates import midnight
 from wardlens.models.training import (
@@ -22,7 +26,7 @@ from wardlens.operators.skew import find_hot_keys, lookup
 from wardlens.reports.dimensions import with_diagnosis
 from wardlens.reports.features import TREATMENT_COUNTS, with_treatment_counts
 from wardlens.reports.patients import history_counts
-from wardlens.reports.readmissions import followed_discharges
+from wardlens.reports.readmissions import FOLLOW_UP_DAYS, followed_discharges
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import Tables
 
@@ -61,34 +65,62 @@ PAYMENT_PREDICTORS = Predictors(
 )
 
 
-def readmission_model(tables: Tables, as_of: date, train_before: date, model_dir: str) -> Scored:
-    """The probability that each live discharge from `train_before` on is followed by a thirty-day readmission."""
-    discharges = with_treatment_counts(followed_discharges(tables.admissions, as_of), tables, *TREATMENT_COUNTS)
-    examples = (
-        _with_background(discharges, tables)
-        .withColumns(_logs("length_of_stay_days", *TREATMENT_COUNTS))
-        .withColumn("readmitted", F.col("readmitted").cast("bigint"))
+def with_length_predictors(stays: DataFrame, tables: Tables) -> DataFrame:
+    """Add the diagnosis's category and severity and the patient's chronic conditions."""
+    diagnosed, hot = with_diagnosis(stays, tables, "left"), find_hot_keys(tables.admissions, "patient_id")
+    return (
+        lookup(diagnosed, history_counts(tables), "patient_id", "left", spread_by="admission_id", hot=hot)
+        .fillna(0, ["num_chronic_conditions"])
+        .withColumns(_logs("num_chronic_conditions"))
     )
-    is_past = F.col("discharge_date") < midnight(train_before)
-    return _classify(examples, "admission_id", "readmitted", READMISSION_PREDICTORS, is_past, model_dir)
 
 
-def unpaid_bill_model(tables: Tables, train_before: date, model_dir: str) -> Scored:
-    """The probability that each bill dated from `train_before` on will not be paid in full."""
+def with_readmission_predictors(stays: DataFrame, tables: Tables) -> DataFrame:
+    """Add what was known at admission and what happened during the stay."""
+    treated = with_treatment_counts(stays, tables, *TREATMENT_COUNTS)
+    return with_length_predictors(treated, tables).withColumns(_logs("length_of_stay_days", *TREATMENT_COUNTS))
+
+
+def with_payment_predictors(bills: DataFrame, tables: Tables) -> DataFrame:
+    """Add the bill's stay, the patient's insurer and the size of the amounts."""
     insurers = tables.patients.select("patient_id", "insurance_provider")
     stays = lookup(tables.admissions, insurers, "patient_id", "left", spread_by="admission_id")
-    bills = tables.billing.where(F.col("billing_date").isNotNull() & (is_paid() | is_open()))
     share = F.try_divide(F.col("patient_responsibility").cast("double"), "total_charges")
     # Hardly two amounts are equal. To within a few percent they predict as well, and bills merge for training.
     amounts = {name: F.round(value, 1) for name, value in _logs("total_charges", "patient_responsibility").items()}
-    examples = lookup(bills, stays, "admission_id", "left", spread_by="billing_id").withColumns(
-        {
-            "unpaid": is_open().cast("bigint"),
-            "patient_share": F.when(share.between(0, 1), F.round(share, 2)),
-            **amounts,
-            **_logs("length_of_stay_days"),
-        }
+    return lookup(bills, stays, "admission_id", "left", spread_by="billing_id").withColumns(
+        {"patient_share": F.when(share.between(0, 1), F.round(share, 2)), **amounts, **_logs("length_of_stay_days")}
+    )
+
+
+def readmission_model(tables: Tables, as_of: date, train_before: date, model_dir: str) -> Scored:
+    """The probability that each live discharge from `train_before` on is followed by a thirty-day readmission."""
+    examples = with_readmission_predictors(_labelled_discharges(tables, as_of), tables)
+    is_past = F.col("discharge_date") < midnight(train_before)
+    return _classify(examples, "admission_id", "readmitted", READMISSION_PREDICTORS, is_past, model_dir)
+
+
+def recent_discharge_risk(tables: Tables, as_of: date, model_dir: str) -> DataFrame:
+    """The probability of readmission for the live discharges whose thirty days are still running on `as_of`.
+
+    These are the patients whom a follow-up call can still reach. The model is that of
+    `readmission_model`, fitted to every discharge whose outcome is known.
+    """
+    discharged = F.to_date("discharge_date").between(as_of - timedelta(days=FOLLOW_UP_DAYS), as_of)
+    recent = tables.admissions.where(discharged & ~is_set("mortality_flag"))
+    stays = _labelled_discharges(tables, as_of).unionByName(recent, allowMissingColumns=True)
+    shown = ["admission_id", "patient_id", "hospital_id", "discharge_date"]
+    examples = checkpointed(
+        with_readmission_predictors(stays, tables).select(*shown, "readmitted", *READMISSION_PREDICTORS.columns)
     )
+    train_classifier(examples.where(F.col("readmitted").isNotNull()), "readmitted", READMISSION_PREDICTORS, model_dir)
+    return predict(examples.where(F.isnull("readmitted")), model_dir, "probability").select(*shown, "probability")
+
+
+def unpaid_bill_model(tables: Tables, train_before: date, model_dir: str) -> Scored:
+    """The probability that each bill dated from `train_before` on will not be paid in full."""
+    bills = tables.billing.where(F.col("billing_date").isNotNull() & (is_paid() | is_open()))
+    examples = with_payment_predictors(bills, tables).withColumn("unpaid", is_open().cast("bigint"))
     is_past = F.col("billing_date") < train_before
     return _classify(examples, "billing_id", "unpaid", PAYMENT_PREDICTORS, is_past, model_dir)
 
@@ -101,7 +133,7 @@ def length_of_stay_model(tables: Tables, train_before: date, model_dir: str) ->
     """
     days, is_past = F.col("length_of_stay_days"), F.col("admission_date") < midnight(train_before)
     examples = checkpointed(
-        _with_background(tables.admissions, tables).select(
+        with_length_predictors(tables.admissions, tables).select(
             "admission_id", days, *LENGTH_PREDICTORS.columns, is_past.alias("is_past")
         )
     )
@@ -128,15 +160,8 @@ def _classify(rows: DataFrame, key: str, label: str, predictors: Predictors, is_
     return report(scored, classifier_metrics(scored, label), model_dir)
 
 
-def _with_background(stays: DataFrame, tables: Tables) -> DataFrame:
-    """Add the diagnosis's category and severity and the patient's chronic conditions."""
-    diagnosed = with_diagnosis(stays, tables, "left")
-    hot = find_hot_keys(tables.admissions, "patient_id")
-    return (
-        lookup(diagnosed, history_counts(tables), "patient_id", "left", spread_by="admission_id", hot=hot)
-        .fillna(0, ["num_chronic_conditions"])
-        .withColumns(_logs("num_chronic_conditions"))
-    )
+def _labelled_discharges(tables: Tables, as_of: date) -> DataFrame:
+    return followed_discharges(tables.admissions, as_of).withColumn("readmitted", F.col("readmitted").cast("bigint"))
 
 
 def _logs(*names: str) -> dict[str, Column]:

@@ -31,6 +31,14 @@ def readmission_model(
     return predictions.readmission_model(open_tables(spark, data_dir), as_of, train_before, model_dir).rows
 
 
+def recent_discharge_risk(
+    spark: SparkSession, data_dir: str, as_of: date = AS_OF, model_dir: str | None = None
+) -> DataFrame:
+    """The readmission risk of the last thirty days' discharges, as a list for follow-up calls."""
+    model_dir = model_dir or scratch_folder(spark, "discharge-risk")
+    return predictions.recent_discharge_risk(open_tables(spark, data_dir), as_of, model_dir)
+
+
 def readmission_model_explanations(
     spark: SparkSession,
     data_dir: str,

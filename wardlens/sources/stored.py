@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
-from wardlens.sources.versions import FULL, Commit, Versions
+from wardlens.sources.versions import FULL, Commit, VersionConflict, Versions
 
 APPEND = "append"
 PATCH = "patch"
@@ -25,7 +25,8 @@ class StoredTable:
     copy. After `compact_after` such writes a new full copy is made.
 
     Each write takes an optional `version`, such as a micro-batch number, and does nothing if the
-    table has already reached it. A job that is run again therefore applies nothing twice.
+    table is already at it. A batch that is run again therefore applies nothing twice. An earlier
+    version, as from a stream that has lost its checkpoint, raises `VersionConflict`.
 
     `generated` gives an SQL expression for each column that is computed on writing.
     """
@@ -120,7 +121,9 @@ class StoredTable:
     def _commit(self, kind: str, rows: DataFrame, version: int | None) -> None:
         reached = self.version
         version = reached + 1 if version is None else version
-        if version <= reached:
+        if version < reached:
+            raise VersionConflict(f"{self.versions.folder} is at version {reached} and cannot go back to {version}")
+        if version == reached:
             return
         self._write(kind, rows, version)
         if kind != FULL and len(self.versions.in_effect()) > self.compact_after:

@@ -2,7 +2,8 @@
 
 Every write goes to a new folder, `<version>-<kind>-<attempt>`, which counts once an empty marker
 file stands beside it. A write that stops early leaves no marker and is ignored. Nothing is ever
-overwritten or deleted, so a running reader keeps its files. There is one writer at a time.
+overwritten or deleted, so a running reader keeps its files. There should be one writer at a time:
+a write that finds itself overtaken fails, but no lock is taken.
 """
 
 import uuid
@@ -22,6 +23,10 @@ NO_VERSION = -1
 FULL = "full"
 
 
+class VersionConflict(RuntimeError):
+    """A write does not follow on the version that is stored. Nothing of it was published."""
+
+
 class Commit(NamedTuple):
     """One completed write."""
 
@@ -68,7 +73,10 @@ class Versions:
     @contextmanager
     def publishing(self, kind: str = FULL, version: int | None = None) -> Iterator[str]:
         """Give a new folder to fill, and publish it as `version`, by default the next, unless an error is raised."""
-        version = self.latest() + 1 if version is None else version
+        reached = self.latest()
+        version = reached + 1 if version is None else version
         folder = child(self.folder, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
         yield folder
+        if self.latest() != reached:
+            raise VersionConflict(f"another job wrote to {self.folder} in the meantime")
         touch(self.spark, folder + _MARKER_SUFFIX)

@@ -53,7 +53,8 @@ def follow_bill_lines(
 ) -> StreamingQuery:
     """Apply a stream of bill lines to a copy of `billing`, which is taken on the first start only."""
     bills = current_bills(warehouse)
-    bills.replace(billing.withColumn("line_seq", F.lit(None)), version=0)
+    if bills.version < 0:
+        bills.replace(billing.withColumn("line_seq", F.lit(None)))
 
     def apply(batch: DataFrame, version: int) -> None:
         parsed = checkpointed(parse_bill_lines(batch))
