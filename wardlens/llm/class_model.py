@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import owners, value_counts
+from wardlens.llm.arrays import offsets_of, owners, value_counts
 from wardlens.llm.blocks import TextBlock, Words, lists, per_text, structs, text_blocks
 from wardlens.llm.columns import or_empty
 from wardlens.llm.exchange import BOUNDARY, cluster_units
@@ -93,8 +93,7 @@ def train_class_model(
         .groupBy("word")
         .agg(F.max("ending").alias("ending"), F.sum("count").alias("count"))
     )
-    short = word_counts.where(F.length("word") <= _MAX_LEXICON_WORD_BYTES)
-    frequent = short.orderBy(F.desc("count"), "word").limit(lexicon_words).toArrow()
+    frequent = _most_frequent(word_counts.where(F.length("word") <= _MAX_LEXICON_WORD_BYTES), lexicon_words)
     n_alone = min(words_alone, len(frequent))
     lexicon = Lexicon(frequent["word"].combine_chunks().cast(pa.large_binary()), frequent["count"].to_numpy(), n_alone)
 
@@ -145,6 +144,15 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _most_frequent(word_counts: DataFrame, n_words: int) -> pa.Table:
+    """A histogram of the counts tells the least that qualifies, so that only about `n_words` rows are sorted."""
+    histogram = word_counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
+    highest = histogram.limit(n_words).toArrow()
+    needed = offsets_of(highest["words"].to_numpy())[:-1] < n_words
+    least = min(highest["count"].filter(needed).to_pylist(), default=0)
+    return word_counts.where(F.col("count") >= least).orderBy(F.desc("count"), "word").limit(n_words).toArrow()
+
+
 def _endings(vocabulary: pa.Array) -> np.ndarray:
     """The unit that each word's last bytes give it."""
     words = TextBlock.of(vocabulary)
