@@ -11,5 +11,7 @@ from importlib.resources import files
 def sql_definition(query: Callable) -> str | None:
     """The SQL statement of a ready-made query; None if its result is estimated, drawn or fitted."""
     package, _, _ = query.__module__.rpartition(".")
+    if not package:
+        return None
     file = files(package) / "sql" / f"{query.__name__}.sql"
     return file.read_text(encoding="utf-8") if file.is_file() else None
