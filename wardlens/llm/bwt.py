@@ -14,11 +14,11 @@ from typing import NamedTuple
 import numpy as np
 from pyarrow import fs
 
-from wardlens.llm.arrays import offsets_of, sort_order, value_counts
+from wardlens.llm.arrays import offsets_of, sort_order
 from wardlens.llm.blocks import TextBlock
 from wardlens.llm.staging import file_system
 
-CHUNK_ROWS = 2**17
+CHUNK_ROWS = 2**18
 _SYMBOLS = 256
 
 
@@ -130,7 +130,7 @@ def _insert(
             lcp[changes.lcp_rows[changed] - low] = changes.lcp_values[changed]
             bwt_file.write(bwt)
             lcp_file.write(lcp)
-            yield bwt, lcp, ~is_old
+            yield bwt, lcp, new_rows
 
 
 class _Scan:
@@ -146,22 +146,23 @@ class _Scan:
         self._least_since = np.full(_SYMBOLS, -1)
         self._parts: list[_Changes] = []
 
-    def add(self, bwt: np.ndarray, lcp: np.ndarray, is_new: np.ndarray) -> None:
+    def add(self, bwt: np.ndarray, lcp: np.ndarray, new_rows: np.ndarray) -> None:
         by_symbol = np.argsort(bwt, kind="stable")
         firsts = np.searchsorted(bwt, np.arange(_SYMBOLS, dtype=np.uint8), sorter=by_symbol)
         counts = np.diff(firsts, append=len(bwt))
         present = np.flatnonzero(counts)
-        new = np.flatnonzero(is_new[by_symbol])
+        rows_of, new_symbols = np.split(by_symbol, firsts[1:]), bwt[new_rows]
+        new = np.concatenate([firsts[s] + rows_of[s].searchsorted(new_rows[new_symbols == s]) for s in present])
 
         # A new occurrence affects itself and the next one, which may be the first of a later chunk.
-        affected, _ = value_counts(np.concatenate([new, new[new + 1 < len(bwt)] + 1, firsts[present]]))
-        symbols = bwt[by_symbol[affected]]
+        affected = np.concatenate([new, new[new + 1 < len(bwt)] + 1, firsts[present]])
+        rows = by_symbol[affected]
+        symbols = bwt[rows]
         is_first = affected == firsts[symbols]
-        least = _range_minima(lcp, np.where(is_first, 0, by_symbol[affected - 1] + 1), by_symbol[affected] + 1)
-        least[is_first] = np.minimum(least[is_first], self._least_since[present])
-        shift = self._next_row - firsts
-        lcp_values = np.minimum(least + 1, self._max_lcp)
-        self._parts.append(_Changes(new + shift[bwt[by_symbol[new]]], affected + shift[symbols], lcp_values))
+        least = _range_minima(lcp, np.where(is_first, 0, by_symbol[affected - 1] + 1), rows + 1)
+        least[is_first] = np.minimum(least[is_first], self._least_since[symbols[is_first]])
+        targets = affected + (self._next_row - firsts)[symbols]
+        self._parts.append(_Changes(targets[: len(new)], targets, np.minimum(least + 1, self._max_lcp)))
 
         after_last = by_symbol[(firsts + counts - 1)[present]] + 1
         self._least_since = np.minimum(self._least_since, lcp.min())

@@ -8,7 +8,8 @@ that equal windows always meet:
    anchors. Consecutive windows with the same anchor form a piece of text.
 2. A piece whose anchor occurs once holds no repeat. Identical pieces are merged, and repeat whole.
 3. The pieces of each anchor that is still in doubt go to one collection, whose Burrows-Wheeler
-   transform and common prefixes show which windows repeat (`bwt.py`).
+   transform and common prefixes show which windows repeat (`bwt.py`). Its cost grows with the square
+   of a string's length, so the substring that they all share is written as a short name.
 4. If an anchor has too many distinct pieces for one collection, they go through all these steps
    again with longer anchors. At the latest an anchor is the whole window, and has one piece.
 """
@@ -23,7 +24,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import opens_run, ranges, window_hashes, window_minima
+from wardlens.llm.arrays import opens_run, owners, ranges, window_hashes, window_minima
 from wardlens.llm.blocks import TextBlock, lists, per_text, structs, whole_groups
 from wardlens.llm.bwt import build_transform
 from wardlens.llm.columns import content_key, has_word, let, merged_spans, or_empty, span, total_length
@@ -39,6 +40,10 @@ _PIECE = ["anchor", "digest"]
 # Hashing makes many passes over eight bytes per byte of text. Blocks of this size stay in the cache.
 _HASHING_BYTES = 2**16
 
+# An anchor's name is a byte that UTF-8 never uses, and a number in seven-bit digits.
+_NAME_MARK = 0xFF
+_NAME_BYTES = 4
+
 
 @dataclass(frozen=True)
 class _Search:
@@ -48,6 +53,10 @@ class _Search:
     reach: int
     max_pieces: int
 
+    @property
+    def anchor_bytes(self) -> int:
+        return self.min_bytes - self.reach + 1
+
 
 def mark_repeats(docs: DataFrame, min_bytes: int = 200, max_pieces: int = 8192) -> DataFrame:
     """Find the bytes covered by `min_bytes` bytes of UTF-8 that also start anywhere else, in any text.
@@ -59,10 +68,10 @@ def mark_repeats(docs: DataFrame, min_bytes: int = 200, max_pieces: int = 8192)
     A null text is empty. Ids play no part, so they may be null or repeated; a repeated row repeats its
     text. Texts may have any length, and an empty table gives an empty table.
     """
-    if min_bytes < 1 or max_pieces < 1:
-        raise ValueError("min_bytes and max_pieces must be positive")
+    if min_bytes < 1 or not 1 <= max_pieces <= 2**20:
+        raise ValueError("min_bytes must be positive, and max_pieces from 1 to 2**20")
     text = or_empty("text").cast("binary")
-    search = _Search(min_bytes, reach=min_bytes - min_bytes // 3, max_pieces=max_pieces)
+    search = _Search(min_bytes, reach=max(1, min_bytes * 2 // 5), max_pieces=max_pieces)
     return (
         _with_spans(docs, text, "doc_id", search)
         .withColumn("removed", merged_spans(F.coalesce(_SPANS, F.array().cast(_SPANS_TYPE))))
@@ -182,7 +191,7 @@ def _compare(pieces: DataFrame, search: _Search) -> DataFrame:
 
 def _cut_pieces(block: TextBlock, search: _Search) -> pa.Array:
     """For each text, its runs of up to `reach` windows with the same anchor."""
-    hashes = window_hashes(block.data, search.min_bytes - search.reach + 1)
+    hashes = window_hashes(block.data, search.anchor_bytes)
     anchors = window_minima(hashes, search.reach)
     has_window = block.lengths >= search.min_bytes
     opens = np.append(opens_run(anchors), True)
@@ -216,20 +225,46 @@ def _repeats_in_collections(
     batches: Iterator[pa.RecordBatch], search: _Search, folder: str
 ) -> Iterator[pa.RecordBatch]:
     for collection in whole_groups(batches, "anchor", search.max_pieces):
-        spans = _repeated_spans(TextBlock.of(collection["text"]), search.min_bytes, folder)
+        pieces = TextBlock.of(collection["text"])
+        strings, starts, n_windows = _abbreviated(pieces, collection["anchor"].to_numpy().view(np.uint64), search)
+        repeats = np.zeros(len(pieces.data), bool)
+        repeats[ranges(starts, n_windows)] = _repeated_windows(strings, search.reach - 1 + _NAME_BYTES, folder)
+        firsts, lasts = pieces.runs(repeats)
+        owner = np.searchsorted(pieces.offsets, firsts, side="right") - 1
+        start, end = (np.stack([firsts, lasts + search.min_bytes]) - pieces.offsets[owner]).astype(np.int32)
+        spans = lists(structs(start=start, end=end), owner, len(collection))
         yield collection.select(_PIECE).append_column(_SPANS, spans)
 
 
-def _repeated_spans(strings: TextBlock, min_bytes: int, folder: str) -> pa.Array:
-    """A window repeats if its suffix shares `min_bytes` bytes with the row above or below it."""
-    transform = build_transform(strings, min_bytes, folder)
-    like_above = transform.lcp >= min_bytes
+def _abbreviated(pieces: TextBlock, anchors: np.ndarray, search: _Search) -> tuple[pa.Array, np.ndarray, np.ndarray]:
+    """Write a name for the first occurrence of the anchor in each window. Just the equal windows stay equal.
+
+    Returns one string for the windows of each occurrence, where the first of them starts, and their number.
+    """
+    hashes = window_hashes(pieces.data, search.anchor_bytes)
+    piece_of = owners(pieces.offsets)[: len(hashes)]
+    places = np.flatnonzero(hashes == anchors[piece_of])
+    piece = piece_of[places]
+    firsts = np.maximum.reduce([pieces.offsets[piece], places - search.reach + 1, np.append(0, places[:-1] + 1)])
+    lasts = np.minimum(places, pieces.offsets[piece + 1] - search.min_bytes)
+    firsts, places, lasts = np.stack([firsts, places, lasts])[:, firsts <= lasts]
+    data, numbers, strings = pieces.data.tobytes(), {}, []
+    for first, place, last in zip(firsts.tolist(), places.tolist(), lasts.tolist()):
+        after = place + search.anchor_bytes
+        number = numbers.setdefault(data[place:after], len(numbers))
+        name = bytes([_NAME_MARK, number >> 14, number >> 7 & 127, number & 127])
+        strings.append(data[first:place] + name + data[after : last + search.min_bytes])
+    return pa.array(strings, pa.binary()), firsts, lasts - firsts + 1
+
+
+def _repeated_windows(strings: pa.Array, width: int, folder: str) -> np.ndarray:
+    """For each window of each string, whether its suffix shares `width` bytes with the row above or below it."""
+    encoded = strings.dictionary_encode()
+    distinct, ids = TextBlock.of(encoded.dictionary), encoded.indices.to_numpy()
+    transform = build_transform(distinct, width, folder)
+    like_above = transform.lcp >= width
     row_repeats = like_above | np.roll(like_above, -1)
-    window_repeats = np.zeros(len(strings.data), bool)
-    for positions, rows in transform.suffix_rows(strings, min_bytes):
-        window_repeats[positions] = row_repeats[rows]
-    firsts, lasts = strings.runs(window_repeats)
-    owner = np.searchsorted(strings.offsets, firsts, side="right") - 1
-    origin = strings.offsets[owner]
-    spans = structs(start=(firsts - origin).astype(np.int32), end=(lasts + min_bytes - origin).astype(np.int32))
-    return lists(spans, owner, len(strings.lengths))
+    repeats = np.repeat(np.bincount(ids) > 1, distinct.lengths)
+    for positions, rows in transform.suffix_rows(distinct, width):
+        repeats[positions] |= row_repeats[rows]
+    return repeats[ranges(distinct.offsets[ids], distinct.lengths[ids] - width + 1)]
