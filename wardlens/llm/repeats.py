@@ -149,6 +149,8 @@ def _with_shared_anchor(pieces: DataFrame) -> tuple[DataFrame, HotKeys]:
     hot = find_hot_keys(pieces, "anchor")
     occurrences = F.sum(1 + F.col("echoes").cast("int"))
     shared = pieces.groupBy("anchor").agg(occurrences.alias("occurrences")).where(F.col("occurrences") > 1)
+    # Few anchors are shared, so hashing them per partition is cheaper than sorting all pieces.
+    shared = shared.hint("shuffle_hash")
     return staged(lookup(pieces.drop("echoes"), shared, "anchor", "left_semi", spread_by="row", hot=hot)), hot
 
 
@@ -224,7 +226,7 @@ def _cut_pieces(block: TextBlock, search: _Search) -> pa.Array:
 def _repeats_in_collections(
     batches: Iterator[pa.RecordBatch], search: _Search, folder: str
 ) -> Iterator[pa.RecordBatch]:
-    for collection in whole_groups(batches, "anchor", search.max_pieces):
+    for collection in whole_groups(batches, "anchor", max(1, search.max_pieces // 2)):
         pieces = TextBlock.of(collection["text"])
         strings, starts, n_windows = _abbreviated(pieces, collection["anchor"].to_numpy().view(np.uint64), search)
         repeats = np.zeros(len(pieces.data), bool)
