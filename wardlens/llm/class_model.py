@@ -11,6 +11,7 @@ own count in a table that stays distributed. Tasks get the most frequent ones, a
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -37,6 +38,7 @@ _ENDING_BYTES = 3
 _MAX_LEXICON_WORD_BYTES = 48
 
 _BLOCK_BYTES = 4 * 2**20
+_BLOCKS_COUNTED_TOGETHER = 8
 _SUMS_TYPE = """struct<n_tokens: long, n_known: long, log_counts: double, score: double,
     other_words: array<struct<word: binary, times: long, log_unseen: double>>>"""
 
@@ -52,7 +54,8 @@ class Lexicon(NamedTuple):
         """For each distinct word, its unit and its count, which is 0 if the lexicon lacks it."""
         ranks = words.ids_in(self.words)
         is_alone = (ranks >= 0) & (ranks < self.n_alone)
-        return np.where(is_alone, _FIRST_WORD_UNIT + ranks, _endings(words.vocabulary)), np.append(self.counts, 0)[ranks]
+        units = np.where(is_alone, _FIRST_WORD_UNIT + ranks, _endings(words.vocabulary))
+        return units, np.append(self.counts, 0)[ranks]
 
 
 class ClassTables(NamedTuple):
@@ -177,12 +180,14 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
     n_units = _FIRST_WORD_UNIT + lexicon.n_alone
-    for group in text_blocks(batches, 8 * _BLOCK_BYTES):
-        pairs = []
-        for block in group.split(_BLOCK_BYTES):
-            words = block.words()
-            units = _with_ends(lexicon.units_of(words)[0], words)
-            pairs.append((np.roll(units, 1) * n_units + units).astype(np.min_scalar_type(n_units**2)))
+
+    def pairs_in(block: TextBlock) -> np.ndarray:
+        words = block.words()
+        units = _with_ends(lexicon.units_of(words)[0], words)
+        return (np.roll(units, 1) * n_units + units).astype(np.min_scalar_type(n_units**2))
+
+    pending = map(pairs_in, text_blocks(batches, _BLOCK_BYTES))
+    while pairs := list(islice(pending, _BLOCKS_COUNTED_TOGETHER)):
         distinct, counts = value_counts(np.concatenate(pairs))
         left, right = np.divmod(distinct, n_units)
         yield pa.record_batch({"left": left.astype(np.int32), "right": right.astype(np.int32), "count": counts})
@@ -220,7 +225,9 @@ def _score_block(block: TextBlock, tables: ClassTables) -> pa.Array:
     pairs, times = value_counts((text_of * n_distinct + words.ids)[~is_listed[words.ids]])
     text, word = np.divmod(pairs, max(1, n_distinct))
     others = structs(
-        word=words.vocabulary.take(word).cast(pa.binary()), times=times, log_unseen=tables.log_unseen_weights[units[word]]
+        word=words.vocabulary.take(word).cast(pa.binary()),
+        times=times,
+        log_unseen=tables.log_unseen_weights[units[word]],
     )
     return structs(
         n_tokens=np.diff(words.offsets) + 1,

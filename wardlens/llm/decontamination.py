@@ -21,6 +21,7 @@ from wardlens.llm.columns import merged_spans, or_empty, total_length
 from wardlens.llm.staging import staged
 from wardlens.llm.suffix_array import SuffixArray
 
+SHARD_BYTES = 2**20
 BENCHMARK_BLOCK_BYTES = 4 * 2**20
 
 _FOUND = "_found"
@@ -53,7 +54,8 @@ def mark_contamination(
     if window < 1:
         raise ValueError("a window has one word at least")
     for number, block in enumerate(_benchmark_blocks(benchmark, block_bytes)):
-        found = per_text(partial(_search_shard, benchmark=block, window=window), or_empty("text"), _FOUND_TYPE)
+        search = partial(_search_shard, benchmark=block, window=window)
+        found = per_text(search, or_empty("text"), _FOUND_TYPE, SHARD_BYTES)
         matches = F.col(_FOUND)["matches"]
         if number:
             docs, matches = staged(docs), F.concat("matches", matches)

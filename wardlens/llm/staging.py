@@ -11,7 +11,11 @@ from wardlens.session import default_settings
 from wardlens.sources.files import child, temporary_folder
 from wardlens.sources.scratch import shared_folder, written
 
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_SETTINGS = {
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Spark's default suits narrow rows. With texts it would hold tens of megabytes on both sides of each task.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
+}
 
 
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
@@ -19,7 +23,7 @@ def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
     Nothing refers to the shuffles that made them any more, so the executors' disks are freed at once.
     """
-    with default_settings(rows.sparkSession, _RELEASE_SHUFFLES):
+    with default_settings(rows.sparkSession, _SETTINGS):
         return written(rows, folder)
 
 
