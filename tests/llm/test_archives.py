@@ -27,7 +27,8 @@ def raw_record(kind, name, *fields, block=""):
 
 
 def test_equal_payloads_from_a_hundred_bytes_are_revisits(either):
-    texts = {1: "é" * 50, 2: "é" * 50, 3: "x" * 99, 4: "x" * 99, 5: None, 6: ""} | dict.fromkeys(range(10, 50), "y" * 200)
+    texts = {1: "é" * 50, 2: "é" * 50, 3: "x" * 99, 4: "x" * 99, 5: None, 6: ""}
+    texts |= dict.fromkeys(range(10, 50), "y" * 200)
     rows = [(page_id, f"http://a.test/{page_id}", html) for page_id, html in texts.items()]
     rows += [rows[0], rows[1], (None, None, "é" * 50), (None, None, None)]
     expected = []
@@ -71,7 +72,8 @@ def test_links_in_either_direction_and_across_files(spark, tmp_path):
     (tmp_path / "first.warc").write_bytes(b"".join(first))
     (tmp_path / "second.warc.gz").write_bytes(b"".join(map(gzip.compress, second)))
     captures = resolve_revisits(assemble_captures(read_records(spark, str(tmp_path))))
-    assert sorted(values(captures, "capture_id", "response.record_type", "requests.record_id", "metadata.record_id")) == [
+    found = values(captures, "capture_id", "response.record_type", "requests.record_id", "metadata.record_id")
+    assert sorted(found) == [
         ("<again>", "revisit", [], []),
         ("<got1>", "response", ["<ask1>"], ["<note1>"]),
         ("<got2>", "response", ["<ask2>"], ["<note2>"]),

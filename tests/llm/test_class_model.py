@@ -77,5 +77,5 @@ def test_scores_do_not_depend_on_the_size_of_the_lexicon(spark, model):
 def test_empty_tables(spark, model):
     assert score_documents(table(spark, []), model).collect() == []
     untrained = train_class_model(table(spark, []), rounds=1)
-    ((n_known, base, score),) = values(score_documents(table(spark, [(1, "a")]), untrained), "n_known", "base_score", "score")
-    assert (n_known, base) == (0, 0) and -math.inf < score < 0
+    row = score_documents(table(spark, [(1, "a")]), untrained).first()
+    assert (row.n_known, row.base_score) == (0, 0) and -math.inf < row.score < 0

@@ -34,7 +34,8 @@ def unmarked_page(number, article):
 
 def test_pages_judged_alone(spark):
     rows = [(number, None, html) for number, html in enumerate(LONE_PAGES)]
-    found = by_key(extract_main_text(with_clashes(table(spark, rows, PAGES), "text", "host")), "page_id", "text", "n_chars")
+    pages = with_clashes(table(spark, rows, PAGES), "text", "host")
+    found = by_key(extract_main_text(pages), "page_id", "text", "n_chars")
     assert found == {number: (text, len(text)) for number, text in enumerate(LONE_PAGES.values())}
 
 
@@ -43,7 +44,8 @@ def test_repetition_alone_removes_boilerplate_and_spares_copied_articles(either)
     rows = [(number, f"http://big.test/{number}", unmarked_page(number, text)) for number, text in enumerate(articles)]
     rows += [(None, "http://small.test/", unmarked_page(0, articles[0]))] * 30
     rows += [(None, "http://small.test/", unmarked_page(4, articles[4]))]
-    found = values(extract_main_text(table(either, rows, PAGES), shard_bytes=70_000), "page_id", "text", "n_repeated_blocks")
+    extracted = extract_main_text(table(either, rows, PAGES), shard_bytes=70_000)
+    found = values(extracted, "page_id", "text", "n_repeated_blocks")
     expected = [*enumerate(articles), *[(None, articles[0])] * 30, (None, articles[4])]
     assert in_any_order(found) == in_any_order([(*row, 3) for row in expected])
 

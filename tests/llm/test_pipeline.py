@@ -6,11 +6,13 @@ import corpus_pipeline
 from tests.llm.support import ODD_ROWS, edited, prose, table, with_clashes
 from wardlens.sources.tables import table_path
 
+DOCUMENTS = "doc_id long, text string, lang string, source string, n_chars long"
+
 
 def run(spark, folder, rows, labels, items):
     rows = [(doc_id, text, None, None, None if text is None else len(text)) for doc_id, text in rows]
     tables = {
-        "documents": with_clashes(table(spark, rows, "doc_id long, text string, lang string, source string, n_chars long")),
+        "documents": with_clashes(table(spark, rows, DOCUMENTS)),
         "labels": table(spark, labels, "doc_id long, quality int"),
         "benchmark": table(spark, items, "item_id long, text string"),
     }

@@ -20,7 +20,7 @@ def brute_force(url, rules):
         ending = re.sub(r"\\\$$", r"\\Z", slash + rest)
         return re.fullmatch(rf"(?s)(.*\.)?{rule_host.lower()}", host) and re.match(ending, path + query, re.DOTALL)
 
-    fitting = [(priority, len(pattern), verdict, pattern) for pattern, verdict, priority in rules if host and fits(pattern)]
+    fitting = [(rank, len(pattern), verdict, pattern) for pattern, verdict, rank in rules if host and fits(pattern)]
     *_, verdict, pattern = max(fitting, default=("allow" if host else "block", None))
     return host, path, pattern, verdict
 
@@ -31,8 +31,9 @@ def test_the_index_loses_no_match(either):
     rules += [("net/tie", "allow", 0), ("net/tie", "block", 0), rules[0]]
     hosts = ["org", "example.org", "A.Example.ORG", "noexample.org", "x.com", "org.com", "x.org:80", "É.example.net"]
     hosts += ["shop.net", "shop.network", "ads.x.net", "roads.x.net", ""]
-    paths = ["", "/", "/es", "/es/", "/ES/1", "/en/1", "/en/123", "/fr/a.js", "/de/", "?q=/de/", "#/es/", "/(a+)", "/tie"]
-    paths += ["/a.js", "/a.js\n", "/a.json", "/a.js#top", "/login", "/login?next", "/logins", "/a?b&sessionid=", "/x://y"]
+    paths = ["", "/", "/es", "/es/", "/ES/1", "/en/1", "/en/123", "/fr/a.js", "/de/", "?q=/de/", "#/es/"]
+    paths += ["/a.js", "/a.js\n", "/a.json", "/a.js#top", "/login", "/login?next", "/logins"]
+    paths += ["/(a+)", "/tie", "/a?b&sessionid=", "/x://y"]
     urls = [f"https://{host}{path}" for host, path in product(hosts, paths)]
     rows = [*enumerate([*urls, None, "", "example.org/es/", "http://x.net/" + "1/" * 2000]), *[(None, urls[3])] * 30]
     pages = with_clashes(table(either, rows, PAGES), "host", "verdict", "pattern")

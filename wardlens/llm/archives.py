@@ -146,7 +146,7 @@ def resolve_revisits(captures: DataFrame) -> DataFrame:
     """Add `original`: the `response` and `metadata` of the capture that a revisit refers to, if it is there."""
     captures = staged(captures)
     originals = captures.where(F.col("response.record_type") != "revisit").dropDuplicates(["capture_id"])
-    originals = originals.select(F.col("capture_id").alias("target"), F.struct("response", "metadata").alias("original"))
+    originals = originals.select("capture_id", F.struct("response", "metadata")).toDF("target", "original")
     is_revisit = F.col("response.record_type").eqNullSafe("revisit")
     revisits = captures.where(is_revisit).withColumn("target", F.col("response.refers_to"))
     resolved = lookup(revisits, originals, "target", "left", spread_by="capture_id").drop("target")

@@ -98,7 +98,9 @@ def _exchange(batches: Iterator[pa.RecordBatch], classes: np.ndarray, counts: np
     yield pa.record_batch({"unit": moved, "class": current[moved]})
 
 
-def _shift(counts: np.ndarray, totals: np.ndarray, to: int, before: np.ndarray, after: np.ndarray, loops: float) -> None:
+def _shift(
+    counts: np.ndarray, totals: np.ndarray, to: int, before: np.ndarray, after: np.ndarray, loops: float
+) -> None:
     """Add a unit's bigrams to the class `to`. `loops` counts those with itself."""
     counts[:, to] += before
     counts[to] += after

@@ -122,7 +122,8 @@ def _boilerplate(blocks: Sequence[Block], page_offsets: np.ndarray, min_tokens:
     on_most_pages = covered(max(MIN_TEMPLATE_PAGES, TEMPLATE_SHARE * n_pages))
     inserted = in_article & in_repeated_slot & on_most_pages
     # If that is most of an article, the article itself has been copied.
-    return np.where(in_article, inserted & (share(inserted, in_article, page_of) < 0.5), in_repeated_slot | on_most_pages)
+    inserted &= share(inserted, in_article, page_of) < 0.5
+    return np.where(in_article, inserted, in_repeated_slot | on_most_pages)
 
 
 def _pages_sharing(pages: Words, min_tokens: int) -> np.ndarray:

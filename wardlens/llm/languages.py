@@ -92,7 +92,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, penalty: float = 3
 
 
 def _ngrams(vocabulary: pa.Array, bucket_bits: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each size, the buckets of the n-grams that start in each word or on the space before it, and their offsets."""
+    """For each size, the buckets of the n-grams that start in or just before each word, and their offsets."""
     words = TextBlock.of(vocabulary)
     # Enough spaces follow each word that no n-gram reaches the next.
     gap = max(NGRAM_SIZES)
