@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tests.support import by_key, duckdb_over, sample_folder, tables_of, values
 from wardlens import Tables, open_tables
 from wardlens.models import effects, forecast, predictions, queries, segments
+from wardlens.models.training import classifier_metrics
 
 COUNTED_STAYS = """
     SELECT *, coalesce(icu_stay_flag = 1, false)::INT AS icu,
@@ -242,3 +243,16 @@ def test_forecast_from_hardly_any_history(spark, tmp_path, history):
 )
 def test_models_on_empty_tables(spark, empty_folder, name):
     assert getattr(queries, name)(spark, empty_folder).isEmpty()
+
+
+def test_every_day_of_a_long_closure_is_fitted():
+    totals = np.full(887, 40.0)
+    totals[600:675] = 0
+    fitted, coming = forecast.network_pattern(totals, 28)
+    assert len(fitted) == 887 and fitted[610:675].max() < 2
+    assert coming == pytest.approx(np.full(28, 40.0), rel=0.1)
+
+
+def test_the_area_under_the_curve_tells_close_probabilities_apart(either):
+    scored = either.range(200).selectExpr("0.5 + id * 1e-8 AS probability", "int(id >= 150 OR id = 0) AS outcome")
+    assert classifier_metrics(scored, "outcome")["area_under_roc"] == pytest.approx(50 / 51)

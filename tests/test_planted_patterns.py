@@ -128,10 +128,11 @@ def test_five_planted_groups_become_the_five_segments(spark, tmp_path):
     assert len(found) == 50 and sorted(map(sorted, groups)) == [[1], [2], [3], [4], [5]]
 
 
-def test_forecast_learns_weekdays_and_a_closure_despite_a_mistyped_year(spark, tmp_path):
+@pytest.mark.parametrize("mistyped", ["1924-05-01", "1024-05-01"])
+def test_forecast_learns_weekdays_and_a_closure_despite_a_mistyped_year(spark, tmp_path, mistyped):
     days = [LAST_DAY - timedelta(days=back) for back in range(800)]
     stays = [("H1", str(day)) for day in days for _ in range(12 if day.weekday() < 5 else 4)]
-    stays += [("H2", str(day)) for day in days[500:]] + [("H1", "1924-05-01"), ("H1", None), ("H404", "2024-12-03")]
+    stays += [("H2", str(day)) for day in days[500:]] + [("H1", mistyped), ("H1", None), ("H404", "2024-12-03")]
     admissions = [{"hospital_id": hospital, "admission_date": day} for hospital, day in stays]
     folder = write_tables(tmp_path, admissions=admissions, hospitals=[{}] * 3)
     for row in queries.admission_forecast(spark, folder).collect():

@@ -22,9 +22,8 @@ from wardlens.sources.literals import literal_rows
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import Tables
 
-# Newton's method settles in about ten steps if there is a finite fit. If the predictors separate the
-# outcomes, the coefficients instead keep growing at a steady pace for over thirty.
-MAX_NEWTON_STEPS = 25
+# After these numbers of Newton steps a fit that has not settled is tested for separation.
+_CHECK_AFTER_STEPS = (25, 100)
 
 
 class _Moments(NamedTuple):
@@ -56,11 +55,8 @@ def readmission_odds_ratios(tables: Tables) -> DataFrame:
 
     moments, odds = _moments(cells, list(terms)), [None] * (len(terms) + 1)
     if _solve(moments) is not None and 0 < moments.with_outcome[0] < moments.stays:
-        learner = GeneralizedLinearRegression(family="binomial", weightCol="stays", maxIter=MAX_NEWTON_STEPS, tol=1e-8)
-        features = array_to_vector(F.array(*terms).cast("array<double>")).alias("features")
-        model = learner.fit(cells.select(features, "stays", (F.col("outcome") / F.col("stays")).alias("label")))
-        if model.summary.numIterations < MAX_NEWTON_STEPS:
-            odds = [math.exp(coefficient) for coefficient in (model.intercept, *model.coefficients)]
+        if (coefficients := _fit_logistic(cells, list(terms))) is not None:
+            odds = [math.exp(coefficient) for coefficient in coefficients]
 
     rows = [(term, ratio, moments.stays) for term, ratio in zip(["intercept", *terms], odds)]
     return literal_rows(cells.sparkSession, rows, "term string, odds_ratio double, num_stays bigint")
@@ -101,6 +97,32 @@ def _cells(stays: DataFrame, terms: dict[str, Column], outcome: Column) -> DataF
     )
 
 
+def _fit_logistic(cells: DataFrame, terms: Sequence[str]) -> list[float] | None:
+    """The intercept and coefficients; None if they are shown to grow without bound."""
+    features = array_to_vector(F.array(*terms).cast("array<double>")).alias("features")
+    training = cells.select(features, "stays", (F.col("outcome") / F.col("stays")).alias("label"))
+
+    def fit(steps: int) -> tuple[list[float], bool]:
+        model = GeneralizedLinearRegression(family="binomial", weightCol="stays", maxIter=steps, tol=1e-8).fit(training)
+        return [model.intercept, *map(float, model.coefficients)], model.summary.numIterations < steps
+
+    for steps in _CHECK_AFTER_STEPS:
+        coefficients, has_settled = fit(steps)
+        if has_settled:
+            return coefficients
+        if _separates(cells, terms, [now - before for now, before in zip(coefficients, fit(steps - 1)[0])]):
+            return None
+    raise ArithmeticError("the logistic regression neither settled nor showed that the outcomes are separated")
+
+
+def _separates(cells: DataFrame, terms: Sequence[str], direction: Sequence[float]) -> bool:
+    """Whether moving the coefficients in `direction` makes no stay's outcome less likely, so that it pays for ever."""
+    change = sum((slope * F.col(term) for slope, term in zip(direction[1:], terms)), F.lit(direction[0]))
+    harm = F.greatest(F.when(F.col("outcome") > 0, -change), F.when(F.col("outcome") < F.col("stays"), change))
+    worst, largest = cells.agg(F.max(harm), F.max(F.abs(change))).first()
+    return worst < 1e-6 * largest
+
+
 def _moments(cells: DataFrame, terms: Sequence[str]) -> _Moments:
     x = [value.cast("decimal(19,0)") for value in (F.lit(1), *map(F.col, terms))]
     places = range(len(x))

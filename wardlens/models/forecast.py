@@ -1,11 +1,9 @@
 """Daily admissions per hospital, four weeks ahead."""
 
-import math
-from datetime import date
+from datetime import date, timedelta
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import GeneralizedLinearRegression
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.columns import or_zero, sums
@@ -15,6 +13,7 @@ from wardlens.reports.trends import admissions_by_day
 from wardlens.sources.scratch import checkpointed
 from wardlens.sources.tables import Tables
 
+WEEK_DAYS = 7
 YEAR_DAYS = 365.25
 
 # Days after which a past day counts half, for patterns, which are stable, and for a hospital's level.
@@ -24,34 +23,46 @@ LEVEL_HALF_LIFE = 90
 # A hospital's own weekday pattern counts as much as the network's once it rests on this many stays.
 WEEKDAY_PRIOR_STAYS = 200
 
-# A trend is fitted only to at least this many days, and a season only to at least a year.
-MIN_TREND_DAYS = 120
+# How far each kind of term is expected to move the log of the admissions. The penalties that follow from
+# these hold a term near zero until there is enough history to support it.
+_LEVEL_SPREAD = 100.0
+_WEEKDAY_SPREAD = 0.5
+_SEASON_SPREAD = 0.15
+_CLOSURE_SPREAD = 5.0
 
-# A longer time without a stay anywhere is a gap in the records, as after a mistyped year, and no lull.
-MAX_LULL_DAYS = 60
+_MAX_NEWTON_STEPS = 500
 
 
 def admission_forecast(tables: Tables, first_day: date, last_day: date, model_dir: str) -> Scored:
-    """Forecast every hospital's admissions for a period from the days before it, beside the actual counts.
+    """Forecast every hospital's admissions for a period from all days before it, beside the actual counts.
 
     Most hospitals admit too few patients a day to show a season by themselves. The trend, season and
     weekday pattern are therefore learnt from the whole network, and each hospital adds its recent
-    level and, as far as its volume supports one, its own weekday pattern.
+    level and, as far as its volume supports one, its own weekday pattern. Days without stays count as
+    zero but have no rows, so a stay with a mistyped year costs next to nothing.
     """
-    admitted = F.col("admission_date")
-    earliest = tables.admissions.where(admitted < midnight(first_day)).agg(F.to_date(F.min(admitted))).first()[0]
-    days = checkpointed(admissions_by_day(tables, earliest or first_day, last_day)).withColumns(
-        {"ahead": F.datediff("day", F.lit(first_day)), "weekday": F.weekday("day")}
+    ahead, count = F.col("ahead"), F.col("daily_admissions")
+    weekday = F.pmod(ahead, F.lit(WEEK_DAYS))
+    past = checkpointed(
+        tables.admissions.where(F.col("admission_date") < midnight(first_day))
+        .groupBy("hospital_id", F.datediff("admission_date", F.lit(first_day)).alias("ahead"))
+        .agg(F.count("*").alias("daily_admissions"))
+        .join(tables.hospitals, "hospital_id", "left_semi")
     )
-    past, count = days.where(F.col("ahead") < 0), F.col("daily_admissions")
-    pattern = _network_pattern(past, (first_day - (earliest or first_day)).days)
-
-    # With under a week of history, a weekday not seen yet takes the mean of the others.
-    scale = F.coalesce("scale", F.avg("scale").over(Window.partitionBy("hospital_id")))
-    compared = (
-        days.where(F.col("ahead") >= 0)
-        .join(_hospital_scales(past, pattern), ["hospital_id", "weekday"], "left")
-        .withColumn("forecast", or_zero(scale * pattern))
+    seen = past.groupBy("hospital_id", weekday.alias("weekday")).agg(
+        F.sum(_recency(ahead, PATTERN_HALF_LIFE) * count).alias("seen"),
+        F.sum(_recency(ahead, LEVEL_HALF_LIFE) * count).alias("seen_lately"),
+        F.sum(F.when(ahead >= -WEEK_DAYS, count)).alias("last_week"),
+    )
+    overall = seen.groupBy("hospital_id").agg(F.sum("seen").alias("all_seen"), *sums("seen_lately"))
+    fitted, coming = network_pattern(_network_totals(past), (last_day + timedelta(days=1) - first_day).days)
+    compared = checkpointed(
+        admissions_by_day(tables, first_day, last_day)
+        .withColumn("ahead", F.datediff("day", F.lit(first_day)))
+        .withColumn("weekday", weekday)
+        .join(seen.drop("seen_lately"), ["hospital_id", "weekday"], "left")
+        .join(overall, "hospital_id", "left")
+        .withColumn("forecast", or_zero(_hospital_scale(fitted) * F.get(F.lit(coming.tolist()), ahead)))
     )
     errors = compared.agg(
         F.sqrt(F.avg((F.col("forecast") - count) ** 2)).alias("root_mean_squared_error"),
@@ -61,59 +72,62 @@ def admission_forecast(tables: Tables, first_day: date, last_day: date, model_di
     return report(rows, errors.first().asDict(), model_dir)
 
 
-def _network_pattern(past: DataFrame, history_days: int) -> Column:
-    """The network's expected admissions on a row's day, from a Poisson regression on its daily totals."""
-    (stays,) = past.agg(F.sum("daily_admissions")).first()
-    if not stays:
-        return F.lit(1.0)
-    years = F.col("ahead") / YEAR_DAYS
-    terms = [(F.col("weekday") == weekday).cast("double") for weekday in range(1, 7)]
-    if history_days >= MIN_TREND_DAYS:
-        terms.append(years)
-    if history_days >= YEAR_DAYS:
-        terms += [wave(2 * math.pi * cycles * years) for cycles in (1, 2) for wave in (F.sin, F.cos)]
-
-    totals = _recorded_days(past).withColumns(
-        {"features": array_to_vector(F.array(*terms)), "weight": _recency(PATTERN_HALF_LIFE)}
-    )
-    # The penalty weighs as much as one stay: it steadies a short history and leaves a long one alone.
-    model = GeneralizedLinearRegression(
-        family="poisson", labelCol="daily_admissions", weightCol="weight", regParam=1 / stays, tol=1e-3
-    ).fit(totals)
-    effects = (coefficient * term for coefficient, term in zip(model.coefficients.toArray().tolist(), terms))
-    return F.exp(sum(effects, F.lit(model.intercept)))
-
-
-def _hospital_scales(past: DataFrame, pattern: Column) -> DataFrame:
-    """Per hospital and weekday, the `scale` of its admissions against `pattern`, and its count `last_week`."""
-    hospital, count = Window.partitionBy("hospital_id"), F.col("daily_admissions")
-    level = F.sum("seen_lately").over(hospital) / F.sum("usual_lately").over(hospital)
-    expected = F.col("usual") * F.sum("seen").over(hospital) / F.sum("usual").over(hospital)
-    weekday_factor = (F.col("seen") + WEEKDAY_PRIOR_STAYS) / (expected + WEEKDAY_PRIOR_STAYS)
-    return (
-        past.groupBy("hospital_id", "weekday")
-        .agg(
-            F.sum(_recency(PATTERN_HALF_LIFE) * count).alias("seen"),
-            F.sum(_recency(PATTERN_HALF_LIFE) * pattern).alias("usual"),
-            F.sum(_recency(LEVEL_HALF_LIFE) * count).alias("seen_lately"),
-            F.sum(_recency(LEVEL_HALF_LIFE) * pattern).alias("usual_lately"),
-            F.max_by(count, "day").alias("last_week"),
-        )
-        .withColumn("scale", level * weekday_factor)
-    )
-
+def network_pattern(totals: np.ndarray, days_ahead: int) -> tuple[np.ndarray, np.ndarray]:
+    """Fit a Poisson regression to consecutive daily `totals`. Returns its means for them and for the days ahead.
 
-def _recorded_days(past: DataFrame) -> DataFrame:
-    """The network's daily totals, one row per calendar day, without the long gaps in its records."""
-    busy_day = F.when(F.col("daily_admissions") > 0, F.col("ahead"))
-    silence = F.min(busy_day).over(Window.orderBy(F.desc("ahead"))) - F.max(busy_day).over(Window.orderBy("ahead"))
-    return (
-        past.groupBy("ahead", "weekday")
-        .agg(*sums("daily_admissions"))
-        .withColumn("silence", or_zero(silence))
-        .where(F.col("silence") <= MAX_LULL_DAYS)
+    One term says that the week before a day had no stay. It explains closures, and the empty years after a
+    mistyped date, which would otherwise pass for a trend. The days ahead keep the state of the first.
+    """
+    if not totals.any():
+        return totals, np.zeros(days_ahead)
+    ahead = np.arange(-len(totals), days_ahead)
+    years = ahead / YEAR_DAYS
+    is_closed = np.append(False, np.convolve(totals, np.ones(WEEK_DAYS))[: len(totals)] == 0)
+    terms, spreads = zip(
+        (np.ones(len(ahead)), _LEVEL_SPREAD),
+        (is_closed.take(np.arange(len(ahead)), mode="clip"), _CLOSURE_SPREAD),
+        # Straight over the last years and ever flatter before, so that distant days have no leverage.
+        (10 * np.arctan(years / 10), _SEASON_SPREAD),
+        *((wave(2 * np.pi * cycles * years), _SEASON_SPREAD) for cycles in (1, 2) for wave in (np.sin, np.cos)),
+        *((ahead % WEEK_DAYS == weekday, _WEEKDAY_SPREAD) for weekday in range(WEEK_DAYS)),
     )
-
-
-def _recency(half_life: int) -> Column:
-    return F.pow(2.0, F.col("ahead") / half_life)
+    design, is_past = np.column_stack(terms), ahead < 0
+    weights = _recency(ahead[is_past], PATTERN_HALF_LIFE)
+    means = np.exp(design @ _fit_poisson(design[: len(totals)], totals, weights, np.array(spreads) ** -2))
+    return means[is_past], means[~is_past]
+
+
+def _network_totals(past: DataFrame) -> np.ndarray:
+    """One number for each calendar day from the first stay on, however many stays and hospitals there are."""
+    days = past.groupBy("ahead").agg(*sums("daily_admissions")).toArrow()
+    return np.bincount(-1 - days["ahead"].to_numpy(), days["daily_admissions"].to_numpy())[::-1]
+
+
+def _fit_poisson(design: np.ndarray, counts: np.ndarray, weights: np.ndarray, penalties: np.ndarray) -> np.ndarray:
+    """Newton's method, with steps that change no mean by more than a factor of e. The first term is constant."""
+    coefficients = np.zeros(design.shape[1])
+    coefficients[0] = np.log(counts[counts > 0].mean())
+    for _ in range(_MAX_NEWTON_STEPS):
+        means = weights * np.exp(design @ coefficients)
+        gradient = design.T @ (weights * counts - means) - penalties * coefficients
+        step = np.linalg.solve((design.T * means) @ design + np.diag(penalties), gradient)
+        change = np.abs(design @ step).max()
+        coefficients += step / max(1.0, change)
+        if change < 1e-5:
+            return coefficients
+    raise ArithmeticError("the network's pattern did not converge")
+
+
+def _hospital_scale(fitted: np.ndarray) -> Column:
+    """A hospital's admissions on a row's weekday against the network's, whose `fitted` means all hospitals share."""
+    ahead = np.arange(-len(fitted), 0)
+    usual = np.bincount(ahead % WEEK_DAYS, _recency(ahead, PATTERN_HALF_LIFE) * fitted, WEEK_DAYS)
+    usual_lately = F.lit(float(_recency(ahead, LEVEL_HALF_LIFE) @ fitted))
+    usual_share = F.try_divide(F.get(F.lit(usual.tolist()), "weekday"), F.lit(float(usual.sum())))
+    expected = usual_share * F.col("all_seen")
+    weekday_factor = (or_zero("seen") + WEEKDAY_PRIOR_STAYS) / (expected + WEEKDAY_PRIOR_STAYS)
+    return F.try_divide("seen_lately", usual_lately) * weekday_factor
+
+
+def _recency(ahead: Column | np.ndarray, half_life: int) -> Column | np.ndarray:
+    return 2.0 ** (ahead / half_life)

@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import weighted_mean
+from wardlens.operators.ordered import Running, running
 from wardlens.sources.files import child
 from wardlens.sources.literals import literal_rows
 from wardlens.sources.scratch import checkpointed
@@ -32,9 +33,6 @@ TOLERANCE = 1e-5
 
 _FITTING = {"weightCol": "weight", "regParam": RIDGE_PENALTY, "tol": TOLERANCE}
 
-# Probabilities are ranked to this many places when the area under the ROC curve is measured.
-ROC_PLACES = 4
-
 
 class Predictors(NamedTuple):
     """The columns that a model learns from."""
@@ -76,19 +74,21 @@ def predict(rows: DataFrame, model_dir: str, name: str) -> DataFrame:
 
 
 def classifier_metrics(scored: DataFrame, label: str) -> dict[str, float | None]:
-    """The area under the ROC curve of `probability`, and its mean beside that of `label`."""
-    # At most 10,001 steps of probability, however many rows were scored.
-    by_step = scored.groupBy(F.round("probability", ROC_PLACES))
-    steps = sorted(by_step.agg(F.count("*"), F.sum(label), F.sum("probability")).collect())
-    positives, negatives, ordered_pairs, predicted = 0, 0, 0.0, 0.0
-    for _, size, hits, probability in steps:
-        ordered_pairs += hits * (negatives + (size - hits) / 2)
-        positives, negatives, predicted = positives + hits, negatives + size - hits, predicted + probability
-    return {
-        "area_under_roc": ordered_pairs / (positives * negatives) if positives and negatives else None,
-        "mean_probability": predicted / (positives + negatives) if steps else None,
-        "mean_outcome": positives / (positives + negatives) if steps else None,
-    }
+    """The exact area under the ROC curve of `probability`, and its mean beside that of `label`."""
+    steps = checkpointed(
+        scored.groupBy(F.lit(0).alias("curve"), "probability").agg(
+            F.sum(label).cast("double").alias("hits"), F.sum(1 - F.col(label)).cast("double").alias("misses")
+        )
+    )
+    hits, misses = F.col("hits"), F.col("misses")
+    ranked = running(steps, ["curve"], ["probability"], {"misses_so_far": Running("sum", misses)})
+    ordered_pairs, size = F.sum(hits * (F.col("misses_so_far") - misses / 2)), F.sum(hits + misses)
+    metrics = ranked.agg(
+        F.try_divide(ordered_pairs, F.sum(hits) * F.sum(misses)).alias("area_under_roc"),
+        (F.sum(F.col("probability") * (hits + misses)) / size).alias("mean_probability"),
+        (F.sum(hits) / size).alias("mean_outcome"),
+    )
+    return metrics.first().asDict()
 
 
 def report(rows: DataFrame, metrics: Mapping[str, float | None], model_dir: str) -> Scored:
