@@ -47,6 +47,11 @@ def test_a_catalogue_is_broadcast_only_while_it_is_small(spark, plan_of, label_l
     assert ("BroadcastExchange" in plan_of(enriched)) == is_broadcast and enriched.count() == 10
 
 
+def test_the_journey_view_grows_linearly_with_its_depth(spark, awkward_folder, plan_of):
+    plan = plan_of(VIEWS["v_patient_journey"](open_tables(spark, awkward_folder)))
+    assert len(re.findall(r"Location: .*admissions", plan)) == 11
+
+
 def test_period_and_columns_reach_the_scan(spark, awkward_folder, plan_of):
     plan = plan_of(reports.department_performance(spark, awkward_folder))
     assert "GreaterThanOrEqual(admission_date,2023-12-31T00:00)" in plan

@@ -12,6 +12,8 @@ from wardlens.sources.scratch import checkpointed, written
 # Once few paths are left, starting a job costs more than a join, so each pass makes this many.
 _JUMPS_WHEN_FEW = 5
 
+_SOURCE = "_source"
+
 
 def descend(
     nodes: DataFrame,
@@ -26,33 +28,42 @@ def descend(
 
     A row hands its children `combine` of what it inherited, which is null on a root, and its own `value`.
 
-    Each level is a join with the level before. Only the ids and values of rows that have children
-    take part, from a checkpoint; whole rows are joined once, at the end. A `lazy` walk stores nothing
-    and so can define a view, at the price of taking the childless rows along.
+    Each join reaches one level further and carries the levels above along, so the plan is one chain of
+    joins. Only the ids and values of rows that have children take part, from a checkpoint; whole rows are
+    joined once, at the end. A `lazy` walk stores nothing and so can define a view, at the price of taking
+    the childless rows along.
     """
+    is_root = F.col(parent).isNull()
+    children = nodes.where(~is_root)
+    hot = HotKeys((_SOURCE,), find_hot_keys(children, parent).hashes)
 
     def roots_of(rows: DataFrame) -> DataFrame:
         nothing = F.lit(None).cast(nodes.schema[value].dataType)
-        return rows.where(F.col(parent).isNull()).withColumns({"depth": F.lit(1), "inherited": nothing})
-
-    handed_down = [
-        F.col(node).alias(parent),
-        (F.col("depth") + 1).alias("depth"),
-        combine(F.col("inherited"), F.col(value)).alias("inherited"),
-    ]
-    children = nodes.where(F.col(parent).isNotNull())
-    hot = find_hot_keys(children, parent)
+        return rows.where(is_root).withColumns({"depth": F.lit(1), "inherited": nothing})
+
+    def below(reached: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+        handed_down = reached.select(
+            F.col(node).alias(_SOURCE),
+            (F.col("depth") + 1).alias("depth"),
+            combine(F.col("inherited"), F.col(value)).alias("inherited"),
+        )
+        # A root looks itself up and ignores the answer. Under a null key all roots would meet in one task.
+        asking = rows.withColumn(_SOURCE, F.coalesce(parent, node))
+        return (
+            lookup(asking, handed_down, _SOURCE, how, spread_by=node, hot=hot)
+            .withColumn("depth", F.when(is_root, 1).otherwise(F.col("depth")))
+            .withColumn("inherited", F.when(~is_root, F.col("inherited")))
+            .where(F.col("depth") <= max_depth)
+            .drop(_SOURCE)
+        )
 
     skeleton = nodes.select(node, parent, value)
     if not lazy:
         skeleton = checkpointed(skeleton.join(children.select(F.col(parent).alias(node)).distinct(), node, "left_semi"))
-    inner = skeleton.where(F.col(parent).isNotNull())
-    levels = [roots_of(skeleton).select(*handed_down)]
-    while len(levels) < max_depth - 1:
-        levels.append(lookup(inner, levels[-1], parent, spread_by=node, hot=hot).select(*handed_down))
-
-    offers = reduce(DataFrame.union, levels).where(F.col("depth") <= max_depth)
-    return roots_of(nodes).unionByName(lookup(children, offers, parent, spread_by=node, hot=hot))
+    reached = roots_of(skeleton)
+    for _ in range(max_depth - 2):
+        reached = below(reached, skeleton, "left")
+    return roots_of(nodes).unionByName(below(reached, children, "inner"))
 
 
 def climb(nodes: DataFrame, node: str, parent: str, marks: Sequence[str] = ()) -> DataFrame:
