@@ -101,9 +101,10 @@ class _Draws(Random):
 
 
 def awkward_tables(seed: int = 1) -> dict[str, list[dict[str, object]]]:
-    """The rows of all twelve tables."""
+    """The rows of all twelve tables and of the corrections."""
     draw = _Draws(seed)
-    return {**_registers(draw), "admissions": _admissions(draw), **_details(draw), **_feeds(draw)}
+    tables = {**_registers(draw), "admissions": _admissions(draw), **_details(draw), **_feeds(draw)}
+    return tables | {"stay_corrections": _feeds(draw)["stay_intake"][:400]}
 
 
 def _registers(draw: _Draws) -> dict[str, list]:

@@ -19,6 +19,8 @@ from wardlens.schemas import KEYS, SCHEMAS
 
 Rows = Sequence[Mapping[str, object]]
 
+INPUTS = SCHEMAS | {"stay_corrections": SCHEMAS["stay_intake"]}
+
 # Settings under which a few hundred rows take the paths meant for huge tables, in a zone whose clocks change.
 STRAINED = {
     HOT_KEY_ROWS_SETTING: "20",
@@ -32,6 +34,8 @@ STRAINED = {
 
 def sample_folder(scale: str) -> str:
     """The folder of sample tables at a scale such as sf0.01."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds the sample folders sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
@@ -45,7 +49,7 @@ def session_with(spark: SparkSession, settings: Mapping[str, str]) -> SparkSessi
 
 def arrow_table(name: str, rows: Rows) -> pa.Table:
     """A declared table. Columns left out are null, a key left out is numbered, and dates may be ISO text."""
-    schema = to_arrow_schema(SCHEMAS[name])
+    schema = to_arrow_schema(INPUTS[name])
     complete = []
     for number, row in enumerate(rows, start=1):
         key = {KEYS[name]: f"{KEYS[name][0].upper()}{number}"} if name in KEYS else {}
@@ -55,7 +59,7 @@ def arrow_table(name: str, rows: Rows) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: Rows) -> DataFrame:
     """`arrow_table` as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), INPUTS[name])
 
 
 def tables_of(spark: SparkSession, **rows: Rows) -> Tables:
@@ -65,7 +69,7 @@ def tables_of(spark: SparkSession, **rows: Rows) -> Tables:
 
 def write_tables(folder: Path, files_per_table: int = 1, **rows: Rows) -> str:
     """Write all declared tables as folders of Parquet files; those not given are empty."""
-    for name in SCHEMAS:
+    for name in INPUTS:
         table = arrow_table(name, rows.get(name, []))
         size = math.ceil(table.num_rows / files_per_table)
         for part in range(files_per_table):
@@ -84,7 +88,7 @@ def deliver(folder: Path, name: str, table: pa.Table) -> None:
 def duckdb_over(folder: str) -> duckdb.DuckDBPyConnection:
     """A DuckDB connection with a view for every table in `folder`."""
     connection = duckdb.connect()
-    for name in SCHEMAS:
+    for name in INPUTS:
         path = Path(folder) / f"{name}.parquet"
         connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
     return connection

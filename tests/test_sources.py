@@ -88,6 +88,30 @@ def test_upserts_replace_add_and_remove_through_a_compaction(spark, table):
     assert by_key(table.read(1), "key", "value") == {"a": 1, "b": 2, "c": 2}
 
 
+@pytest.mark.parametrize("write", ["append", "upsert"])
+def test_small_writes_merge_with_each_other_and_leave_the_base_alone(spark, table, write):
+    table.replace(spark.range(50_000).selectExpr("sha1(string(id)) AS key", "0 AS value"))
+    expected = {}
+    for step in range(1, 9):
+        row = {f"k{step if write == 'append' else step % 3}": step}
+        getattr(table, write)(pairs(spark, **row))
+        expected |= row
+    in_effect = table.versions.in_effect()
+    assert in_effect[0][:2] == (0, "full") and len(in_effect) <= 4
+    assert by_key(table.read().where("value > 0"), "key", "value") == expected
+    assert [values(table.changes(step).where("sign > 0"), "value") for step in (3, 8)] == [[3], [8]]
+
+
+def test_keys_reach_the_scan_and_a_followed_table_keeps_what_it_replaced(spark, tmp_path, capsys):
+    table = StoredTable(spark, str(tmp_path / "table"), "key string, value int", ["key"], followed=True)
+    table.replace(pairs(spark, a=1, b=2))
+    table.read_keys(pairs(spark, b=0)).explain("formatted")
+    assert "GreaterThanOrEqual(key,b)" in capsys.readouterr().out
+    table.upsert(pairs(spark, b=3))
+    assert sorted(values(table.changes(1))) == [("b", 2, -1), ("b", 3, 1)]
+    assert all("-patch-" in file for file in table.changes(1).inputFiles())
+
+
 def test_a_removed_key_can_be_appended_again(spark, table):
     table.append(pairs(spark, a=1))
     table.upsert(pairs(spark, a=1), remove=F.lit(True))
@@ -159,6 +183,16 @@ def test_csv_with_another_header_is_refused(spark, tmp_path, header):
         read_csv(spark, str(tmp_path), "patient_procedures").select("admission_id").collect()
 
 
+def test_csv_files_with_and_without_the_load_stamp(spark, tmp_path):
+    header, folder = ",".join(SCHEMAS["medical_conditions"].names[:-1]), tmp_path / "two layouts"
+    folder.mkdir()
+    (folder / "bare.csv").write_text(f"{header}\nC1,,,,,\n")
+    (folder / "stamped.csv").write_text(f"{header.upper()},CREATED_DATE\nC2,,,,,,2020-01-01 00:00:00\nC3,,,,,,\n")
+    rows = read_csv(spark, str(folder), "medical_conditions", load_time=datetime(2025, 1, 1))
+    stamps = by_key(rows, "condition_id", "created_date")
+    assert stamps == {"C1": datetime(2025, 1, 1), "C2": datetime(2020, 1, 1), "C3": None}
+
+
 def test_csv_from_elsewhere_with_windows_line_ends(spark, tmp_path):
     header = ",".join(SCHEMAS["medical_conditions"].names)
     (tmp_path / "rows.csv").write_bytes(f"{header}\r\nC1,Fever,007,,,,2024-03-10 02:30:00\r\n".encode())
@@ -210,6 +244,13 @@ def test_database_load_is_all_or_nothing(strained, database):
     assert values(tables, "tablename") == ["BILLING"]
 
 
+def test_text_that_the_database_would_cut_fails_the_load(strained, database):
+    database.load("billing", frame(strained, "billing", [{"billing_id": "B0"}]))
+    with pytest.raises(ValueError, match="payment_status"):
+        database.load("billing", frame(strained, "billing", [{}, {"payment_status": "x" * (database.text_bytes + 1)}]))
+    assert values(database.read_table("billing"), "billing_id") == ["B0"]
+
+
 def test_rows_staged_twice_by_a_repeated_task_load_once(strained, database, monkeypatch):
     write = DataFrameWriter.jdbc
 

@@ -27,6 +27,20 @@ def touch(spark: SparkSession, file: str) -> None:
     system.create(path, False).close()
 
 
+def stored_bytes(spark: SparkSession, folder: str) -> int:
+    """The size of all files below `folder`."""
+    system, path = _resolve(spark, folder)
+    return system.getContentSummary(path).getLength()
+
+
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file or folder a path that is not in use, making its parent folders."""
+    system, path = _resolve(spark, target)
+    system.mkdirs(path.getParent())
+    if system.exists(path) or not system.rename(_resolve(spark, source)[1], path):
+        raise OSError(f"could not rename {source} to {target}")
+
+
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """Make a folder with a random name inside `parent` for the length of a block, then remove that folder."""

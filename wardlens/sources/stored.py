@@ -1,12 +1,15 @@
 """A Parquet table that is replaced, appended to or upserted into wholly or not at all."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructField, StructType
 
+from wardlens.sources.files import child, stored_bytes
+from wardlens.sources.scratch import briefly_written
 from wardlens.sources.versions import FULL, Commit, VersionConflict, Versions
 
 APPEND = "append"
@@ -17,18 +20,27 @@ SIGN = "sign"
 
 _REMOVED = "_removed"
 
+# Where a patch keeps the rows that it replaced. Spark skips the folder when it reads the patch itself.
+_REPLACED = "_replaced/rows"
+
+# The keys that are looked up reach the scan as this many ranges at most.
+_KEY_RANGES = 32
+
 
 class StoredTable:
     """A table in a folder of its own. Readers see one whole version, never a write in progress.
 
     An append or upsert writes only the rows it is given, and reading lays them over the last full
-    copy. After `compact_after` such writes a new full copy is made.
+    copy. Once there are over `compact_after` writes to read, the latest are merged among themselves. A
+    new full copy is made only when upserts amount to half of the old one, and never for appends.
+    Files are sorted by key, so that looking up a few keys skips most of them.
 
     Each write takes an optional `version`, such as a micro-batch number, and does nothing if the
     table is already at it. A batch that is run again therefore applies nothing twice. An earlier
     version, as from a stream that has lost its checkpoint, raises `VersionConflict`.
 
-    `generated` gives an SQL expression for each column that is computed on writing.
+    `generated` gives an SQL expression for each column that is computed on writing. A table
+    that is `followed` keeps the replaced rows with each upsert, so that `changes` need not look for them.
     """
 
     def __init__(
@@ -40,6 +52,8 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         generated: Mapping[str, str] | None = None,
         compact_after: int = 24,
+        followed: bool = False,
+        after_write: Callable[[], None] = lambda: None,
     ):
         self.spark = spark
         self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
@@ -47,6 +61,8 @@ class StoredTable:
         self.partition_by = list(partition_by)
         self.generated = generated or {}
         self.compact_after = compact_after
+        self.followed = followed
+        self.after_write = after_write
         self.versions = Versions(spark, folder)
 
     @property
@@ -64,27 +80,26 @@ class StoredTable:
         commits = self.versions.in_effect(version)
         plain = [commit.folder for commit in commits if commit.kind != PATCH]
         rows = reduce(DataFrame.union, map(self._scan, plain)) if plain else self.empty()
-        patches = [self._scan_patch(commit) for commit in commits if commit.kind == PATCH]
+        patches = [commit for commit in commits if commit.kind == PATCH]
         if not patches:
             return rows
-
-        patched = reduce(DataFrame.union, patches)
-        untouched = self._match(rows, patched, self.key, "left_anti")
-        if len(patches) > 1:
-            newest = patched.groupBy(*self.key).agg(F.max("_version").alias("_version"))
-            patched = self._match(patched, newest, [*self.key, "_version"], "left_semi")
-        return untouched.union(self._kept(patched))
+        patched = reduce(DataFrame.union, map(self._scan_patch, patches))
+        return self._match(rows, patched, self.key, "left_anti").union(self._kept(self._newest(patches)))
 
     def read_keys(self, keys: DataFrame, version: int | None = None) -> DataFrame:
-        """The rows whose key occurs in `keys`. While those are few, the table is scanned but not shuffled."""
-        return self._match(self.read(version), keys.select(*self.key).distinct(), self.key, "left_semi")
+        """The rows whose key occurs in `keys`. Files and pages outside the ranges of those keys are not read."""
+        if not self.versions.in_effect(version):
+            return self.empty()
+        wanted = keys.select(*self.key).distinct()
+        return self._match(self.read(version).where(within_ranges(wanted, self.key[0])), wanted, self.key, "left_semi")
 
     def changes(self, version: int) -> DataFrame:
         """The rows that `version` took away and the rows it brought, told apart by `SIGN`."""
-        made = {commit.kind: commit for commit in self.versions.commits() if commit.version == version}
+        made = {commit.kind: commit for commit in self.versions.commits() if commit.since == commit.version == version}
         if PATCH in made:
-            patch = self._scan_patch(made[PATCH])
-            gone, come = self.read_keys(patch, version - 1), self._kept(patch)
+            patch, replaced = self._scan_patch(made[PATCH]), child(made[PATCH].folder, _REPLACED)
+            gone = self._scan(replaced) if self.followed else self.read_keys(patch, version - 1)
+            come = self._kept(patch)
         elif APPEND in made:
             gone, come = self.empty(), self._scan(made[APPEND].folder)
         elif FULL in made:
@@ -118,6 +133,17 @@ class StoredTable:
         else:
             self.replace(rows.where(~removed), version)
 
+    def merge(self, rows: DataFrame, remove: Column | None = None) -> None:
+        """`upsert` only those of `rows`, one per key, that change something. If none does, nothing is written."""
+        removed = F.col(_REMOVED)
+        given = self._typed(rows.withColumn(_REMOVED, F.lit(remove).cast("boolean").eqNullSafe(True)), _REMOVED)
+        stored = self.read_keys(given)
+        differing = self._match(given.where(~removed), stored, self.schema.names, "left_anti")
+        clearing = self._match(given.where(removed), stored, self.key, "left_semi")
+        with briefly_written(differing.union(clearing)) as patch:
+            if not patch.isEmpty():
+                self.upsert(patch, removed)
+
     def _commit(self, kind: str, rows: DataFrame, version: int | None) -> None:
         reached = self.version
         version = reached + 1 if version is None else version
@@ -127,11 +153,37 @@ class StoredTable:
             return
         self._write(kind, rows, version)
         if kind != FULL and len(self.versions.in_effect()) > self.compact_after:
-            self._write(FULL, self.read(), version)
-
-    def _write(self, kind: str, rows: DataFrame, version: int) -> None:
-        with self.versions.publishing(kind, version) as folder:
-            rows.write.parquet(folder, partitionBy=self.partition_by)
+            self._compact(kind, version)
+        self.after_write()
+
+    def _compact(self, kind: str, version: int) -> None:
+        sizes = {commit: stored_bytes(self.spark, commit.folder) for commit in self.versions.in_effect()}
+        alike = [commit for commit in sizes if commit.kind == kind]
+        if kind == PATCH and 3 * sum(map(sizes.get, alike)) >= sum(sizes.values()):
+            self._write(FULL, self.read().repartitionByRange(*self.partition_by, *self.key), version)
+            return
+        # A write is merged only with later ones of at least its own size, so a row is copied log n times.
+        while alike and sizes[alike[0]] > sum(map(sizes.get, alike[1:])):
+            del alike[0]
+        if alike:
+            scans = (self._scan(commit.folder) for commit in alike)
+            merged = self._newest(alike).drop("_version") if kind == PATCH else reduce(DataFrame.union, scans)
+            self._write(kind, merged.hint("rebalance"), version, alike[0].since)
+
+    def _write(self, kind: str, rows: DataFrame, version: int, since: int | None = None) -> None:
+        in_order = rows.sortWithinPartitions(*self.partition_by, *self.key) if self.key else rows
+        with self.versions.publishing(kind, version, since) as folder:
+            in_order.write.parquet(folder, partitionBy=self.partition_by)
+            if self.followed and kind == PATCH and since is None:
+                self.read_keys(self._scan(folder)).write.parquet(child(folder, _REPLACED))
+
+    def _newest(self, patches: Sequence[Commit]) -> DataFrame:
+        """Of each key, the rows in the last of `patches` that has it."""
+        rows = reduce(DataFrame.union, map(self._scan_patch, patches))
+        if len(patches) == 1:
+            return rows
+        newest = rows.groupBy(*self.key).agg(F.max("_version").alias("_version"))
+        return self._match(rows, newest, [*self.key, "_version"], "left_semi")
 
     def _typed(self, rows: DataFrame, *extra: str) -> DataFrame:
         casts = [
@@ -156,3 +208,17 @@ class StoredTable:
     def _match(rows: DataFrame, others: DataFrame, columns: Sequence[str], how: str) -> DataFrame:
         renamed = others.select(*(F.col(name).alias(f"_other_{name}") for name in columns))
         return rows.join(renamed, [F.col(name).eqNullSafe(F.col(f"_other_{name}")) for name in columns], how)
+
+
+def within_ranges(rows: DataFrame, name: str) -> Column:
+    """A condition that all values of a column of `rows` meet, in a form that a Parquet scan can skip data by."""
+    key = F.col(name)
+    ranges = (
+        rows.select(name)
+        .distinct()
+        .repartitionByRange(_KEY_RANGES, name)
+        .groupBy(F.spark_partition_id(), key.isNull())
+        .agg(F.min(key), F.max(key))
+        .collect()
+    )
+    return reduce(or_, (key.isNull() if is_null else key.between(*ends) for _, is_null, *ends in ranges), F.lit(False))

@@ -18,6 +18,7 @@ class Tables:
     """Tables by name, as `tables.admissions` or `tables["admissions"]`.
 
     A table is opened when it is first asked for, and checked against its declared schema then.
+    `folder` is where a later session can open the same tables, if they come from one.
     """
 
     patients: DataFrame
@@ -33,7 +34,8 @@ class Tables:
     stay_intake: DataFrame
     billing_csv_lines: DataFrame
 
-    def __init__(self, read: Callable[[str], DataFrame], names: Callable[[], Sequence[str]]):
+    def __init__(self, read: Callable[[str], DataFrame], names: Callable[[], Sequence[str]], folder: str | None = None):
+        self.folder = folder
         self._read = cache(read)
         self._names = names
 
@@ -54,6 +56,15 @@ class Tables:
         """The declared tables that the source holds, by name."""
         return iter(sorted(name for name in self._names() if name in SCHEMAS))
 
+    @property
+    def stay_corrections(self) -> DataFrame:
+        """A second feed of intake messages, most of them on stays that are stored already."""
+        return conform(self._read("stay_corrections"), "stay_intake")
+
+    def has(self, name: str) -> bool:
+        """Whether the source holds a table or feed of this name."""
+        return name in self._names()
+
     def require(self, *names: str) -> None:
         """Open and check tables now, so that a job fails on a bad input before it writes anything."""
         for name in names:
@@ -88,7 +99,7 @@ def open_tables(spark: SparkSession, folder: str) -> Tables:
         entries = list_names(spark, folder)
         return [entry.removesuffix(PARQUET_SUFFIX) for entry in entries if entry.endswith(PARQUET_SUFFIX)]
 
-    return Tables(lambda name: spark.read.parquet(table_path(folder, name)), names)
+    return Tables(lambda name: spark.read.parquet(table_path(folder, name)), names, folder)
 
 
 def open_catalog(spark: SparkSession, database: str) -> Tables:

@@ -28,11 +28,12 @@ class VersionConflict(RuntimeError):
 
 
 class Commit(NamedTuple):
-    """One completed write."""
+    """One completed write. It stands for all versions from `since` on, which is its own unless it merges several."""
 
     version: int
     kind: str
     folder: str
+    since: int
 
 
 class Versions:
@@ -48,9 +49,9 @@ class Versions:
         for marker in list_names(self.spark, self.folder):
             if marker.endswith(_MARKER_SUFFIX):
                 name = marker.removesuffix(_MARKER_SUFFIX)
-                version, kind, _ = name.split("-")
-                found.append(Commit(int(version), kind, child(self.folder, name)))
-        return found
+                version, kind, _, *since = name.split("-")
+                found.append(Commit(int(version), kind, child(self.folder, name), int(since[0] if since else version)))
+        return sorted(found)
 
     def latest(self) -> int:
         """The newest completed version, or `NO_VERSION`."""
@@ -59,10 +60,11 @@ class Versions:
     def in_effect(self, version: int | None = None) -> list[Commit]:
         """The writes that make up a version, by default the newest: the last full one and those after it."""
         commits = [commit for commit in self.commits() if version is None or commit.version <= version]
-        full = [commit for commit in commits if commit.kind == FULL]
-        if not full:
-            return commits
-        return [full[-1], *(commit for commit in commits if commit.version > full[-1].version)]
+        chosen: list[Commit] = []
+        for commit in sorted(commits, key=lambda commit: (-commit.version, commit.kind != FULL, commit.since)):
+            if not chosen or (chosen[-1].kind != FULL and commit.version < chosen[-1].since):
+                chosen.append(commit)
+        return chosen[::-1]
 
     def superseded(self) -> list[Commit]:
         """The writes that neither the newest version nor the one before needs: candidates for a retention policy."""
@@ -71,11 +73,12 @@ class Versions:
         return [commit for commit in self.commits() if commit.version <= previous and commit not in needed]
 
     @contextmanager
-    def publishing(self, kind: str = FULL, version: int | None = None) -> Iterator[str]:
+    def publishing(self, kind: str = FULL, version: int | None = None, since: int | None = None) -> Iterator[str]:
         """Give a new folder to fill, and publish it as `version`, by default the next, unless an error is raised."""
         reached = self.latest()
         version = reached + 1 if version is None else version
-        folder = child(self.folder, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}")
+        merged = "" if since is None else f"-{since}"
+        folder = child(self.folder, f"{version:010d}-{kind}-{uuid.uuid4().hex[:8]}{merged}")
         yield folder
         if self.latest() != reached:
             raise VersionConflict(f"another job wrote to {self.folder} in the meantime")

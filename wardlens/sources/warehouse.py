@@ -1,7 +1,9 @@
 """A folder of stored tables: the ones that reports read, and the ones that jobs keep beside them."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 from functools import partial
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -13,6 +15,9 @@ from wardlens.sources.scratch import scratch_folder
 from wardlens.sources.stored import StoredTable
 from wardlens.sources.tables import Tables
 
+# For each session, the folder of the warehouse that it watches and what to call when that has changed.
+_WATCHED: WeakKeyDictionary[SparkSession, tuple[str, Callable[["Warehouse"], object]]] = WeakKeyDictionary()
+
 
 class Warehouse:
     """The tables below `folder`. All state is in the files, so any session can open the same warehouse."""
@@ -20,6 +25,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
         self.folder = folder
+        self._open_changes = 0
+        self._has_changed = False
 
     @classmethod
     def scratch(cls, spark: SparkSession) -> "Warehouse":
@@ -30,15 +37,21 @@ class Warehouse:
         """One of the declared tables, for writing."""
         folder, key = child(self.folder, name), [KEYS[name]] if name in KEYS else []
         if name != "admissions":
-            return StoredTable(self.spark, folder, SCHEMAS[name], key)
-        schema = extended(name, **{STAY_PARTITION: INT})
-        return StoredTable(self.spark, folder, schema, key, [STAY_PARTITION], {STAY_PARTITION: "year(admission_date)"})
+            return StoredTable(self.spark, folder, SCHEMAS[name], key, after_write=self._note_write)
+        schema, generated = extended(name, **{STAY_PARTITION: INT}), {STAY_PARTITION: "year(admission_date)"}
+        return StoredTable(self.spark, folder, schema, key, [STAY_PARTITION], generated, after_write=self._note_write)
 
     def side_table(
-        self, name: str, schema: StructType | str, key: Sequence[str] = (), partition_by: Sequence[str] = ()
+        self,
+        name: str,
+        schema: StructType | str,
+        key: Sequence[str] = (),
+        partition_by: Sequence[str] = (),
+        followed: bool = False,
     ) -> StoredTable:
         """A table that a job keeps for itself, such as a quarantine or a running summary."""
-        return StoredTable(self.spark, child(self.folder, "derived", name), schema, key, partition_by)
+        folder = child(self.folder, "derived", name)
+        return StoredTable(self.spark, folder, schema, key, partition_by, followed=followed)
 
     def tables(self) -> Tables:
         """The declared tables, for reading. Each stays at the version that it has when it is first used."""
@@ -46,9 +59,35 @@ class Warehouse:
 
     def copy_from(self, source: Tables, *names: str) -> "Warehouse":
         """Replace the named tables with exact copies of those in `source`."""
-        concurrently(self.spark, [partial(self.table(name).replace, source[name]) for name in names])
+        with self.changing():
+            concurrently(self.spark, [partial(self.table(name).replace, source[name]) for name in names])
         return self
 
+    def watch(self, on_change: Callable[["Warehouse"], object]) -> None:
+        """Call `on_change` whenever this session has written a declared table here. A session has one watcher."""
+        _WATCHED[self.spark] = (self.folder, on_change)
+
+    @contextmanager
+    def changing(self) -> Iterator[None]:
+        """Tell the watcher of all writes in a block at once, at its end."""
+        self._open_changes += 1
+        try:
+            yield
+        finally:
+            self._open_changes -= 1
+            self._tell_watcher()
+
+    def _note_write(self) -> None:
+        self._has_changed = True
+        self._tell_watcher()
+
+    def _tell_watcher(self) -> None:
+        if self._has_changed and not self._open_changes:
+            self._has_changed = False
+            folder, on_change = _WATCHED.get(self.spark, (None, None))
+            if folder == self.folder:
+                on_change(self)
+
     def _read(self, name: str) -> DataFrame:
         table = self.table(name)
         if table.version < 0:
