@@ -19,6 +19,7 @@ JOBS = [
     (queries.stream_intake_upsert, ["stay_intake"], "current_stays"),
     (queries.stream_daily_admissions, ["stay_intake"], "daily_admission_counts"),
     (queries.stream_readmission_alerts, ["stay_intake"], "readmission_alerts"),
+    (queries.stream_bed_census, ["stay_intake"], "bed_census"),
     (queries.stream_billing_files, ["billing_csv_lines"], "current_bills"),
     (queries.stream_monthly_revenue, ["admissions", "billing"], "waiting_bills"),
     (queries.stream_abnormal_labs, ["lab_results"], "lab_counts"),
@@ -75,6 +76,18 @@ def test_shuffled_deliveries_with_stops_in_between(spark, tmp_path, monkeypatch,
         assert waiting == dict(database.sql(orphans).fetchall())
 
 
+def test_the_intake_jobs_share_a_warehouse_in_any_order(spark, tmp_path):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": "2"})
+    warehouse, rows = Warehouse(session, str(tmp_path / "warehouse")), awkward_tables()
+    folder = write_tables(tmp_path / "input", hospitals=rows["hospitals"])
+    jobs = [query for query, feeds, _ in JOBS if feeds == ["stay_intake"]]
+    for part, order in enumerate([jobs, jobs[:1], jobs[::-1]]):
+        deliver(tmp_path / "input", "stay_intake", arrow_table("stay_intake", rows["stay_intake"][part::3]))
+        for query in order:
+            expected = duckdb_over(folder).sql(sql_definition(query)).to_arrow_table()
+            assert_same_rows(query(session, folder, warehouse).toArrow(), expected)
+
+
 def test_a_running_stream_adds_changes_and_withdraws_an_alert(spark, warehouse, tmp_path):
     folder = tmp_path / "feed [a]"
     write_tables(folder)

@@ -17,7 +17,7 @@ from wardlens.streaming.feeds import keep_newest, start
 
 def current_bills(warehouse: Warehouse) -> StoredTable:
     """Every bill in its last delivered state. `line_seq` is null for one that no line has touched."""
-    return warehouse.side_table("current_bills", extended("billing", line_seq=BIGINT), ["billing_id"])
+    return warehouse.side_table("current_bills", extended("billing", line_seq=BIGINT), ["billing_id"], followed=True)
 
 
 def rejected_lines(warehouse: Warehouse) -> StoredTable:

@@ -21,10 +21,12 @@ from wardlens.streaming.feeds import keep_newest, start
 # A stay counts as reported late if its current message came more than this many days after admission.
 LATE_AFTER_DAYS = 30
 
+Follower = Callable[[Warehouse], None]
+
 
 def current_stays(warehouse: Warehouse) -> StoredTable:
     """The whole message with the highest `intake_seq` of every stay."""
-    return warehouse.side_table("current_stays", SCHEMAS["stay_intake"], ["admission_id"])
+    return warehouse.side_table("current_stays", SCHEMAS["stay_intake"], ["admission_id"], followed=True)
 
 
 def daily_counts(warehouse: Warehouse) -> StoredTable:
@@ -45,6 +47,29 @@ def readmission_alerts(warehouse: Warehouse) -> StoredTable:
     return warehouse.side_table("readmission_alerts", schema, ["admission_id"])
 
 
+def bed_census(warehouse: Warehouse) -> StoredTable:
+    """Admissions, discharges and beds occupied overnight, per hospital and day that any stay covers."""
+    schema = "hospital_id string, day date, admitted bigint, discharged bigint, census bigint"
+    return warehouse.side_table("bed_census", schema, ["day", "hospital_id"])
+
+
+def update_bed_census(warehouse: Warehouse) -> None:
+    """Bring `bed_census` up to `current_stays`. Stays with the same days are netted first."""
+    census, day, first, last = bed_census(warehouse), F.col("day"), F.col("first"), F.col("last")
+    measures = {"admitted": day == first, "discharged": day == last, "census": day < last}
+    leaving = F.coalesce("discharge_date", "planned_discharge_date")
+    for version, changes in unseen_changes(current_stays(warehouse), census):
+        days = (
+            accepted_stays(changes)
+            .where(leaving >= F.col("admission_date"))
+            .groupBy("hospital_id", F.to_date("admission_date").alias("first"), F.to_date(leaving).alias("last"))
+            .agg(F.sum(SIGN).alias(SIGN))
+            .where(F.col(SIGN) != 0)
+            .withColumn("day", F.explode(F.sequence(first, last)))
+        )
+        fold_changes(census, days, census.key, {name: met.cast("int") for name, met in measures.items()}, version)
+
+
 def update_daily_counts(warehouse: Warehouse) -> None:
     """Bring `daily_counts` up to `current_stays`. A corrected stay leaves its former group."""
     counts = daily_counts(warehouse)
@@ -74,16 +99,23 @@ def update_readmission_alerts(warehouse: Warehouse) -> None:
 def follow_intake(
     warehouse: Warehouse,
     messages: DataFrame,
-    followers: Sequence[Callable[[Warehouse], None]] = (update_daily_counts, update_readmission_alerts),
+    followers: Sequence[Follower] = (update_daily_counts, update_bed_census, update_readmission_alerts),
     interval: str | None = None,
 ) -> StreamingQuery:
-    """Upsert a stream of messages into `current_stays` and run the `followers` after each batch."""
+    """Upsert a stream of messages into `current_stays` and run the `followers` after each batch.
 
-    def apply(batch: DataFrame, version: int) -> None:
-        keep_newest(current_stays(warehouse), batch, "intake_seq", version)
+    They also run at the start, since a run with other followers may have consumed messages that they have not seen.
+    """
+
+    def catch_up() -> None:
         for update in followers:
             update(warehouse)
 
+    def apply(batch: DataFrame, version: int) -> None:
+        keep_newest(current_stays(warehouse), batch, "intake_seq", version)
+        catch_up()
+
+    catch_up()
     return start(messages, warehouse, "intake", apply, interval)
 
 

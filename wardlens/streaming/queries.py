@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from wardlens.derive.stays import rejection_reason
+from wardlens.functions.arithmetic import percent
 from wardlens.functions.columns import report_types
 from wardlens.sources.tables import open_tables
 from wardlens.sources.warehouse import Warehouse
@@ -37,6 +38,15 @@ def stream_readmission_alerts(spark: SparkSession, data_dir: str, warehouse: War
     return intake.readmission_alerts(warehouse).read()
 
 
+def stream_bed_census(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Live occupied beds per hospital and day, from which a corrected stay withdraws its former days."""
+    warehouse, messages = warehouse or Warehouse.scratch(spark), read_feed(spark, data_dir, "stay_intake")
+    intake.follow_intake(warehouse, messages, [intake.update_bed_census]).awaitTermination()
+    beds = open_tables(spark, data_dir).hospitals.select("hospital_id", "total_beds")
+    census = intake.bed_census(warehouse).read().join(beds, "hospital_id", "left")
+    return census.withColumn("occupancy_rate", percent("census", "total_beds")).drop("total_beds")
+
+
 def stream_billing_files(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Collection totals per billing month and status, kept current as bill files are delivered."""
     warehouse, lines = warehouse or Warehouse.scratch(spark), read_feed(spark, data_dir, "billing_csv_lines")

@@ -14,7 +14,7 @@ from wardlens.operators.incremental import fold_changes, unseen_changes
 from wardlens.operators.skew import lookup
 from wardlens.schemas import SCHEMAS, TEXT, extended
 from wardlens.sources.scratch import checkpointed
-from wardlens.sources.stored import SIGN, StoredTable
+from wardlens.sources.stored import SIGN, StoredTable, within_ranges
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.feeds import start
 
@@ -39,7 +39,8 @@ def waiting_bills(warehouse: Warehouse) -> StoredTable:
 
 def matched_bills(warehouse: Warehouse) -> StoredTable:
     """The bills that have found a dated stay, each once, with its hospital and admission month."""
-    return warehouse.side_table("matched_bills", extended("billing", hospital_id=TEXT, year_month=TEXT))
+    schema = extended("billing", hospital_id=TEXT, year_month=TEXT)
+    return warehouse.side_table("matched_bills", schema, ["admission_id", "billing_id"])
 
 
 def revenue_by_hospital_month(warehouse: Warehouse) -> DataFrame:
@@ -103,6 +104,7 @@ def _update_totals(warehouse: Warehouse) -> None:
             *(F.count(amount).alias(f"{amount}_count") for amount in REVENUES.values()),
         )
         touched = bills.select("admission_id").distinct()
-        earlier = lookup(matched.read(totals.version), touched, "admission_id", "left_semi", spread_by="billing_id")
+        nearby = matched.read(totals.version).where(within_ranges(touched, "admission_id"))
+        earlier = lookup(nearby, touched, "admission_id", "left_semi", spread_by="billing_id")
         counted = earlier.select("admission_id", F.lit(True).alias("billed_before")).distinct()
         fold_changes(totals, per_stay.join(counted, "admission_id", "left"), totals.key, measures, version)
