@@ -1,14 +1,15 @@
 """Usage profiles, risk scores and chronic conditions of patients."""
 
+from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from wardlens.functions.arithmetic import quotient
 from wardlens.functions.clinical import is_set
 from wardlens.functions.columns import or_zero, report_types
-from wardlens.functions.dates import elapsed_days, midnight
+from wardlens.functions.dates import elapsed_days, midnight, months_before
 from wardlens.operators.ordered import top_per_group
 from wardlens.operators.pairs import pair_totals
 from wardlens.operators.skew import enrich
@@ -83,6 +84,43 @@ def top_risk_patients_per_hospital(tables: Tables, as_of: date, months: int = 24
     )
 
 
+def risk_score_backtest(tables: Tables, cutoffs: Sequence[date], months: int = 24, days: int = 30) -> DataFrame:
+    """How well the risk score at each cutoff foretold an admission in the next `days`, at every threshold.
+
+    Stays are summed per patient and day, and shuffled by patient once for all cutoffs.
+    """
+    periods = [F.struct(F.lit(at).alias("cutoff"), F.lit(months_before(at, months)).alias("since")) for at in cutoffs]
+    day, cutoff = F.col("day"), F.col("cutoff")
+    totals = {"stays": "total_admissions", "readmitted_cases": "num_readmissions", "icu_cases": "icu_admissions"}
+    totals |= {name: name for name in ("length_of_stay_days_sum", "length_of_stay_days_count")}
+    scores = (
+        stay_totals(tables.recent_stays(min(cutoffs), months), ["patient_id", F.to_date("admission_date").alias("day")])
+        .join(tables.patients, "patient_id")
+        .join(history_counts(tables), "patient_id", "left")
+        .select("*", F.inline(F.array(*periods)))
+        .where((day >= F.col("since")) & (day < F.date_add(cutoff, days)))
+        .groupBy("patient_id", "cutoff", "date_of_birth", "num_chronic_conditions")
+        .agg(
+            F.bool_or(day >= cutoff).alias("returned"),
+            *(F.sum(F.when(day < cutoff, F.col(total))).alias(name) for total, name in totals.items()),
+        )
+        .where(F.col("total_admissions") > 0)
+        .fillna(0, ["num_chronic_conditions"])
+        .withColumns({"current_age": _age_on(cutoff), "avg_los": mean_length()})
+        .groupBy("cutoff", risk_score().alias("risk_score"))
+        .agg(F.count("*").alias("num_patients"), F.count_if("returned").alias("num_returned"))
+    )
+    everyone = Window.partitionBy("cutoff")
+    at_least = everyone.orderBy(F.desc("risk_score"))
+    caught = F.sum("num_returned").over(at_least)
+    return scores.withColumns(
+        {
+            "hit_rate": caught / F.sum("num_patients").over(at_least),
+            "capture_rate": F.try_divide(caught, F.sum("num_returned").over(everyone)),
+        }
+    )
+
+
 def risk_score() -> Column:
     """The risk score of a usage profile."""
     return (
@@ -146,7 +184,6 @@ def _costed_profiles(tables: Tables, as_of: date, months: int, history_fanout: b
 
 def _profiles(stays: DataFrame, tables: Tables, as_of: date, repeats: Column, *extra: Column) -> DataFrame:
     """Stays and history are each reduced to a row per patient; `repeats` multiplies in their fan-out."""
-    days_old = F.datediff(F.lit(as_of), "date_of_birth")
     return (
         stay_totals(stays, ["patient_id"], F.max("admission_date").alias("last_admission_date"), *extra)
         .join(tables.patients, "patient_id")
@@ -154,8 +191,7 @@ def _profiles(stays: DataFrame, tables: Tables, as_of: date, repeats: Column, *e
         .withColumns(
             {
                 "patient_name": F.concat_ws("", "first_name", F.lit(" "), "last_name"),
-                # Years of 365.25 days, in whole numbers.
-                "current_age": quotient(days_old * 4, F.lit(1461)),
+                "current_age": _age_on(F.lit(as_of)),
                 "total_admissions": F.col("stays"),
                 "num_readmissions": F.col("readmitted_cases") * repeats,
                 "days_since_last_admission": elapsed_days(F.col("last_admission_date"), midnight(as_of)),
@@ -167,5 +203,10 @@ def _profiles(stays: DataFrame, tables: Tables, as_of: date, repeats: Column, *e
     )
 
 
+def _age_on(day: Column) -> Column:
+    """Whole years of 365.25 days."""
+    return quotient(F.datediff(day, "date_of_birth") * 4, F.lit(1461))
+
+
 def _tier_points(column: str, tiers: tuple[tuple[int, int], ...]) -> Column:
     return F.greatest(F.lit(BASE_TIER_POINTS), *(F.when(F.col(column) > bound, points) for bound, points in tiers))

@@ -14,6 +14,7 @@ from wardlens.reports import (
     length_of_stay,
     patients,
     readmissions,
+    treatments,
     trends,
 )
 from wardlens.sources.tables import open_tables
@@ -202,3 +203,14 @@ def daily_bed_census(spark: SparkSession, data_dir: str, as_of: date = AS_OF) ->
 def department_peak_occupancy(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
     """Each department's peak of simultaneous patients in the year to date, and its time over capacity."""
     return capacity.department_peak_occupancy(open_tables(spark, data_dir), *year_to_date(as_of))
+
+
+def risk_score_backtest(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """For each month of the year, how well the risk score foretold the next admission, at every threshold."""
+    cutoffs = [date(as_of.year, month, 1) for month in range(1, as_of.month + 1)]
+    return patients.risk_score_backtest(open_tables(spark, data_dir), cutoffs)
+
+
+def treatment_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every common combination of procedures and medications, with its readmission rate and length of stay."""
+    return treatments.treatment_patterns(open_tables(spark, data_dir))
