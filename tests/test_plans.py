@@ -9,16 +9,26 @@ import pytest
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
-from tests.support import by_key, frame, session_with, tables_of, values
-from wardlens import Tables, open_tables
+from tests.support import by_key, frame, session_with, tables_of, values, write_tables
+from wardlens import Tables, Warehouse, open_tables
 from wardlens.audits.records import orphan_key_audit, record_rule_audit
-from wardlens.plans.catalog import register_tables, register_views, run_sql, table_row_counts
+from wardlens.derive.bills import Tariff
+from wardlens.plans.catalog import (
+    open_warehouse,
+    publish_views,
+    published_reports,
+    register_tables,
+    register_views,
+    run_sql,
+    table_row_counts,
+)
 from wardlens.plans.export import current_extract, export_extracts
 from wardlens.plans.load import LOADED_TABLES, LoadError, full_load, load_table, stay_quarantine
 from wardlens.plans.merge import line_quarantine, merge_bill_lines, merge_intake
 from wardlens.plans.refresh import refresh
 from wardlens.plans.reset import reset_and_seed
 from wardlens.plans.summaries import refresh_revenue_summary, revenue_summary
+from wardlens.plans.update import merge_and_bill
 from wardlens.schemas import SCHEMAS, SchemaError
 from wardlens.sources.versions import Versions
 
@@ -135,6 +145,40 @@ def test_publishing_again_replaces_the_views(spark):
         assert run_sql(session, "SELECT * FROM V_DAILY_ADMISSION_TRENDS").count() == days
 
 
+def test_published_views_follow_merges_and_serve_a_later_session(spark, tmp_path):
+    session, as_of = session_with(spark, {}), date(2025, 1, 31)
+    source = open_tables(session, write_tables(tmp_path, hospitals=[{}], patients=[{}], medical_conditions=[{}]))
+    warehouse = Warehouse(session, str(tmp_path / "warehouse")).copy_from(source, "admissions", "billing")
+    publish_views(warehouse, as_of, source.folder)
+    stay = MESSAGE | {"hospital_id": "H1", "primary_diagnosis_id": "C1"}
+    merge_and_bill(Warehouse(session, warehouse.folder), frame(session, "stay_intake", [stay]))
+
+    for name, report in published_reports(as_of).items():
+        assert values(session.table(name)) == values(report(warehouse.tables().backed_by(source)))
+    for reader in (session, open_warehouse(spark.newSession(), warehouse.folder).spark):
+        assert values(reader.table("v_hospital_kpis"), "total_revenue") == [5000]
+        assert reader.table("billing").count() == 1
+
+
+def test_merged_stays_are_billed_once_by_the_given_tariff(spark, warehouse, monkeypatch):
+    stored = [{"billing_id": "B95000", "admission_id": "A2", "total_charges": 1}, {"billing_id": "B99999x"}]
+    warehouse.copy_from(tables_of(spark, billing=stored), "admissions", "billing")
+    icu = {"raw_los": 6, "icu_stay_flag": 1, "raw_icu_days": 2}
+    intake = frame(spark, "stay_intake", [MESSAGE | icu, MESSAGE | {"admission_id": "A2"}])
+    tariff = Tariff(100, 7, "days")
+    with monkeypatch.context() as outage, pytest.raises(OSError):
+        break_writes_to(outage, "billing")
+        merge_and_bill(warehouse, intake, tariff)
+    merge_and_bill(warehouse, intake, tariff)
+    files = set(Path(warehouse.folder).rglob("*"))
+    merge_and_bill(warehouse, intake, tariff)
+
+    assert set(Path(warehouse.folder).rglob("*")) == files
+    charges = by_key(warehouse.tables().billing, "billing_id", "total_charges")
+    assert charges == {"B95000": 1, "B95001": 614, "B99999x": None}
+    assert values(revenue_summary(warehouse).read(), "bills", "revenue") == [(2, 615)]
+
+
 def test_sql_parameters_are_data(strained):
     # A made-up injection attempt, and a time that the session's zone does not have.
     hostile, skipped_hour = "x' OR '1' = '1", datetime(2024, 3, 10, 2, 30)

@@ -4,20 +4,25 @@ import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
+from decimal import Decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
 from wardlens.audits import queries as audits
 from wardlens.derive import queries as derive
+from wardlens.derive.bills import Tariff
 from wardlens.estimates import queries as estimates
 from wardlens.models import queries as models
 from wardlens.plans import queries as plans
 from wardlens.plans import transfers
-from wardlens.plans.catalog import register_tables, register_views, run_sql
-from wardlens.plans.merge import merge_bill_lines, merge_intake
+from wardlens.plans.catalog import open_warehouse, register_tables, register_views, run_sql, table_row_counts
+from wardlens.plans.export import ExportOutcome
+from wardlens.plans.load import load_snapshots
+from wardlens.plans.merge import merge_bill_lines
 from wardlens.plans.refresh import refresh
 from wardlens.plans.summaries import refresh_revenue_summary
+from wardlens.plans.update import incoming_messages, merge_and_bill, update
 from wardlens.reports import queries as reports
 from wardlens.session import build_session
 from wardlens.sources.csv_files import write_csv
@@ -50,6 +55,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
             parser.error(f"{options.name} does not depend on a date")
         if options.warehouse and "warehouse" not in accepted:
             parser.error(f"{options.name} keeps nothing in a warehouse")
+    if options.command == "sql" and not (options.input or options.warehouse):
+        parser.error("sql needs --input or --warehouse")
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("wardlens").setLevel(logging.INFO)
@@ -63,10 +70,13 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
 
 
 def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
-    tables = open_tables(spark, options.input)
-    if options.warehouse:
-        tables = Warehouse(spark, options.warehouse).tables().backed_by(tables)
-    register_tables(tables)
+    if options.input is None:
+        tables = open_warehouse(spark, options.warehouse).tables()
+    else:
+        tables = open_tables(spark, options.input)
+        if options.warehouse:
+            tables = Warehouse(spark, options.warehouse).tables().backed_by(tables)
+        register_tables(tables)
     if options.as_of:
         register_views(tables, options.as_of)
     _deliver(run_sql(spark, options.statement, dict(options.param)), options)
@@ -74,20 +84,39 @@ def _sql(spark: SparkSession, options: argparse.Namespace) -> None:
 
 def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     source, warehouse = open_tables(spark, options.input), Warehouse(spark, options.warehouse)
-    for extract in refresh(source, warehouse, options.export, options.as_of).extracts:
-        print(f"{extract.extract_name}: {extract.row_count} rows in {extract.folder}")
+    _list_extracts(refresh(source, warehouse, options.export, options.as_of, _tariff(options)).extracts)
+
+
+def _update(spark: SparkSession, options: argparse.Namespace) -> None:
+    feeds, warehouse = open_tables(spark, options.input), Warehouse(spark, options.warehouse)
+    _list_extracts(update(feeds, warehouse, options.export, _tariff(options)))
 
 
 def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
     source, warehouse = open_tables(spark, options.input), Warehouse(spark, options.warehouse)
     if options.feed == "bills":
         changed = merge_bill_lines(warehouse, source.billing_csv_lines)
+        refresh_revenue_summary(warehouse)
     else:
-        changed = merge_intake(warehouse, source.stay_intake, warehouse.tables().patients)
-    refresh_revenue_summary(warehouse)
+        changed = merge_and_bill(warehouse, incoming_messages(source), _tariff(options))
     changed.groupBy("outcome").count().show()
 
 
+def _load_csv(spark: SparkSession, options: argparse.Namespace) -> None:
+    warehouse = Warehouse(spark, options.warehouse)
+    load_snapshots(options.input, warehouse, options.load_time or datetime.now(), "\r\n" if options.crlf else "\n")
+    table_row_counts(warehouse.tables()).show()
+
+
+def _tariff(options: argparse.Namespace) -> Tariff:
+    return Tariff(options.day_rate, options.icu_rate, options.icu_basis)
+
+
+def _list_extracts(extracts: Sequence[ExportOutcome]) -> None:
+    for extract in extracts:
+        print(f"{extract.extract_name}: {extract.row_count} rows in {extract.folder}")
+
+
 def _deliver(rows: DataFrame, options: argparse.Namespace) -> None:
     if options.output is None:
         rows.show(options.show, truncate=False)
@@ -108,6 +137,11 @@ def _parser() -> argparse.ArgumentParser:
     result.add_argument("--format", choices=["parquet", "csv"], default="parquet")
     result.add_argument("--show", type=int, default=20, help="number of rows to print")
 
+    tariff = argparse.ArgumentParser(add_help=False)
+    tariff.add_argument("--day-rate", type=Decimal, default=Tariff().per_day, help="charge per bed day")
+    tariff.add_argument("--icu-rate", type=Decimal, default=Tariff().icu_rate, help="ICU surcharge")
+    tariff.add_argument("--icu-basis", choices=["flag", "days"], default="flag", help="per ICU stay or per ICU day")
+
     commands.add_parser("list", help="name and describe the ready-made queries")
 
     query = commands.add_parser("query", parents=[result], help="run a ready-made query")
@@ -119,22 +153,35 @@ def _parser() -> argparse.ArgumentParser:
 
     sql = commands.add_parser("sql", parents=[result], help="run SQL over the tables by name")
     sql.add_argument("statement")
-    sql.add_argument("--input", required=True, help=input_help)
-    sql.add_argument("--warehouse", help="folder of a warehouse whose tables take the place of the input's")
+    sql.add_argument("--input", help=input_help)
+    sql.add_argument("--warehouse", help="its tables come before the input's; alone, it brings its views too")
     sql.add_argument("--as-of", type=date.fromisoformat, help="also publish the report views for this date")
     sql.add_argument("--param", nargs=2, action="append", default=[], metavar=("NAME", "VALUE"), help="binds :NAME")
     sql.set_defaults(run=_sql)
 
-    reload = commands.add_parser("refresh", help="reset and load a warehouse, publish the views and export")
+    reload = commands.add_parser("refresh", parents=[tariff], help="reload a warehouse, publish the views and export")
     reload.add_argument("--input", required=True, help=input_help)
     reload.add_argument("--warehouse", required=True, help="folder of the warehouse")
     reload.add_argument("--export", required=True, help="folder for the CSV extracts")
     reload.add_argument("--as-of", type=date.fromisoformat, required=True, help="reporting date, as yyyy-mm-dd")
     reload.set_defaults(run=_refresh)
 
-    merge = commands.add_parser("merge", help="apply a delivery to a loaded warehouse")
+    merge = commands.add_parser("merge", parents=[tariff], help="apply a delivery to a loaded warehouse")
     merge.add_argument("feed", choices=["bills", "stays"])
     merge.add_argument("--input", required=True, help="folder with billing_csv_lines.parquet or stay_intake.parquet")
     merge.add_argument("--warehouse", required=True, help="folder of the warehouse")
     merge.set_defaults(run=_merge)
+
+    catch_up = commands.add_parser("update", parents=[tariff], help="merge all feeds, bill new stays and export")
+    catch_up.add_argument("--input", required=True, help="folder with the bill lines, the intake and any corrections")
+    catch_up.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    catch_up.add_argument("--export", required=True, help="folder for the CSV extracts")
+    catch_up.set_defaults(run=_update)
+
+    load = commands.add_parser("load-csv", help="load a warehouse from CSV snapshots")
+    load.add_argument("--input", required=True, help="folder with one <table>.csv per table")
+    load.add_argument("--warehouse", required=True, help="folder of the warehouse")
+    load.add_argument("--load-time", type=datetime.fromisoformat, help="for files without created_date; default now")
+    load.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
+    load.set_defaults(run=_load_csv)
     return parser

@@ -9,7 +9,10 @@ from pyspark.sql import functions as F
 
 from wardlens.reports import capacity, finance, hospitals, journeys, length_of_stay, patients, readmissions, trends
 from wardlens.session import concurrently
-from wardlens.sources.tables import Tables
+from wardlens.sources.literals import literal_rows
+from wardlens.sources.stored import StoredTable
+from wardlens.sources.tables import Tables, open_tables
+from wardlens.sources.warehouse import Warehouse
 
 
 def published_reports(as_of: date) -> dict[str, Callable[[Tables], DataFrame]]:
@@ -50,6 +53,26 @@ def register_tables(tables: Tables, names: Iterable[str] | None = None) -> None:
         tables[name].createOrReplaceTempView(name)
 
 
+def publish_views(warehouse: Warehouse, as_of: date, other_tables_dir: str | None = None) -> list[str]:
+    """Keep the report views with the warehouse, open them in this session and return their names.
+
+    Only `as_of` is stored, and the folder of the tables that the warehouse does not hold itself.
+    """
+    settings = _view_settings(warehouse)
+    settings.replace(literal_rows(warehouse.spark, [(as_of, other_tables_dir)], settings.schema.toDDL()))
+    return _define_views(warehouse)
+
+
+def open_warehouse(spark: SparkSession, folder: str) -> Warehouse:
+    """Open a warehouse and make its tables, and the views published with it, selectable by name.
+
+    They follow every write that this session makes. Open it again to see what other sessions wrote since.
+    """
+    warehouse = Warehouse(spark, folder)
+    _define_views(warehouse)
+    return warehouse
+
+
 def run_sql(spark: SparkSession, text: str, parameters: Mapping[str, object] | None = None) -> DataFrame:
     """Run a statement over the registered tables and views, with a value bound to each `:name` in it.
 
@@ -80,6 +103,20 @@ def table_row_counts(tables: Tables) -> DataFrame:
     return row_counts({name: tables[name] for name in tables}, "table_name").drop("column_count")
 
 
+def _view_settings(warehouse: Warehouse) -> StoredTable:
+    return warehouse.side_table("report_views", "as_of date, other_tables_dir string")
+
+
+def _define_views(warehouse: Warehouse) -> list[str]:
+    warehouse.watch(_define_views)
+    as_of, other_tables_dir = _view_settings(warehouse).read().first() or (None, None)
+    tables = warehouse.tables()
+    if other_tables_dir:
+        tables = tables.backed_by(open_tables(warehouse.spark, other_tables_dir))
+    register_tables(tables)
+    return register_views(tables, as_of) if as_of else []
+
+
 def _wall_clock(value: object) -> object:
     if isinstance(value, datetime) and value.tzinfo is None:
         return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")

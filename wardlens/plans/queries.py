@@ -6,24 +6,28 @@ trial run of a load or a delivery, and returns what it then finds stored.
 
 from collections.abc import Mapping
 from datetime import date, datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from wardlens.derive.bills import derive_billing
+from wardlens.derive.bills import Tariff, derive_billing
 from wardlens.derive.links import LINK_COLUMNS, derive_admissions
 from wardlens.derive.stays import accepted_stays, current_messages
 from wardlens.functions.columns import or_zero, report_types
 from wardlens.periods import AS_OF, INTAKE_AS_OF
 from wardlens.plans import catalog
-from wardlens.plans.export import EXTRACTS, current_extract, export_extracts
-from wardlens.plans.load import full_load, load_table, screen_intake, summarize_load
+from wardlens.plans.export import EXTRACTS, current_extract, export_extracts, export_or_fail
+from wardlens.plans.load import SNAPSHOT_TABLES, full_load, load_table, screen_intake, summarize_load
 from wardlens.plans.merge import merge_bill_lines, merge_intake
-from wardlens.plans.refresh import refresh
-from wardlens.plans.summaries import refresh_revenue_summary, revenue_summary
+from wardlens.plans.refresh import DETAIL_TABLES, refresh
+from wardlens.plans.summaries import GROUP, moved_bills, refresh_revenue_summary, revenue_summary
+from wardlens.plans.update import incoming_messages, merge_and_bill, update
+from wardlens.reports.totals import with_bill_totals
 from wardlens.sources.csv_files import read_csv
 from wardlens.sources.literals import literal_rows
 from wardlens.sources.scratch import scratch_folder
+from wardlens.sources.stored import SIGN
 from wardlens.sources.tables import open_tables
 from wardlens.sources.warehouse import Warehouse
 
@@ -119,7 +123,7 @@ def merge_intake_and_relink(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add the incoming stays to the stored ones, and return the links that were loaded or repaired."""
     source = open_tables(spark, data_dir)
     warehouse = Warehouse.scratch(spark).copy_from(source, "admissions")
-    changed = merge_intake(warehouse, source.stay_intake, source.patients)
+    changed = merge_intake(warehouse, source.stay_intake)
     return report_types(changed.select("admission_id", "patient_id", "outcome", *LINK_COLUMNS))
 
 
@@ -127,18 +131,76 @@ def refresh_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the revenue summary current through the delivered bill lines, and show it before and after."""
     source = open_tables(spark, data_dir)
     warehouse = Warehouse.scratch(spark).copy_from(source, "billing")
-    by = ["year_month", "hospital_id"]
-
     refresh_revenue_summary(warehouse, source.admissions)
-    before = revenue_summary(warehouse).read().toDF(*by, "bills_before", "revenue_before")
+    before = revenue_summary(warehouse).read()
     merge_bill_lines(warehouse, source.billing_csv_lines)
     refresh_revenue_summary(warehouse, source.admissions)
-    after = revenue_summary(warehouse).read().toDF(*by, "bills_after", "revenue_after")
-
-    measures = ["bills_before", "bills_after", "revenue_before", "revenue_after"]
-    return (
-        before.unionByName(after, allowMissingColumns=True)
-        .groupBy(*by)
-        .agg(*(or_zero(F.sum(name)).alias(name) for name in measures))
-        .transform(report_types)
-    )
+    return _side_by_side(before, revenue_summary(warehouse).read())
+
+
+def refresh_revenue_for_moved_stays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the revenue summary current through corrected stays, and show which bills changed month or hospital."""
+    source = open_tables(spark, data_dir)
+    warehouse = Warehouse.scratch(spark).copy_from(source, "admissions", "billing")
+    refresh_revenue_summary(warehouse)
+    stays, before = warehouse.table("admissions"), revenue_summary(warehouse).read()
+    corrected_version = stays.version + 1
+    merge_intake(warehouse, source.stay_corrections)
+    refresh_revenue_summary(warehouse)
+    moves = moved_bills(source.billing, stays.changes(corrected_version)).groupBy(*GROUP)
+    flows = moves.agg(F.count_if(F.col(SIGN) > 0).alias("bills_in"), F.count_if(F.col(SIGN) < 0).alias("bills_out"))
+    return _side_by_side(before, revenue_summary(warehouse).read(), flows)
+
+
+def bill_merged_stays(spark: SparkSession, data_dir: str, tariff: Tariff = Tariff()) -> DataFrame:
+    """Merge the incoming and corrected stays, and return the bills that those without one were given."""
+    source = open_tables(spark, data_dir)
+    warehouse = Warehouse.scratch(spark).copy_from(source, "admissions", "billing")
+    billing = warehouse.table("billing")
+    billed_version = billing.version + 1
+    merge_and_bill(warehouse, incoming_messages(source), tariff)
+    return report_types(billing.changes(billed_version).drop(SIGN))
+
+
+def warehouse_incremental_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Update a loaded warehouse from all feeds, and return each stay with its bills as the new extracts show them."""
+    source, export_dir = open_tables(spark, data_dir), scratch_folder(spark, "extracts")
+    warehouse = Warehouse.scratch(spark).copy_from(source, *SNAPSHOT_TABLES)
+    export_or_fail(spark, warehouse.tables(), export_dir)
+    update(source, warehouse, export_dir)
+
+    def extract(name: str) -> DataFrame:
+        return read_csv(spark, current_extract(spark, export_dir, name), name)
+
+    identity = ["admission_id", "patient_id", "hospital_id", "admission_date", "discharge_date"]
+    derived = ["length_of_stay_days", "patient_age_at_admission", "icu_days", *LINK_COLUMNS]
+    billed = with_bill_totals(extract("admissions"), extract("billing"))
+    return report_types(billed.select(*identity, *derived, or_zero("bills").alias("num_bills"), "total_charges"))
+
+
+def live_report_views(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
+    """Publish the views once, and select the hospital KPIs then, after a merge, and in a later session."""
+    source = open_tables(spark, data_dir)
+    warehouse = Warehouse.scratch(spark).copy_from(source, *SNAPSHOT_TABLES, *DETAIL_TABLES)
+
+    def selected(session: SparkSession, stage: str) -> str:
+        folder = scratch_folder(spark, stage)
+        session.table("v_hospital_kpis").select(F.lit(stage).alias("stage"), "*").write.parquet(folder)
+        return folder
+
+    catalog.publish_views(warehouse, as_of)
+    published = selected(spark, "published")
+    merge_bill_lines(warehouse, source.billing_csv_lines)
+    merged = selected(spark, "merged")
+    merge_intake(warehouse, source.stay_corrections)
+    reopened = selected(catalog.open_warehouse(spark.newSession(), warehouse.folder).spark, "reopened")
+    return spark.read.parquet(published, merged, reopened)
+
+
+def _side_by_side(before: DataFrame, after: DataFrame, *more: DataFrame) -> DataFrame:
+    """Two states of the revenue summary and further figures per group, with zero where a group is missing."""
+    parts = [before.toDF(*GROUP, "bills_before", "revenue_before"), after.toDF(*GROUP, "bills_after", "revenue_after")]
+    rows = reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), [*parts, *more])
+    further = [name for part in more for name in part.columns if name not in GROUP]
+    measures = ["bills_before", "bills_after", *further, "revenue_before", "revenue_after"]
+    return report_types(rows.groupBy(*GROUP).agg(*(or_zero(F.sum(name)).alias(name) for name in measures)))

@@ -4,8 +4,9 @@ import logging
 from datetime import date
 from typing import NamedTuple
 
-from wardlens.plans.catalog import register_views, table_row_counts
-from wardlens.plans.export import ExportOutcome, export_extracts
+from wardlens.derive.bills import Tariff
+from wardlens.plans.catalog import publish_views, table_row_counts
+from wardlens.plans.export import ExportOutcome, export_or_fail
 from wardlens.plans.load import REGISTERS, full_load
 from wardlens.plans.reset import ResetOutcome, reset_and_seed
 from wardlens.sources.tables import Tables
@@ -13,14 +14,10 @@ from wardlens.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-# Other systems maintain these. The views read them where they are instead of copying them.
+# Other systems maintain these. If they lie in a folder, the views read them there instead of a copy.
 DETAIL_TABLES = ("patient_procedures", "patient_medications", "lab_results", "patient_medical_history")
 
 
-class RefreshError(RuntimeError):
-    """The warehouse was loaded, but some extracts are still those of an earlier run."""
-
-
 class RefreshOutcome(NamedTuple):
     """What each stage of a refresh did."""
 
@@ -30,23 +27,25 @@ class RefreshOutcome(NamedTuple):
     extracts: list[ExportOutcome]
 
 
-def refresh(source: Tables, warehouse: Warehouse, export_dir: str, as_of: date) -> RefreshOutcome:
+def refresh(
+    source: Tables, warehouse: Warehouse, export_dir: str, as_of: date, tariff: Tariff = Tariff()
+) -> RefreshOutcome:
     """Rebuild the warehouse, its views and its extracts from `source`.
 
     Every stage replaces its output in one step and derives it from the input alone. After a stop at
     any point, running the refresh again gives the same result as one clean run.
     """
     source.require(*REGISTERS, *DETAIL_TABLES, "stay_intake")
-    reset = reset_and_seed(warehouse, source.medical_conditions if "medical_conditions" in source else None)
-    full_load(source, warehouse)
+    with warehouse.changing():
+        reset = reset_and_seed(warehouse, source.medical_conditions if "medical_conditions" in source else None)
+        full_load(source, warehouse, tariff)
+        if source.folder is None:
+            warehouse.copy_from(source, *DETAIL_TABLES)
 
     stored = warehouse.tables()
     row_counts = dict(table_row_counts(stored).collect())
     log.info("rows per table: %s", row_counts)
 
-    tables = stored.backed_by(source)
-    views = register_views(tables, as_of)
-    extracts = export_extracts(warehouse.spark, tables, export_dir)
-    if failed := [f"{extract.extract_name}: {extract.error}" for extract in extracts if extract.error]:
-        raise RefreshError("; ".join(failed))
+    views = publish_views(warehouse, as_of, source.folder)
+    extracts = export_or_fail(warehouse.spark, stored, export_dir)
     return RefreshOutcome(reset, row_counts, views, extracts)

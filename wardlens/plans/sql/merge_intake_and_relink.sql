@@ -4,12 +4,14 @@ WITH messages AS (
     SELECT *, greatest(1, trunc(raw_los))::BIGINT AS days, admission_date + to_days(days::INT) AS planned
     FROM messages
     WHERE patient_id IS NOT NULL AND admission_date IS NOT NULL AND raw_los IS NOT NULL
+), touched AS (
+    SELECT patient_id FROM stays UNION SELECT patient_id FROM admissions SEMI JOIN stays USING (admission_id)
 ), timeline AS (
     SELECT admission_id, patient_id, admission_date, planned, 'loaded' AS outcome FROM stays
     UNION ALL BY NAME
     SELECT *, admission_date + to_days(if(length_of_stay_days < 1, 1, length_of_stay_days)) AS planned,
         'relinked' AS outcome
-    FROM admissions SEMI JOIN stays USING (patient_id) ANTI JOIN stays replaced USING (admission_id)
+    FROM admissions SEMI JOIN touched USING (patient_id) ANTI JOIN stays replaced USING (admission_id)
 ), linked AS (
     SELECT stay.*, date_diff('microsecond', earlier.planned, stay.admission_date) // 86400000000 AS gap_days,
         if(gap_days <= 90, earlier.admission_id, NULL) AS parent_id
