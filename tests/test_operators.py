@@ -9,13 +9,13 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import by_key, values
+from tests.support import by_key, session_with, values
 from wardlens.functions.columns import or_zero
 from wardlens.operators.asof import with_known_predecessor, with_predecessor
 from wardlens.operators.chains import climb, descend
 from wardlens.operators.ordered import Running, latest_per_key, running, top_per_group, with_position
 from wardlens.operators.pairs import pair_totals
-from wardlens.operators.skew import fan_out, find_hot_keys, lookup
+from wardlens.operators.skew import HOT_KEY_ROWS_SETTING, fan_out, find_hot_keys, find_uneven_keys, lookup
 
 
 def rows_of(spark, rows):
@@ -182,3 +182,17 @@ def test_pair_totals(spark):
         expected.update(dict.fromkeys(combinations(row["items"], 2), row["weight"]))
     found = values(pair_totals(rows_of(spark, sets), "items", "a", "b", ["weight"]))
     assert {(a, b): weight for a, b, weight in found} == expected
+
+
+def test_a_wide_shuffle_splits_as_many_keys_as_it_has_tasks(spark):
+    session = session_with(spark, {HOT_KEY_ROWS_SETTING: "3", "spark.sql.shuffle.partitions": "2500"})
+    rows = session.range(3 * 2400, numPartitions=2).withColumn("key", F.col("id") % 2400)
+    assert len(find_hot_keys(rows, "key").hashes) == 2400
+
+
+@pytest.mark.parametrize(("n_tasks", "expected"), [(2, []), (100, [4999])])
+def test_a_key_is_uneven_once_it_outweighs_an_average_task(spark, n_tasks, expected):
+    session = session_with(spark, {"spark.sql.shuffle.partitions": str(n_tasks)})
+    rows = session.range(30_000).withColumn("key", F.greatest("id", F.lit(4999)))
+    assert values(rows.where(find_uneven_keys(rows, "key").matches()).select("key").distinct(), "key") == expected
+    assert not find_hot_keys(rows, "key")

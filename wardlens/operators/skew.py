@@ -15,8 +15,12 @@ from pyspark.sql import functions as F
 HOT_KEY_ROWS_SETTING = "spark.wardlens.hotKeyRows"
 DEFAULT_HOT_KEY_ROWS = 100_000
 
-# Only this many of the largest keys are split. Any other holds under 1/2000 of the rows.
-MAX_HOT_KEYS = 2_000
+# As many of the largest keys are split as a shuffle has tasks, so that any other is smaller than an
+# average task. Narrow shuffles still split this many.
+_SPLIT_KEYS = 2_000
+
+# However small the tasks are, a key with fewer rows is not worth splitting for balance.
+_MIN_UNEVEN_ROWS = 1_000
 
 # The sample is sized to catch this many rows of a key that is just large enough to be hot.
 _SAMPLED_ROWS_OF_HOT_KEY = 50
@@ -53,13 +57,13 @@ def hot_key_rows(spark: SparkSession) -> int:
     return int(spark.conf.get(HOT_KEY_ROWS_SETTING, str(DEFAULT_HOT_KEY_ROWS)))
 
 
-def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
+def find_hot_keys(rows: DataFrame, *columns: str, min_rows: int | None = None) -> HotKeys:
     """Count a small sample of the key columns and return the keys that are too large for one task.
 
     This runs a job. Where `rows` is costly to compute, sample the table it derives from and hand
-    the answer to the operator as `hot`.
+    the answer to the operator as `hot`. `min_rows` overrides the session's size of a hot key.
     """
-    threshold = hot_key_rows(rows.sparkSession)
+    threshold = min_rows or hot_key_rows(rows.sparkSession)
     sampled_threshold = min(threshold, _SAMPLED_ROWS_OF_HOT_KEY)
     largest = (
         rows.select(F.xxhash64(*columns).alias("key"))
@@ -68,11 +72,21 @@ def find_hot_keys(rows: DataFrame, *columns: str) -> HotKeys:
         .count()
         .where(F.col("count") >= sampled_threshold)
         .orderBy(F.desc("count"))
-        .take(MAX_HOT_KEYS)
+        .take(max(_SPLIT_KEYS, shuffle_width(rows.sparkSession)))
     )
     return HotKeys(columns, tuple(row.key for row in largest))
 
 
+def find_uneven_keys(rows: DataFrame, *columns: str, n_rows: int | None = None) -> HotKeys:
+    """The hot keys, and also smaller ones that alone outweigh an average task of a wide shuffle.
+
+    Unless `n_rows` is given this counts `rows`, so it suits stored tables.
+    """
+    spark = rows.sparkSession
+    per_task = (rows.count() if n_rows is None else n_rows) // shuffle_width(spark)
+    return find_hot_keys(rows, *columns, min_rows=min(hot_key_rows(spark), max(per_task, _MIN_UNEVEN_ROWS)))
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -116,7 +130,7 @@ def fan_out(
     if not hot:
         return parents.join(children, on, "left")
     # A repeated parent shows up unmatched in every task that was dealt none of its children. Those
-    # rows can be dropped if it is known to have children. At most MAX_HOT_KEYS rows are broadcast.
+    # rows can be dropped if it is known to have children. One row per hot key is broadcast.
     crowded = children.where(hot.matches()).select(on, F.lit(True).alias("_crowded")).distinct()
     is_crowded = F.col("_crowded").isNotNull()
     return (
