@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tests.support import frame, session_with, values
 from wardlens.derive import queries as derive
-from wardlens.derive.stays import current_messages
+from wardlens.derive.stays import accepted_stays, current_messages
 from wardlens.functions.dates import midnight, plus_days
 from wardlens.operators.asof import with_predecessor
 from wardlens.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, enrich
@@ -18,6 +18,7 @@ from wardlens.reports import queries as reports
 from wardlens.reports.finance import monthly_revenue_all_time
 from wardlens.reports.trends import daily_admission_trends
 from wardlens.sources.tables import open_catalog, open_tables
+from wardlens.streaming.intake import current_stays, stays_in_reach
 
 VIEWS = published_reports(date(2024, 12, 31))
 
@@ -104,3 +105,26 @@ def test_one_patient_with_all_stays_is_linked_by_many_tasks(spark, different_day
     linked = with_predecessor(stays, "key", "start", "end", ["id"], ["id"])
     per_task = linked.groupBy(F.spark_partition_id()).agg(F.count("*"), F.count("predecessor")).collect()
     assert max(size for _, size, _ in per_task) < 20_000 / 4
+
+
+def test_alerts_read_only_the_period_around_a_batch(spark, warehouse, plan_of):
+    stays = {
+        "old": ("2020-01-01", 3),
+        "very long": ("2020-01-01", 1820),
+        "just before": ("2024-12-01", 2),
+        "too early": ("2024-11-01", 2),
+        "changed": ("2025-01-01", 2),
+        "just after": ("2025-02-02", 1),
+        "too late": ("2025-03-01", 1),
+    }
+    messages = [
+        {"admission_id": name, "patient_id": "P1", "admission_date": day, "raw_los": days}
+        for name, (day, days) in stays.items()
+    ]
+    current_stays(warehouse).replace(frame(spark, "stay_intake", messages))
+    stored = current_stays(warehouse).read()
+
+    nearby = stays_in_reach(stored, accepted_stays(stored).where("admission_id = 'changed'"))
+    assert set(values(nearby, "admission_id")) == {"very long", "just before", "changed", "just after"}
+    assert "Or(GreaterThanOrEqual(admission_date,2023-12-02T00:00),GreaterThan(raw_los,365" in plan_of(nearby)
+    assert stays_in_reach(stored, accepted_stays(stored).limit(0)).isEmpty()

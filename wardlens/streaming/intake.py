@@ -21,6 +21,12 @@ from wardlens.streaming.feeds import keep_newest, start
 # A stay counts as reported late if its current message came more than this many days after admission.
 LATE_AFTER_DAYS = 30
 
+# A discharge can make a readmission of a stay that begins less than this many days later.
+_REACH_DAYS = SHORT_DAYS + 1
+
+# Hardly any stay is longer, so a scan can skip old files that hold none that is. No result depends on it.
+_USUAL_STAY_DAYS = 365
+
 Follower = Callable[[Warehouse], None]
 
 
@@ -90,7 +96,7 @@ def update_readmission_alerts(warehouse: Warehouse) -> None:
     columns = ["admission_id", "intake_seq", "patient_id", "hospital_id", "admission_date", "planned_discharge_date"]
     for version, signed in unseen_changes(current, alerts):
         with briefly_written(accepted_stays(signed).select(*columns, SIGN)) as changes:
-            relinked = _relink_around(changes, accepted_stays(current.read(version)).select(*columns))
+            relinked = _relink_around(changes, stays_in_reach(current.read(version), changes).select(*columns))
             replaced = changes.where(F.col(SIGN) < 0).select("admission_id")
             revised = relinked.unionByName(replaced, allowMissingColumns=True)
             alerts.upsert(revised, remove=~is_set("readmission_within_30days"), version=version)
@@ -119,20 +125,34 @@ def follow_intake(
     return start(messages, warehouse, "intake", apply, interval)
 
 
+def stays_in_reach(messages: DataFrame, changes: DataFrame) -> DataFrame:
+    """The accepted stays among `messages` that come within a month of the period which `changes` cover.
+
+    The period reaches the scan, so files of older stays are skipped. A late correction widens it.
+    """
+    ends = F.min("admission_date"), F.max("planned_discharge_date")
+    # As text, since a mistyped date may lie outside the years that Python knows.
+    period = changes.agg(*(end.cast("string") for end in ends)).first()
+    first, last = (F.lit(end).cast("timestamp_ntz") for end in period)
+    since, until, admitted = plus_days(first, -_REACH_DAYS), plus_days(last, _REACH_DAYS), F.col("admission_date")
+    may_last = (admitted >= plus_days(since, -_USUAL_STAY_DAYS)) | (F.col("raw_los") > _USUAL_STAY_DAYS)
+    stays = accepted_stays(messages.where(may_last & (admitted <= until)))
+    return stays.where(F.col("planned_discharge_date") >= since)
+
+
 def _relink_around(changes: DataFrame, stays: DataFrame) -> DataFrame:
     """Link afresh the stretch of each patient's timeline in which `changes` can alter an alert.
 
     A changed stay affects itself and the stays that begin within a month of its old or new discharge.
     """
-    reach = SHORT_DAYS + 1
     stretches = changes.groupBy("patient_id").agg(
         F.min("admission_date").alias("changed_from"), F.max("planned_discharge_date").alias("changed_to")
     )
     hot = find_hot_keys(stays, "patient_id")
     nearby = (
         lookup(stays, stretches, "patient_id", spread_by="admission_id", hot=hot)
-        .where(F.col("planned_discharge_date") >= plus_days(F.col("changed_from"), -reach))
-        .where(F.col("admission_date") <= plus_days(F.col("changed_to"), reach))
+        .where(F.col("planned_discharge_date") >= plus_days(F.col("changed_from"), -_REACH_DAYS))
+        .where(F.col("admission_date") <= plus_days(F.col("changed_to"), _REACH_DAYS))
     )
     linked = link_readmissions(nearby, carry=["hospital_id"], hot=hot)
     return linked.where(F.col("admission_date") >= F.col("changed_from"))

@@ -8,7 +8,7 @@ from wardlens.functions.clinical import is_abnormal
 from wardlens.operators.incremental import fold_changes
 from wardlens.session import default_settings
 from wardlens.sources.scratch import briefly_written
-from wardlens.sources.stored import SIGN, StoredTable
+from wardlens.sources.stored import SIGN, StoredTable, within_ranges
 from wardlens.sources.warehouse import Warehouse
 from wardlens.streaming.feeds import start
 
@@ -57,7 +57,8 @@ def follow_lab_results(
         per_stay = batch.groupBy("admission_id").agg(*(F.count_if(met).alias(name) for name, met in conditions.items()))
         # The state advances only when a batch is computed in full, also one that is already stored.
         with briefly_written(per_stay) as additions:
-            added = hospitals.join(additions, "admission_id").withColumn(SIGN, F.lit(1))
+            touched = hospitals.where(within_ranges(additions, "admission_id"))
+            added = touched.join(additions, "admission_id").withColumn(SIGN, F.lit(1))
             fold_changes(counts, added, hospitals.columns, {name: F.col(name) for name in conditions}, version)
 
     with default_settings(results.sparkSession, _STATE_ON_DISK):
