@@ -29,7 +29,7 @@ from wardlens.llm.blocks import TextBlock, lists, per_text, structs, whole_group
 from wardlens.llm.bwt import build_transform
 from wardlens.llm.columns import content_key, has_word, let, merged_spans, or_empty, span, total_length
 from wardlens.llm.staging import briefly_staged, staged
-from wardlens.operators.skew import HotKeys, find_hot_keys, lookup, shuffle_width
+from wardlens.operators.skew import HotKeys, find_uneven_keys, lookup, shuffle_width
 from wardlens.sources.scratch import shared_folder
 
 _KEY, _SPANS = "_text_key", "_spans"
@@ -122,8 +122,8 @@ def _with_spans(rows: DataFrame, text: Column, spread_by: str, search: _Search)
     keyed = rows.withColumn(_KEY, content_key(text))
     pieces = per_text(partial(_cut_pieces, search=search), text, _PIECES_TYPE, _HASHING_BYTES)
     with briefly_staged(keyed.select(_KEY, F.monotonically_increasing_id().alias("row"), pieces.alias("cut"))) as cut:
-        hot_texts = find_hot_keys(cut, _KEY)
-        candidates, hot_anchors = _with_shared_anchor(cut.select(_KEY, "row", F.inline("cut")))
+        hot_texts = find_uneven_keys(cut, _KEY)
+        candidates, hot_anchors = _with_shared_anchor(cut)
     distinct = staged(
         candidates.groupBy(*_PIECE, "length").agg(
             F.count("*").alias("copies"), F.min(F.struct(_KEY, "start")).alias("example")
@@ -136,7 +136,7 @@ def _with_spans(rows: DataFrame, text: Column, spread_by: str, search: _Search)
 
     in_text = span(F.col("start") + F.col("in_piece.start"), F.col("start") + F.col("in_piece.end"))
     spans = (
-        lookup(candidates, repeats, _PIECE, spread_by="row")
+        lookup(candidates, repeats, _PIECE, spread_by="row", hot=find_uneven_keys(candidates, *_PIECE))
         .select(_KEY, "start", F.explode(_SPANS).alias("in_piece"))
         .groupBy(_KEY)
         .agg(F.collect_set(in_text).alias(_SPANS))
@@ -144,9 +144,10 @@ def _with_spans(rows: DataFrame, text: Column, spread_by: str, search: _Search)
     return lookup(keyed, staged(spans), _KEY, "left", spread_by=spread_by, hot=hot_texts).drop(_KEY)
 
 
-def _with_shared_anchor(pieces: DataFrame) -> tuple[DataFrame, HotKeys]:
+def _with_shared_anchor(cut: DataFrame) -> tuple[DataFrame, HotKeys]:
     """The pieces whose anchor occurs a second time, in another piece or in themselves."""
-    hot = find_hot_keys(pieces, "anchor")
+    pieces = cut.select(_KEY, "row", F.inline("cut"))
+    hot = find_uneven_keys(pieces, "anchor", n_rows=cut.agg(F.sum(F.size("cut.echoes"))).first()[0])
     occurrences = F.sum(1 + F.col("echoes").cast("int"))
     shared = pieces.groupBy("anchor").agg(occurrences.alias("occurrences")).where(F.col("occurrences") > 1)
     # Few anchors are shared, so hashing them per partition is cheaper than sorting all pieces.
