@@ -65,6 +65,33 @@ def test_a_marked_article_loses_a_standing_insert_but_not_its_copied_text(spark)
     assert found == {n: prose(n, 60) if n < 5 else f"{n}\n\n{copied}" for n in range(10)}
 
 
+def test_a_notice_on_just_two_pages_of_a_large_host_is_found(either):
+    def page(number):
+        return f"<div class=notice>{prose(f'notice{number // 2}', 15)}</div><p>{prose(number, 60)}</p>"
+
+    rows = [(number, "http://big.test/", page(number)) for number in range(60)]
+    extracted = extract_main_text(table(either, rows, PAGES), shard_bytes=2000)
+    assert by_key(extracted, "page_id", "text") == {number: prose(number, 60) for number in range(60)}
+
+
+def test_the_size_of_shards_does_not_change_the_result(spark):
+    def marked_page(number, n_inserts):
+        insert = f"<div>{prose('insert', 12)}</div>" * (number < n_inserts)
+        return f"<nav>{prose('menu', 9)}</nav><article><p>{prose(number, 40)}</p>{insert}</article>"
+
+    # The insert is on just enough pages of one host, and on one too few of the other.
+    rows = [(n, f"http://{n_inserts}.test/", marked_page(n, n_inserts)) for n in range(50) for n_inserts in (29, 30)]
+    rows += [(100 + n, "http://29.test/", marked_page(0, 29)) for n in range(3000)]
+    rows += [(n, "http://plain.test/", unmarked_page(n, prose(min(n, 37), 60))) for n in range(40)]
+    rows += [(None, "http://plain.test/", html) for html in (None, "", "", "word", "<p>", marked_page(0, 0))]
+    rows += [(n, "http://blank.test/", " " * n) for n in range(40)]
+    pages = table(spark, rows, PAGES)
+    whole, *divided = (in_any_order(extract_main_text(pages, shard_bytes=n).collect()) for n in (2**22, 5000, 700))
+    assert divided == [whole, whole]
+    assert len(whole) == len(rows)
+    assert {row.url for row in whole if prose("insert", 12) in row.text} == {"http://29.test/"}
+
+
 def test_sample_pages_give_exactly_their_articles(spark):
     def article(html):
         blocks = re.split("</?(?:p|h1)>", re.search("(?s)<article>(.*)</article>", html)[1])

@@ -8,14 +8,15 @@ between them are kept. Two things repetition cannot tell, and the page's structu
   host's pages is covered, or if most pages have it. In a marked article both must hold.
 - Reader comments are unique, and so is all of a host's only page. What the markup calls furniture goes.
 
-A host too large for one task is dealt at random into shards of many hundred pages, each with its own array.
+A host too large for one task is divided into shards, each with its own suffix array. Their counts are added
+up, and each shard is told which of its substrings and slots the host as a whole shares.
 """
 
-from collections import Counter
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator
 from functools import partial
-from itertools import chain, groupby, islice
+from itertools import groupby
 from operator import itemgetter
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -24,25 +25,39 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from wardlens.llm.arrays import offsets_of, opens_run, owners
-from wardlens.llm.blocks import TextBlock, Words
+from wardlens.functions.columns import sums
+from wardlens.llm.arrays import bounded_slices
+from wardlens.llm.blocks import BLOCK_BYTES
 from wardlens.llm.columns import or_empty, url_parts
-from wardlens.llm.html_blocks import Block, Zone, read_blocks
+from wardlens.llm.host_pages import TEMPLATE_PERCENT, HostPages, Sharing, judge_slots, judge_substrings
 from wardlens.llm.staging import staged
-from wardlens.llm.suffix_array import SuffixArray
-from wardlens.operators.skew import enrich, shuffle_width
-
-# A block counts as covered from this share of its words, and a place in the layout from this share of its text.
-COVERED_BLOCK_SHARE = 0.8
-COVERED_SLOT_SHARE = 2 / 3
-
-# "Most pages" of a shard means this share of them, and this number at least.
-TEMPLATE_SHARE = 0.6
-MIN_TEMPLATE_PAGES = 3
+from wardlens.operators.skew import enrich, find_hot_keys, lookup, shuffle_width
 
 # What a page adds to a shard besides its own bytes, so that shards of empty pages have few rows too.
 _ROW_BYTES = 256
-_ROWS_PER_BATCH = 1024
+
+# From this many copies on, a page is spread over all tasks instead of going to its shard's.
+_MANY_COPIES = 1000
+
+_SUBSTRING_REPORT = "key long, n_pages long, n_unmarked long, in_article boolean, is_frequent boolean"
+_SLOT_COUNTS = ("words", "unmarked_words", "repeated_words", "template_words")
+_SLOT_REPORT = ", ".join(f"{name} long" for name in ("key", *_SLOT_COUNTS))
+
+
+class _Shard(NamedTuple):
+    """`rows` are ids, URLs and places among the distinct `pages`. `findings` are keys that a divided host shares."""
+
+    pages: HostPages
+    rows: list[tuple]
+    findings: Sharing | None
+
+    def covered_blocks(self) -> Sharing:
+        if self.findings is None:
+            return self.pages.covered_blocks(judge_substrings(self.pages.substring_counts(), len(self.pages)))
+        return self.pages.covered_blocks(self.found(self.pages.substring_keys()))
+
+    def found(self, keys: np.ndarray) -> Sharing:
+        return Sharing(*(np.isin(keys, shared) for shared in self.findings))
 
 
 def extract_main_text(pages: DataFrame, min_tokens: int = 8, shard_bytes: int = 4 * 2**20) -> DataFrame:
@@ -50,88 +65,167 @@ def extract_main_text(pages: DataFrame, min_tokens: int = 8, shard_bytes: int =
 
     `text` has the kept blocks in page order, joined by a blank line, with character references decoded and white
     space collapsed. `n_repeated_blocks` counts those removed for being covered by substrings of `min_tokens` tags
-    and words that other pages of the host have.
+    and words that other pages of the host have. `shard_bytes` bounds the html that a task holds and never changes
+    the result.
 
     Null or empty html gives an empty text. Pages may have any length. Equal pages count as one, and a page whose
     URL is null or has no host is judged alone. Ids may be null or repeated, and other columns are ignored.
     An empty table gives an empty table.
     """
+    rows = _in_shards(pages, shard_bytes)
+    divided = rows.where("is_divided")
+    copied = find_hot_keys(divided, "host", "html", min_rows=_MANY_COPIES)
+    if copied:
+        once = divided.where(copied.matches()).dropDuplicates(["host", "html"])
+        divided = divided.where(~copied.matches()).union(once)
+    findings = _host_wide_findings(divided, min_tokens)
+    if copied:
+        is_spread = F.col("is_divided") & copied.matches()
+        task = F.pmod(F.xxhash64("page_id", "url"), F.lit(shuffle_width(pages.sparkSession)))
+        part = F.xxhash64("shard", task)
+        parts = rows.where(is_spread).select("shard", part.alias("part")).distinct()
+        findings = findings.unionByName(findings.join(parts, "shard").withColumn("shard", F.col("part")).drop("part"))
+        rows = rows.withColumn("shard", F.when(is_spread, part).otherwise(F.col("shard")))
+    schema = StructType([rows.schema["page_id"]]).add("url", "string").add("text", "string").add("n_removed", "long")
+    return _per_shard(rows, findings, min_tokens, _main_texts, schema.toNullable()).select(
+        "page_id",
+        "url",
+        "text",
+        F.length("text").cast("long").alias("n_chars"),
+        F.col("n_removed").alias("n_repeated_blocks"),
+    )
+
+
+def _in_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
+    """The pages with a number for their `host` and their `shard`. Equal pages of a host have the same shard."""
     host, _, _ = url_parts(or_empty("url"))
-    rows = pages.select("page_id", F.col("url").cast("string"), or_empty("html").alias("html"), host.alias("host"))
+    host_key = F.when(host == "", F.xxhash64("page_id", "url", "html")).otherwise(F.xxhash64(host))
+    rows = pages.select("page_id", F.col("url").cast("string"), or_empty("html").alias("html"), host_key.alias("host"))
     n_shards = F.ceil(F.sum(F.octet_length("html") + _ROW_BYTES) / shard_bytes)
-    hosts = staged(rows.groupBy("host").agg(n_shards.alias("n_shards")))
-    draw = F.xxhash64("page_id", "url", "html")
-    shard = F.xxhash64("host", F.when(F.col("host") == "", draw).otherwise(F.pmod(draw, "n_shards")))
-    schema = StructType(rows.schema.fields[:2]).add("text", "string").add("n_repeated_blocks", "long")
+    large = staged(rows.groupBy("host").agg(n_shards.alias("n_shards")).where(F.col("n_shards") > 1))
+    return enrich(rows, large, "host", "left", spread_by="url").select(
+        *rows.columns,
+        F.xxhash64("host", F.pmod(F.xxhash64("html"), "n_shards")).alias("shard"),
+        F.isnotnull("n_shards").alias("is_divided"),
+    )
+
+
+def _host_wide_findings(pages: DataFrame, min_tokens: int) -> DataFrame:
+    """For each `shard`, the keys of its substrings and slots that are `repeated` or `template` in the whole host."""
+    reports, substrings = _count_substrings(pages, min_tokens)
+    findings = staged(_tell_shards(reports, substrings))
+    # A template outside marked articles goes whatever its slot, so other hosts need no count of slots.
+    hosts = substrings.where(F.col("repeated") | (F.col("template") & F.col("in_article"))).select("host").distinct()
+    if hosts.isEmpty():
+        return findings
+    chosen = enrich(pages, hosts, "host", "left_semi", spread_by="shard")
+    slots = staged(_per_shard(chosen, findings, min_tokens, _report_slots, StructType.fromDDL(_SLOT_REPORT)))
+    totals = slots.groupBy("host", "key").agg(*sums(*_SLOT_COUNTS))
+    return findings.union(staged(_tell_shards(slots, totals.withColumns(judge_slots(totals)._asdict()))))
+
+
+def _count_substrings(pages: DataFrame, min_tokens: int) -> tuple[DataFrame, DataFrame]:
+    """The shards' reports, and the verdicts on their totals.
+
+    What is on most pages of a host is on most pages of one of its shards. Shards report whatever is half that
+    frequent, so as a rule all of them count it. A host of which one did not is counted again, with nothing left out.
+    """
+
+    def report(rows: DataFrame, min_percent: int) -> DataFrame:
+        count = partial(_report_substrings, min_percent=min_percent)
+        return staged(_per_shard(rows, None, min_tokens, count, StructType.fromDDL(_SUBSTRING_REPORT)))
+
+    reports = report(pages, TEMPLATE_PERCENT // 2)
+    totals = _substring_totals(reports)
+    in_doubt = totals.where("is_undercounted").select("host").distinct()
+    if in_doubt.isEmpty():
+        return reports, totals
+    complete = report(enrich(pages, in_doubt, "host", "left_semi", spread_by="shard"), min_percent=0)
+    reports = enrich(reports, in_doubt, "host", "left_anti", spread_by="shard").unionByName(complete)
+    return reports, _substring_totals(reports)
+
+
+def _substring_totals(reports: DataFrame) -> DataFrame:
+    sizes = reports.where(F.isnull("key"))
+    hosts = staged(sizes.groupBy("host").agg(F.sum("n_pages").alias("host_pages"), F.count("*").alias("n_shards")))
+    flags = (F.max(name).alias(name) for name in ("in_article", "is_frequent"))
+    summed = (
+        reports.where(F.isnotnull("key"))
+        .groupBy("host", "key")
+        .agg(*sums("n_pages", "n_unmarked"), *flags, F.count("*").alias("n_reports"))
+        .where(F.col("is_frequent") | (F.col("n_unmarked") > 1))
+    )
+    totals = enrich(staged(summed), hosts, "host", spread_by="key")
+    is_undercounted = F.col("is_frequent") & (F.col("n_reports") < F.col("n_shards"))
+    verdicts = judge_substrings(totals, F.col("host_pages"))._asdict()
+    return totals.withColumns({**verdicts, "is_undercounted": is_undercounted})
+
+
+def _tell_shards(reports: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Each shard gets back only keys that it reported, so its own size bounds the lists."""
+    shared = verdicts.where(F.col("repeated") | F.col("template")).select("host", "key", *Sharing._fields)
+    return (
+        lookup(reports.select("host", "key", "shard"), shared, ["host", "key"], spread_by="shard")
+        .groupBy("shard")
+        .agg(*(F.collect_list(F.when(F.col(way), F.col("key"))).alias(way) for way in Sharing._fields))
+    )
+
+
+def _per_shard(
+    pages: DataFrame,
+    findings: DataFrame | None,
+    min_tokens: int,
+    function: Callable[[_Shard], Iterator[list]],
+    schema: StructType,
+) -> DataFrame:
+    """Bring each shard's pages and findings together. `function` yields lists of columns; `host` and `shard` follow."""
+    result = StructType(list(schema)).add("host", "long").add("shard", "long")
+    arrow_schema = to_arrow_schema(result)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for i in range(0, len(batch), 16) for row in batch.slice(i, 16).to_pylist())
+        for shard, members in groupby(rows, key=itemgetter("shard")):
+            places, listed, shared = {}, [], Sharing([], [])
+            for row in members:
+                if row["html"] is None:
+                    shared = Sharing(shared.repeated + row["repeated"], shared.template + row["template"])
+                else:
+                    listed.append((row["page_id"], row["url"], places.setdefault(row["html"], len(places))))
+                    host, is_divided = row["host"], row["is_divided"]
+            if listed:
+                known = Sharing(*(np.array(keys, np.int64) for keys in shared)) if is_divided else None
+                for columns in function(_Shard(HostPages(list(places), min_tokens), listed, known)):
+                    origin = [np.full(len(columns[0]), number) for number in (host, shard)]
+                    yield pa.record_batch([*columns, *origin], schema=arrow_schema)
+
     return (
-        enrich(rows, hosts, "host", spread_by="html")
-        .select(shard.alias("shard"), "page_id", "url", "html")
+        (pages if findings is None else pages.unionByName(findings, allowMissingColumns=True))
         .repartition(shuffle_width(pages.sparkSession), "shard")
         .sortWithinPartitions("shard")
-        .mapInArrow(partial(_extract_shards, min_tokens=min_tokens, schema=to_arrow_schema(schema)), schema)
-        .select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "n_repeated_blocks")
+        .mapInArrow(apply, result)
     )
 
 
-def _extract_shards(batches: Iterator[pa.RecordBatch], min_tokens: int, schema: pa.Schema) -> Iterator[pa.RecordBatch]:
-    def results() -> Iterator[tuple]:
-        rows = (tuple(value.as_py() for value in row) for batch in batches for row in zip(*batch.columns))
-        for _, shard in groupby(rows, key=itemgetter(0)):
-            counted = Counter(shard)
-            distinct = list({html for *_, html in counted})
-            extracted = dict(zip(distinct, _extract_site(distinct, min_tokens)))
-            yield from ((page_id, url, *extracted[html]) for _, page_id, url, html in counted.elements())
-
-    pending = results()
-    while part := list(islice(pending, _ROWS_PER_BATCH)):
-        yield pa.record_batch([list(column) for column in zip(*part)], schema=schema)
-
-
-def _extract_site(htmls: Sequence[str], min_tokens: int) -> Iterator[tuple[str, int]]:
-    pages = [read_blocks(html) for html in htmls]
-    page_offsets = offsets_of(np.array([len(blocks) for blocks in pages]))
-    is_boilerplate = _boilerplate(list(chain.from_iterable(pages)), page_offsets, min_tokens)
-    for blocks, removed in zip(pages, np.split(is_boilerplate, page_offsets[1:-1])):
-        unique = [block for block, is_gone in zip(blocks, removed) if not is_gone and block.zone <= Zone.ARTICLE]
-        innermost = max((block.zone for block in unique), default=Zone.UNMARKED)
-        yield "\n\n".join(block.text for block in unique if block.zone == innermost), int(removed.sum())
-
-
-def _boilerplate(blocks: Sequence[Block], page_offsets: np.ndarray, min_tokens: int) -> np.ndarray:
-    """Whether each block of a site's pages is part of what the site repeats."""
-    n_pages, page_of = len(page_offsets) - 1, owners(page_offsets)
-    if n_pages < 2:
-        return np.zeros(len(blocks), bool)
-    tokens = TextBlock.of(pa.array([part for block in blocks for part in (block.tags, block.text)])).words()
-    n_sharing = _pages_sharing(tokens._replace(offsets=tokens.offsets[2 * page_offsets]), min_tokens)
-    starts, ends = tokens.offsets[1::2], tokens.offsets[2::2]
-    n_words = ends - starts
-
-    def covered(min_pages: float) -> np.ndarray:
-        begun = offsets_of(n_sharing >= min_pages)
-        inside = offsets_of(begun[1:] > begun[np.maximum(0, np.arange(1, len(begun)) - min_tokens)])
-        return (inside[ends] - inside[starts] >= COVERED_BLOCK_SHARE * n_words) & (n_words > 0)
-
-    def share(part: np.ndarray, whole: np.ndarray | bool, group: np.ndarray) -> np.ndarray:
-        return (np.bincount(group, n_words * part) / np.maximum(1, np.bincount(group, n_words * whole)))[group]
-
-    slots = np.unique([block.slot for block in blocks], return_inverse=True)[1]
-    in_article = np.isin([block.zone for block in blocks], (Zone.MAIN, Zone.ARTICLE))
-    repeated = covered(2)
-    in_repeated_slot = repeated & (share(repeated, True, slots) >= COVERED_SLOT_SHARE)
-    on_most_pages = covered(max(MIN_TEMPLATE_PAGES, TEMPLATE_SHARE * n_pages))
-    inserted = in_article & in_repeated_slot & on_most_pages
-    # If that is most of an article, the article itself has been copied.
-    inserted &= share(inserted, in_article, page_of) < 0.5
-    return np.where(in_article, inserted, in_repeated_slot | on_most_pages)
-
-
-def _pages_sharing(pages: Words, min_tokens: int) -> np.ndarray:
-    """For each token, on how many pages the `min_tokens` tokens that start with it occur."""
-    index = SuffixArray.build(pages.separated(), depth=min_tokens)
-    offsets = pages.offsets + np.arange(len(pages.offsets))
-    # Suffixes that tie stay in the order of their positions, and so of their pages.
-    is_new_page = opens_run(index.ranks) | opens_run(owners(offsets)[index.order])
-    n_pages = np.empty(len(index.order), np.int64)
-    n_pages[index.order] = np.bincount(index.ranks[is_new_page])[index.ranks]
-    return np.delete(n_pages, offsets[1:] - 1)
+def _report_substrings(shard: _Shard, min_percent: int) -> Iterator[list]:
+    """The number of pages under a null key, then the frequent substrings and all on pages without a marked article."""
+    size = len(shard.pages)
+    yield [[None], [size], [0], [False], [False]]
+    keys, counts = shard.pages.substring_keys(), shard.pages.substring_counts()
+    is_wanted = (counts["n_unmarked"] > 0) | (100 * counts["n_pages"] >= min_percent * size)
+    chosen = np.flatnonzero(is_wanted & counts["is_first"] & (keys != 0))
+    n_pages, n_unmarked, in_article = (counts[name][chosen] for name in ("n_pages", "n_unmarked", "in_article"))
+    yield [keys[chosen], n_pages, n_unmarked, in_article, 100 * n_pages >= TEMPLATE_PERCENT * size]
+
+
+def _report_slots(shard: _Shard) -> Iterator[list]:
+    counts = shard.pages.slot_counts(shard.covered_blocks())
+    yield [shard.pages.slot_keys, *(counts[name] for name in _SLOT_COUNTS)]
+
+
+def _main_texts(shard: _Shard) -> Iterator[list]:
+    pages, blocks = shard.pages, shard.covered_blocks()
+    slots = judge_slots(pages.slot_counts(blocks)) if shard.findings is None else shard.found(pages.slot_keys)
+    extracted = list(pages.main_texts(blocks, slots))
+    rows = [(page_id, url, *extracted[place]) for page_id, url, place in shard.rows]
+    for part in bounded_slices(np.array([len(text) + _ROW_BYTES for _, _, text, _ in rows]), BLOCK_BYTES):
+        yield [list(column) for column in zip(*rows[part])]

@@ -10,6 +10,8 @@ from enum import IntEnum
 from html import unescape
 from typing import NamedTuple
 
+import xxhash
+
 # HTML elements by how they take part in a page's text.
 _BLOCKS = frozenset(
     """address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure
@@ -120,7 +122,8 @@ class _Reader:
         zone = _zone(name, values, parent.zone)
         if is_block:
             kind = re.sub(r"\d+", "", values.get("class", ""))
-            self._stack.append(_Element(name, zone, hash((parent.slot, name, kind)), len(self._stack)))
+            slot = xxhash.xxh3_64_intdigest(f"{name} {kind}".encode(), parent.slot) >> 1
+            self._stack.append(_Element(name, zone, slot, len(self._stack)))
         else:
             # Furniture inside a line of text cannot become a block of its own.
             zone = Zone.UNSEEN if zone == Zone.FURNITURE != parent.zone else zone
