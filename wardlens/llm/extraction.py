@@ -36,6 +36,9 @@ from wardlens.operators.skew import enrich, find_hot_keys, lookup, shuffle_width
 # What a page adds to a shard besides its own bytes, so that shards of empty pages have few rows too.
 _ROW_BYTES = 256
 
+# A host that outweighs an average task is divided for balance too, but into no smaller shards than this.
+_MIN_SHARD_BYTES = 2**17
+
 # From this many copies on, a page is spread over all tasks instead of going to its shard's.
 _MANY_COPIES = 1000
 
@@ -101,8 +104,10 @@ def _in_shards(pages: DataFrame, shard_bytes: int) -> DataFrame:
     host, _, _ = url_parts(or_empty("url"))
     host_key = F.when(host == "", F.xxhash64("page_id", "url", "html")).otherwise(F.xxhash64(host))
     rows = pages.select("page_id", F.col("url").cast("string"), or_empty("html").alias("html"), host_key.alias("host"))
-    n_shards = F.ceil(F.sum(F.octet_length("html") + _ROW_BYTES) / shard_bytes)
-    large = staged(rows.groupBy("host").agg(n_shards.alias("n_shards")).where(F.col("n_shards") > 1))
+    sizes = staged(rows.groupBy("host").agg(F.sum(F.octet_length("html") + _ROW_BYTES).alias("size")))
+    per_task = (sizes.agg(F.sum("size")).first()[0] or 0) // shuffle_width(pages.sparkSession)
+    n_shards = F.ceil(F.col("size") / min(shard_bytes, max(per_task, _MIN_SHARD_BYTES)))
+    large = sizes.where(n_shards > 1).select("host", n_shards.alias("n_shards"))
     return enrich(rows, large, "host", "left", spread_by="url").select(
         *rows.columns,
         F.xxhash64("host", F.pmod(F.xxhash64("html"), "n_shards")).alias("shard"),
