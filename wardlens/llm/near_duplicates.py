@@ -22,7 +22,7 @@ from wardlens.llm.columns import content_key, or_empty
 from wardlens.llm.components import connected_components
 from wardlens.llm.minhash import MinHash
 from wardlens.llm.staging import staged
-from wardlens.operators.skew import HotKeys, find_hot_keys, lookup, shuffle_width
+from wardlens.operators.skew import HotKeys, find_hot_keys, find_uneven_keys, lookup, shuffle_width
 
 BLOCK_BYTES = 4 * 2**20
 
@@ -77,7 +77,7 @@ def _component_id() -> Column:
 def _with_groups(docs: DataFrame, minhash: MinHash, block_bytes: int) -> DataFrame:
     """Add each text's key, its number of shingles, its component's first id, and whether it has that id itself."""
     keyed = docs.withColumn(_KEY, content_key(or_empty("text")))
-    hot = find_hot_keys(keyed, _KEY)
+    hot = find_uneven_keys(keyed, _KEY)
     sketch = per_text(partial(_sketch, minhash=minhash), or_empty("text"), _SKETCH_TYPE, _SIGNING_BYTES)
     nodes = staged(
         keyed.select(_KEY, "doc_id", sketch.alias("sketch"))
