@@ -17,6 +17,9 @@ _SETTINGS = {
     "spark.sql.execution.arrow.maxBytesPerBatch": "4000000",
 }
 
+# Hadoop's names for S3.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def staged(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """Write `rows` to the shared folder and read them from there.
@@ -35,5 +38,13 @@ def briefly_staged(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def file_system(location: str) -> tuple[fs.FileSystem, str]:
-    """PyArrow's file system and path for an absolute location as Spark writes it, without percent-encoding."""
-    return fs.FileSystem.from_uri(location if location.startswith("/") else quote(location, safe=":/@"))
+    """PyArrow's file system and path for an absolute location as Spark writes it."""
+    return fs.FileSystem.from_uri(arrow_uri(location))
+
+
+def arrow_uri(location: str) -> str:
+    """A location as PyArrow expects it: percent-encoded, and under its own name for the scheme."""
+    if location.startswith("/"):
+        return location
+    scheme, _, rest = location.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{quote(rest, safe=':/@')}"
