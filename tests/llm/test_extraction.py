@@ -74,6 +74,12 @@ def test_a_notice_on_just_two_pages_of_a_large_host_is_found(either):
     assert by_key(extracted, "page_id", "text") == {number: prose(number, 60) for number in range(60)}
 
 
+def test_a_short_last_block_stays_on_the_pages_of_a_large_host(spark):
+    rows = [(n, "http://big.test/", unmarked_page(n, prose(n, 60)) + f"<p>by author{n}</p>") for n in range(20)]
+    extracted = extract_main_text(table(spark, rows, PAGES), shard_bytes=5000)
+    assert by_key(extracted, "page_id", "text") == {n: f"{prose(n, 60)}\n\nby author{n}" for n in range(20)}
+
+
 def test_the_size_of_shards_does_not_change_the_result(spark):
     def marked_page(number, n_inserts):
         insert = f"<div>{prose('insert', 12)}</div>" * (number < n_inserts)

@@ -29,7 +29,7 @@ from wardlens.functions.columns import sums
 from wardlens.llm.arrays import bounded_slices
 from wardlens.llm.blocks import BLOCK_BYTES
 from wardlens.llm.columns import or_empty, url_parts
-from wardlens.llm.host_pages import TEMPLATE_PERCENT, HostPages, Sharing, judge_slots, judge_substrings
+from wardlens.llm.host_pages import NO_SUBSTRING, TEMPLATE_PERCENT, HostPages, Sharing, judge_slots, judge_substrings
 from wardlens.llm.staging import staged
 from wardlens.operators.skew import enrich, find_hot_keys, lookup, shuffle_width
 
@@ -217,7 +217,7 @@ def _report_substrings(shard: _Shard, min_percent: int) -> Iterator[list]:
     yield [[None], [size], [0], [False], [False]]
     keys, counts = shard.pages.substring_keys(), shard.pages.substring_counts()
     is_wanted = (counts["n_unmarked"] > 0) | (100 * counts["n_pages"] >= min_percent * size)
-    chosen = np.flatnonzero(is_wanted & counts["is_first"] & (keys != 0))
+    chosen = np.flatnonzero(is_wanted & counts["is_first"] & (keys != NO_SUBSTRING))
     n_pages, n_unmarked, in_article = (counts[name][chosen] for name in ("n_pages", "n_unmarked", "in_article"))
     yield [keys[chosen], n_pages, n_unmarked, in_article, 100 * n_pages >= TEMPLATE_PERCENT * size]
 

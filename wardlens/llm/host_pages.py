@@ -26,6 +26,9 @@ COVERED_SLOT_SHARE = 2 / 3
 TEMPLATE_PERCENT = 60
 MIN_TEMPLATE_PAGES = 3
 
+# The key of tokens too near the end of their page to start a substring. No slot has a negative key.
+NO_SUBSTRING = -1
+
 Counts = Mapping[str, np.ndarray] | DataFrame
 
 
@@ -72,11 +75,11 @@ class HostPages:
         return len(self._pages)
 
     def substring_keys(self) -> np.ndarray:
-        """A 64-bit hash of each substring that is the same in every task; 0 where the page ends too soon."""
+        """A 64-bit hash of each substring that is the same in every task, or `NO_SUBSTRING`."""
         ids, offsets, vocabulary = self._stream
         hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, vocabulary.to_pylist()), np.uint64, len(vocabulary))
         keys = window_hashes(np.pad(hashes[ids], (0, self.min_tokens - 1)), self.min_tokens).view(np.int64)
-        return np.where(np.arange(len(ids)) + self.min_tokens <= offsets[owners(offsets) + 1], keys, 0)
+        return np.where(np.arange(len(ids)) + self.min_tokens <= offsets[owners(offsets) + 1], keys, NO_SUBSTRING)
 
     def substring_counts(self) -> dict[str, np.ndarray]:
         """From the suffix array, for each substring: the `n_pages` that have it, `n_unmarked` among them, whether it
