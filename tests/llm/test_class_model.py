@@ -3,7 +3,7 @@
 import math
 import random
 from collections import Counter
-from itertools import cycle, islice, product
+from itertools import cycle, islice, pairwise, product
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +27,7 @@ TRAINING = [*((seed, sentence(seed)) for seed in range(150)), (150, prose(1, 40)
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_class_model(with_clashes(table(spark, TRAINING)), n_classes=6, words_alone=24, lexicon_words=26)
+    return train_class_model(with_clashes(table(spark, TRAINING)), n_classes=6, lexicon_words=26)
 
 
 def test_counts_and_base_scores(spark, model):
@@ -74,6 +74,33 @@ def test_scores_do_not_depend_on_the_size_of_the_lexicon(spark, model):
     assert scores[0] == pytest.approx(scores[1])
 
 
+def test_rare_words_with_one_ending_are_told_apart_by_their_own_neighbours(spark):
+    # Made up for the test: 10,000 words that end alike, each seen once in one of two frames.
+    frames = ["the {}ing sleeps", "we {}ing it"]
+    rows = [(n, frames[n % 2].format(n)) for n in range(10_000)]
+    trained = train_class_model(table(spark, rows))
+    probes = [(sign * n, frames[(n + (sign < 0)) % 2].format(n)) for n in range(9900, 10_000) for sign in (1, -1)]
+    scores = by_key(score_documents(table(spark, probes), trained), "doc_id", "score")
+    assert all(scores[n] > scores[-n] + 2 for n in range(9900, 10_000))
+
+
+def test_shards_and_joined_classes_agree_with_a_direct_count(spark):
+    trained = train_class_model(table(spark, TRAINING), n_classes=6, rounds=2, lexicon_words=10, shard_tokens=1000)
+    tables, known = trained.tables, {bytes(row.word).decode(): row for row in trained.word_counts.collect()}
+    assert set(known) == {word for _, text in TRAINING for word in words_of(text)}
+    bigrams, expected = np.zeros((6, 6)), []
+    for _, text in TRAINING:
+        words = [known[word] for word in words_of(text)]
+        expected.append(sum(math.log10(row["count"] - 0.75) - tables.log_class_weights[row["class"]] for row in words))
+        for step in pairwise([0, *(row["class"] for row in words), 0]):
+            bigrams[step] += 1
+            expected[-1] += tables.log_transitions[step]
+    weights = 10**tables.log_class_weights
+    transitions = (bigrams + 6 * weights / weights.sum()) / (bigrams.sum(axis=1, keepdims=True) + 6)
+    np.testing.assert_allclose(10**tables.log_transitions, transitions)
+    assert sorted(values(score_documents(table(spark, TRAINING), trained), "score")) == pytest.approx(sorted(expected))
+
+
 def test_empty_tables(spark, model):
     assert score_documents(table(spark, []), model).collect() == []
     untrained = train_class_model(table(spark, []), rounds=1)

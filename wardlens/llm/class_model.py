@@ -3,33 +3,34 @@
 P(word | previous word) = P(its class | the previous class) * P(word | its class). Tokens are the words between
 ASCII white space, with A to Z in lower case, and one end per text.
 
-Exchange clustering assigns the classes. A frequent word moves alone. Rare words have too few neighbours for
-that, so those with the same ending move together, which also gives unseen words a class. Every word keeps its
-own count in a table that stays distributed. Tasks get the most frequent ones, and the rest are joined.
+Exchange clustering gives every training word a class by its own neighbours. An unseen word takes the class that
+most training words with its ending have. Counts and classes are in a table that stays distributed. Tasks get those
+of the most frequent words, and the rest are joined.
 """
 
 import math
 from collections.abc import Iterator
 from functools import partial
-from itertools import islice
+from itertools import islice, repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from wardlens.llm.arrays import offsets_of, owners, value_counts
+from wardlens.llm.arrays import offsets_of, owners
 from wardlens.llm.blocks import TextBlock, Words, lists, per_text, structs, text_blocks
 from wardlens.llm.columns import or_empty
-from wardlens.llm.exchange import BOUNDARY, cluster_units
+from wardlens.llm.exchange import BOUNDARY, PIECES_TYPE, bigram_pieces, cluster_units
 from wardlens.llm.staging import staged
 from wardlens.operators.skew import lookup
 
 # Each known word gives up this much of its count to the unseen words with its ending.
 DISCOUNT = 0.75
 
-# After the boundary come the units of endings, and then those of single words.
+# In the tasks' tables the boundary is followed by the endings, and then by the words of the lexicon.
 _N_ENDINGS = 1021
 _FIRST_WORD_UNIT = 1 + _N_ENDINGS
 _ENDING_BYTES = 3
@@ -37,24 +38,28 @@ _ENDING_BYTES = 3
 # Longer words are never sent to the tasks, which bounds the size of the lexicon in bytes.
 _MAX_LEXICON_WORD_BYTES = 48
 
+# The seed of Spark's `xxhash64`, so that Python and Spark give a word the same hash.
+_HASH_SEED = 42
+
+# Stands for the class of a word that the lexicon lacks, until it is joined.
+_PENDING = -1
+
 _BLOCK_BYTES = 4 * 2**20
 _BLOCKS_COUNTED_TOGETHER = 8
 _SUMS_TYPE = """struct<n_tokens: long, n_known: long, log_counts: double, score: double,
-    other_words: array<struct<word: binary, times: long, log_unseen: double>>>"""
+    other_words: array<struct<word: binary, ending: int, before: int, after: int>>>"""
 
 
 class Lexicon(NamedTuple):
-    """The most frequent words with their counts, in descending order. The first `n_alone` are units of their own."""
+    """The most frequent words with their counts, in descending order."""
 
     words: pa.Array
     counts: np.ndarray
-    n_alone: int
 
     def units_of(self, words: Words) -> tuple[np.ndarray, np.ndarray]:
-        """For each distinct word, its unit and its count, which is 0 if the lexicon lacks it."""
+        """For each distinct word, its place in the tables and its count; if the lexicon lacks it, its ending and 0."""
         ranks = words.ids_in(self.words)
-        is_alone = (ranks >= 0) & (ranks < self.n_alone)
-        units = np.where(is_alone, _FIRST_WORD_UNIT + ranks, _endings(words.vocabulary))
+        units = np.where(ranks >= 0, _FIRST_WORD_UNIT + ranks, _endings(words.vocabulary))
         return units, np.append(self.counts, 0)[ranks]
 
 
@@ -70,7 +75,7 @@ class ClassTables(NamedTuple):
 
 
 class ClassModel(NamedTuple):
-    """`word_counts` has each training word once. `n_tokens` and `n_distinct` count the end of a text too."""
+    """`word_counts` has each training word's count and class. `n_tokens` and `n_distinct` count a text's end too."""
 
     tables: ClassTables
     word_counts: DataFrame
@@ -79,16 +84,16 @@ class ClassModel(NamedTuple):
 
 
 def train_class_model(
-    docs: DataFrame, n_classes: int = 32, words_alone: int = 8192, rounds: int = 6, lexicon_words: int = 200_000
+    docs: DataFrame, n_classes: int = 32, *, rounds: int = 6, lexicon_words: int = 200_000, shard_tokens: int = 2**20
 ) -> ClassModel:
     """Learn from every token and bigram in the `text` of `docs`.
 
-    The `words_alone` most frequent words are clustered one by one; ties go by their bytes. `lexicon_words`
-    bounds what is sent to the tasks and never changes a score. A null text is empty, a repeated row counts
-    again, and an empty table gives a model to which every word is unseen.
+    Every word is clustered, in one shard for each `shard_tokens` tokens. `lexicon_words` bounds what is sent to
+    the tasks and never changes a score. A null text is empty, a repeated row counts again, and an empty table
+    gives a model to which every word is unseen.
     """
-    if n_classes < 2 or lexicon_words < words_alone:
-        raise ValueError("there must be two classes at least, and the lexicon must hold the words that move alone")
+    if n_classes < 2 or shard_tokens < 1:
+        raise ValueError("there must be two classes at least, and a shard must hold a token")
     texts = docs.select(or_empty("text").alias("text"))
     n_texts = texts.count()
     word_counts = staged(
@@ -96,22 +101,24 @@ def train_class_model(
         .groupBy("word")
         .agg(F.max("ending").alias("ending"), F.sum("count").alias("count"))
     )
-    frequent = _most_frequent(word_counts.where(F.length("word") <= _MAX_LEXICON_WORD_BYTES), lexicon_words)
-    n_alone = min(words_alone, len(frequent))
-    lexicon = Lexicon(frequent["word"].combine_chunks().cast(pa.large_binary()), frequent["count"].to_numpy(), n_alone)
+    n_tokens = n_texts + (word_counts.agg(F.sum("count")).first()[0] or 0)
+    n_shards = 1 + n_tokens // shard_tokens
+    pieces = texts.mapInArrow(partial(_count_bigrams, n_shards=n_shards), PIECES_TYPE)
+    hashed = word_counts.withColumn("unit", F.shiftrightunsigned(F.xxhash64("word"), 1))
+    leaders = [row.unit for row in hashed.orderBy(F.desc("count"), "word").select("unit").take(n_classes - 2)]
+    unit_classes, class_bigrams = cluster_units(pieces, n_shards, leaders, n_classes, rounds)
+    word_counts = staged(hashed.join(unit_classes, "unit").drop("unit"))
 
-    alone = Lexicon(pa.concat_arrays([lexicon.words[:n_alone]]), lexicon.counts[:n_alone], n_alone)
-    bigrams = texts.mapInArrow(partial(_count_bigrams, lexicon=alone), "left int, right int, count long")
-    bigrams = bigrams.groupBy("left", "right").agg(F.sum("count").alias("count"))
-    classes, class_bigrams = cluster_units(bigrams, _FIRST_WORD_UNIT + n_alone, n_classes, rounds)
-
-    distinct = np.zeros(_FIRST_WORD_UNIT)
-    for ending, count in word_counts.groupBy("ending").count().collect():
-        distinct[ending] = count
-    n_distinct = int(distinct.sum()) + (n_texts > 0)
-    distinct -= np.bincount(frequent["ending"][:n_alone].to_numpy(), minlength=_FIRST_WORD_UNIT)
-    tables = ClassTables(lexicon, n_texts, classes, *_smooth(classes, class_bigrams), np.log10(1 + DISCOUNT * distinct))
-    return ClassModel(tables, word_counts.drop("ending"), int(class_bigrams.sum()), n_distinct)
+    frequent = _most_frequent(word_counts.where(F.length("word") <= _MAX_LEXICON_WORD_BYTES), lexicon_words)
+    lexicon = Lexicon(frequent["word"].combine_chunks().cast(pa.large_binary()), frequent["count"].to_numpy())
+    cells = word_counts.groupBy("ending", "class").count().toArrow()
+    distinct = np.zeros((_FIRST_WORD_UNIT, n_classes))
+    distinct[cells["ending"].to_numpy(), cells["class"].to_numpy()] = cells["count"].to_numpy()
+    ending_classes, unseen_weights = _ending_classes(distinct), 1 + DISCOUNT * distinct.sum(axis=1)
+    extra = np.bincount(ending_classes, unseen_weights, n_classes) - DISCOUNT * distinct.sum(axis=0)
+    classes = np.append(ending_classes, frequent["class"].to_numpy()).astype(np.int32)
+    tables = ClassTables(lexicon, n_texts, classes, *_smooth(class_bigrams, extra), np.log10(unseen_weights))
+    return ClassModel(tables, word_counts.drop("ending"), n_tokens, int(distinct.sum()) + (n_texts > 0))
 
 
 def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
@@ -128,13 +135,7 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     sums = per_text(partial(_score_block, tables=model.tables), or_empty("text"), _SUMS_TYPE, _BLOCK_BYTES)
     rows = docs.select("doc_id", sums.alias("sums"))
     rows = staged(rows.select("doc_id", "sums.*", F.monotonically_increasing_id().alias("row")))
-    count, times = F.col("count"), F.col("times")
-    joined = lookup(rows.select("row", F.inline("other_words")), model.word_counts, "word", "left", spread_by="row")
-    rest = joined.groupBy("row").agg(
-        F.sum(F.when(count > 0, times)).alias("more_known"),
-        F.sum(times * F.log10(count + 1)).alias("more_counts"),
-        F.sum(times * F.coalesce(F.log10(count - DISCOUNT), "log_unseen")).alias("more_score"),
-    )
+    rest = _score_other_words(rows, model)
     n_tokens, score = F.col("n_tokens"), F.col("score") + F.zeroifnull("more_score")
     log_total = math.log10(model.n_tokens + model.n_distinct + 1)
     return rows.join(rest, "row", "left").select(
@@ -147,6 +148,29 @@ def score_documents(docs: DataFrame, model: ClassModel) -> DataFrame:
     )
 
 
+def _score_other_words(rows: DataFrame, model: ClassModel) -> DataFrame:
+    """For each `row`, the terms of the tokens that the lexicon lacks: their weights, and the steps to and from them."""
+    tables, count, ending = model.tables, F.col("count"), F.col("ending")
+    transitions = F.lit(tables.log_transitions.ravel())
+
+    def step(left: Column, right: Column) -> Column:
+        return transitions[left * len(tables.log_transitions) + right]
+
+    tokens = rows.select("row", F.posexplode("other_words")).select("row", "pos", "col.*")
+    joined = lookup(tokens, model.word_counts, "word", "left", spread_by="row")
+    joined = joined.withColumn("class", F.coalesce("class", F.lit(tables.classes[:_FIRST_WORD_UNIT])[ending]))
+    joined = joined.withColumn("last_class", F.lag("class").over(Window.partitionBy("row").orderBy("pos")))
+    own, before, after = F.col("class"), F.col("before"), F.col("after")
+    entering = step(F.when(before == _PENDING, F.col("last_class")).otherwise(before), own)
+    leaving = F.when(after == _PENDING, 0.0).otherwise(step(own, after))
+    weight = F.coalesce(F.log10(count - DISCOUNT), F.lit(tables.log_unseen_weights)[ending])
+    return joined.groupBy("row").agg(
+        F.count("count").alias("more_known"),
+        F.sum(F.log10(count + 1)).alias("more_counts"),
+        F.sum(entering + leaving + weight - F.lit(tables.log_class_weights)[own]).alias("more_score"),
+    )
+
+
 def _most_frequent(word_counts: DataFrame, n_words: int) -> pa.Table:
     """A histogram of the counts tells the least that qualifies, so that only about `n_words` rows are sorted."""
     histogram = word_counts.groupBy("count").agg(F.count("*").alias("words")).orderBy(F.desc("count"))
@@ -178,31 +202,39 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         )
 
 
-def _count_bigrams(batches: Iterator[pa.RecordBatch], lexicon: Lexicon) -> Iterator[pa.RecordBatch]:
-    n_units = _FIRST_WORD_UNIT + lexicon.n_alone
-
-    def pairs_in(block: TextBlock) -> np.ndarray:
+def _count_bigrams(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    def tokens_in(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
         words = block.words()
-        units = _with_ends(lexicon.units_of(words)[0], words)
-        return (np.roll(units, 1) * n_units + units).astype(np.min_scalar_type(n_units**2))
+        spellings = words.vocabulary.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(xxhash.xxh64_intdigest, spellings, repeat(_HASH_SEED)), np.uint64, len(spellings))
+        places = _with_ends(np.arange(1, len(hashes) + 1, dtype=np.int32), words)
+        return np.append(BOUNDARY, (hashes >> 1).astype(np.int64)), places
+
+    pending = map(tokens_in, text_blocks(batches, _BLOCK_BYTES))
+    while blocks := list(islice(pending, _BLOCKS_COUNTED_TOGETHER)):
+        vocabularies, places = zip(*blocks)
+        units, merged = np.unique(np.concatenate(vocabularies), return_inverse=True)
+        starts = offsets_of(np.array(list(map(len, vocabularies))))
+        tokens = np.concatenate([merged[start:][each] for start, each in zip(starts, places)])
+        yield from bigram_pieces(tokens, units, n_shards)
+
 
-    pending = map(pairs_in, text_blocks(batches, _BLOCK_BYTES))
-    while pairs := list(islice(pending, _BLOCKS_COUNTED_TOGETHER)):
-        distinct, counts = value_counts(np.concatenate(pairs))
-        left, right = np.divmod(distinct, n_units)
-        yield pa.record_batch({"left": left.astype(np.int32), "right": right.astype(np.int32), "count": counts})
+def _ending_classes(distinct: np.ndarray) -> np.ndarray:
+    """The class (column) with the most words of each ending (row), or with the most of all if no word has it."""
+    votes = np.where(distinct.any(axis=1, keepdims=True), distinct, distinct.sum(axis=0))
+    return np.append(BOUNDARY, 1 + votes[1:, 1:].argmax(axis=1))
 
 
-def _smooth(classes: np.ndarray, class_bigrams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def _smooth(class_bigrams: np.ndarray, extra: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Log probabilities of transitions, and the log of the sum of the weights of each class's words.
 
-    A known word weighs its discounted count. The unseen words of an ending weigh 1, and what the rare words
-    with that ending gave up. Transitions are drawn towards the classes' weights, by one count per class.
+    A known word weighs its discounted count. The unseen words of an ending weigh 1, and what the known words
+    with that ending gave up. `extra` is what that adds to each class's count. Transitions are drawn towards
+    the classes' weights, by one count per class.
     """
     n_classes = len(class_bigrams)
     totals = class_bigrams.sum(axis=1)
-    extra = np.where(np.arange(len(classes)) < _FIRST_WORD_UNIT, 1, -DISCOUNT)
-    weights = totals + np.bincount(classes, extra, n_classes)
+    weights = totals + extra
     transitions = (class_bigrams + n_classes * weights / weights.sum()) / (totals[:, None] + n_classes)
     # A class without units has neither, and is never looked up.
     with np.errstate(divide="ignore"):
@@ -210,24 +242,27 @@ def _smooth(classes: np.ndarray, class_bigrams: np.ndarray) -> tuple[np.ndarray,
 
 
 def _score_block(block: TextBlock, tables: ClassTables) -> pa.Array:
-    """Sum all terms of each text's scores, but for the weights of the words that the lexicon lacks."""
+    """Sum all terms of each text's scores, but for those that involve a word that the lexicon lacks."""
     words = block.words()
-    n_texts, n_distinct, text_of = len(block.lengths), len(words.vocabulary), owners(words.offsets)
+    n_texts, text_of = len(block.lengths), owners(words.offsets)
     units, counts = tables.lexicon.units_of(words)
     classes, is_listed = tables.classes[units], counts > 0
 
     def total(per_word: np.ndarray) -> np.ndarray:
         return np.bincount(text_of, per_word[words.ids], n_texts)
 
-    path = _with_ends(classes, words)
-    steps = tables.log_transitions[np.roll(path, 1), path]
-    emissions = np.log10(np.where(is_listed, counts - DISCOUNT, 1)) - tables.log_class_weights[classes]
-    pairs, times = value_counts((text_of * n_distinct + words.ids)[~is_listed[words.ids]])
-    text, word = np.divmod(pairs, max(1, n_distinct))
+    path = _with_ends(np.where(is_listed, classes, _PENDING), words)
+    previous = np.roll(path, 1)
+    steps = np.where((previous == _PENDING) | (path == _PENDING), 0, tables.log_transitions[previous, path])
+    weights = np.log10(np.where(is_listed, counts - DISCOUNT, 1))
+    emissions = np.where(is_listed, weights - tables.log_class_weights[classes], 0)
+    unlisted = np.flatnonzero(~is_listed[words.ids])
+    text, word = text_of[unlisted], words.ids[unlisted]
     others = structs(
         word=words.vocabulary.take(word).cast(pa.binary()),
-        times=times,
-        log_unseen=tables.log_unseen_weights[units[word]],
+        ending=units[word].astype(np.int32),
+        before=previous[unlisted + text],
+        after=path[unlisted + text + 1],
     )
     return structs(
         n_tokens=np.diff(words.offsets) + 1,

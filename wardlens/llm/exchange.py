@@ -1,42 +1,80 @@
 """Distributed exchange clustering (Martin, Liermann and Ney, 1998; Uszkoreit and Brants, 2008).
 
 Units, such as words, are put into classes so that a bigram model of classes gives the corpus the highest
-likelihood. Each task holds some units with their neighbours, and moves them one by one to the class that
-gains most. Tasks see each other's moves only in the next round, so only half of the units move in one.
+likelihood. A unit is a 63-bit hash. Each shard holds a range of units with their neighbours, and moves each to
+the class that gains most. Shards see each other's moves only in the next round, so only half of the units move in one.
+
+The classes stay distributed. Being neighbours is mutual, so a shard knows which of its units each other shard
+needs, and sends it just their classes. In the order of their senders, these line up with the units it knows.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import ExitStack
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from wardlens.llm.staging import briefly_staged
+from wardlens.llm.arrays import bounded_slices, opens_run, owners, sort_order, value_counts
+from wardlens.llm.staging import briefly_staged, staged
 
 # This unit stands between texts. It is alone in the class of the same number.
 BOUNDARY = 0
 
+PIECES_TYPE = "shard long, bigrams binary"
+
+# Rare units hardly change the counts, so their gains are worked out together: for this many at most, and no
+# more than make up this share of an average class. Each still goes to its own best class.
+_BATCH_UNITS = 512
+_BATCH_SHARE = 1 / 64
+
+# A smaller gain in log-likelihood is taken for rounding noise.
+_NOISE = 1e-6
+
+_MERGED_ROWS = 2**20
+_GRAPH_TYPE = "shard long, units binary, links binary, readers binary, classes binary"
+_CLASSES_TYPE = "shard long, sender long, classes binary"
+
 
-def cluster_units(bigrams: DataFrame, n_units: int, n_classes: int, rounds: int) -> tuple[np.ndarray, np.ndarray]:
-    """The class of each unit, and how often each class (row) is followed by each (column).
+def bigram_pieces(tokens: np.ndarray, units: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Count the bigrams of some texts, and address each to the shards of both of its units.
 
-    `bigrams` has one row for each `left` and `right` unit that occur together, with their `count`. Of the
-    assignments after each round, the likeliest is returned.
+    `tokens` are places in the ascending `units`, with the boundary after each text.
     """
-    classes = 1 + np.arange(n_units) % (n_classes - 1)
-    classes[BOUNDARY] = BOUNDARY
-    with briefly_staged(_neighbours(bigrams)) as units:
-        history = [(classes, _class_bigrams(units, classes, n_classes))]
+    for follows in (False, True):
+        pairs, times = value_counts(tokens * len(units) + np.roll(tokens, -1 if follows else 1))
+        shards, parts = _runs(_shard_of(units, n_shards)[pairs // len(units)])
+        pieces = []
+        for part in parts:
+            own, other = np.divmod(pairs[part], len(units))
+            side = np.full(len(own), follows)
+            pieces.append(_packed(unit=units[own], other=units[other], follows=side, times=times[part]))
+        yield pa.record_batch({"shard": shards, "bigrams": pieces})
+
+
+def cluster_units(
+    pieces: DataFrame, n_shards: int, leaders: Sequence[int], n_classes: int, rounds: int
+) -> tuple[DataFrame, np.ndarray]:
+    """The `class` of each `unit`, and how often each class (row) is followed by each (column).
+
+    `pieces` come from `bigram_pieces`. Up to `n_classes - 2` `leaders` start in classes of their own, and all
+    other units in one. Of the assignments after each round, the likeliest is returned.
+    """
+    with ExitStack() as stack:
+        graph = stack.enter_context(briefly_staged(_graph(pieces, n_shards, leaders, n_classes)))
+        classes = graph.select("shard", F.col("shard").alias("sender"), "classes")
+        history = [(classes, _class_bigrams(graph, classes, n_classes))]
         for number in range(rounds):
             classes, counts = history[-1]
-            movable = units.where((F.col("unit") % 2 == number % 2) & (F.col("unit") != BOUNDARY))
-            moves = movable.mapInArrow(partial(_exchange, classes=classes, counts=counts), "unit long, class long")
-            moved, classes = moves.toArrow(), classes.copy()
-            classes[moved["unit"].to_numpy()] = moved["class"].to_numpy()
-            history.append((classes, _class_bigrams(units, classes, n_classes)))
-    return max(history, key=lambda state: log_likelihood(state[1]))
+            move = partial(_move_and_tell, counts=counts, turn=number % 2)
+            moved = _per_shard(graph, ["shard", "links", "readers"], classes, n_classes, move, _CLASSES_TYPE)
+            classes = stack.enter_context(briefly_staged(moved))
+            history.append((classes, _class_bigrams(graph, classes, n_classes)))
+        classes, counts = max(history, key=lambda state: log_likelihood(state[1]))
+        return staged(_per_shard(graph, ["units"], classes, n_classes, _own_classes, "unit long, class int")), counts
 
 
 def log_likelihood(counts: np.ndarray) -> float:
@@ -48,71 +86,215 @@ def _n_log_n(counts: np.ndarray) -> np.ndarray:
     return counts * np.log(np.maximum(counts, 1))
 
 
-def _neighbours(bigrams: DataFrame) -> DataFrame:
-    """One row per unit. Its list has each unit twice at most, however large the corpus."""
-    sides = [
-        F.struct(F.col(own).alias("unit"), F.col(other).alias("other"), F.lit(follows).alias("follows"))
-        for own, other, follows in (("left", "right", 1), ("right", "left", 0))
-    ]
-    entries = bigrams.select(F.inline(F.array(*sides)), "count")
-    return entries.groupBy("unit").agg(F.collect_list(F.struct("other", "follows", "count")).alias("neighbours"))
+def _shard_of(units: np.ndarray, n_shards: int) -> np.ndarray:
+    return (units >> 32) * n_shards >> 31
+
+
+def _runs(values: np.ndarray) -> tuple[np.ndarray, list[slice]]:
+    starts = np.flatnonzero(opens_run(values))
+    return values[starts], list(map(slice, starts, [*starts[1:], len(values)]))
+
+
+def _packed(**columns: np.ndarray) -> bytes:
+    """A compressed table as one value, which Spark moves far faster than its rows."""
+    batch, sink = pa.record_batch(columns), pa.BufferOutputStream()
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    with pa.ipc.new_stream(sink, batch.schema, options=options) as writer:
+        writer.write_batch(batch)
+    return sink.getvalue().to_pybytes()
+
+
+def _unpacked(value: pa.Scalar) -> pa.Table:
+    return pa.ipc.open_stream(value.as_buffer(), options=pa.ipc.IpcReadOptions(use_threads=False)).read_all()
+
+
+def _columns(value: pa.Scalar) -> list[np.ndarray]:
+    return [column.to_numpy() for column in _unpacked(value).columns]
+
+
+def _graph(pieces: DataFrame, n_shards: int, leaders: Sequence[int], n_classes: int) -> DataFrame:
+    """One row per shard. Pieces are added up as they arrive, so a task's memory follows the distinct bigrams."""
+
+    def summed(tables: list[pa.Table]) -> pa.Table:
+        groups = pa.concat_tables(tables).group_by(["unit", "other", "follows"], use_threads=False)
+        return groups.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
 
+    def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_new = [], 0
+        for batch in batches:
+            shard = batch["shard"][0].as_py()
+            for piece in batch["bigrams"]:
+                if n_new > _MERGED_ROWS and n_new > len(held[0]):
+                    held, n_new = [summed(held)], 0
+                held.append(_unpacked(piece))
+                n_new += len(held[-1])
+        held = [summed(held)]
+        row = _lay_out(held.pop(), shard, n_shards, leaders, n_classes)
+        # Workers are reused, and Arrow would keep the memory of the largest shard through all later steps.
+        pa.default_memory_pool().release_unused()
+        yield pa.RecordBatch.from_pylist([row])
 
-def _each_unit(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
-    for batch in batches:
-        for unit, neighbours in zip(batch["unit"].to_pylist(), batch["neighbours"]):
-            yield unit, *(field.to_numpy() for field in neighbours.values.flatten())
+    return pieces.groupBy("shard").applyInArrow(gather, _GRAPH_TYPE)
 
 
-def _by_class(classes: np.ndarray, follows: np.ndarray, times: np.ndarray, n_classes: int) -> np.ndarray:
-    """Two rows: how often each class comes before a unit, and how often after it."""
-    return np.bincount(follows * n_classes + classes, times, 2 * n_classes).reshape(2, n_classes)
+def _lay_out(
+    bigrams: pa.Table, shard: int, n_shards: int, leaders: Sequence[int], n_classes: int
+) -> dict[str, int | bytes]:
+    """A shard knows its own `units` and their neighbours by their places in ascending order.
+
+    `links` are the bigrams of its units, the most frequent unit first. `readers` tells which shards know each of
+    its units, and `classes` are those that the known units start in.
+    """
+    known, _ = value_counts(np.concatenate([bigrams[name].unique() for name in ("unit", "other")]))
+    own, other = (pc.index_in(bigrams[name], value_set=pa.array(known)).to_numpy() for name in ("unit", "other"))
+    follows, times = bigrams["follows"].to_numpy(), bigrams["times"].to_numpy()
+    sizes = np.bincount(own, times).astype(np.int64)
+    order = sort_order(sort_order(sort_order(sizes.max() - sizes))[own])
+    homes = _shard_of(known, n_shards)
+    places = np.flatnonzero(homes == shard)
+    needs, _ = value_counts(np.append(homes[other] * len(known) + own, shard * len(known) + places))
+    ranks = pc.index_in(known, value_set=pa.array(leaders, pa.int64())).fill_null(-1).to_numpy()
+    classes = np.where(known == BOUNDARY, BOUNDARY, 2 + ranks)
+    return {
+        "shard": shard,
+        "units": _packed(unit=known[places], place=places),
+        "links": _packed(own=own[order], other=other[order], follows=follows[order], times=times[order]),
+        "readers": _packed(reader=needs // len(known), place=(needs % len(known)).astype(np.int32)),
+        "classes": classes.astype(np.min_scalar_type(n_classes)).tobytes(),
+    }
+
+
+def _per_shard(
+    graph: DataFrame,
+    columns: Sequence[str],
+    classes: DataFrame,
+    n_classes: int,
+    function: Callable[..., pa.Table],
+    schema: str,
+) -> DataFrame:
+    """Call `function` with the classes of the units that a shard knows, and with its `columns` of the graph."""
+
+    def apply(rows: pa.Table) -> pa.Table:
+        first, *told = np.argsort(rows["sender"].to_numpy())
+        messages = rows["classes"].to_pylist()
+        known = np.frombuffer(b"".join(messages[row] for row in told), np.min_scalar_type(n_classes))
+        result = function(known.astype(np.int64), *(rows[name][first] for name in columns))
+        pa.default_memory_pool().release_unused()
+        return result
+
+    shards = graph.select(*dict.fromkeys(["shard", *columns]), F.lit(-1).alias("sender"))
+    return shards.unionByName(classes, allowMissingColumns=True).groupBy("shard").applyInArrow(apply, schema)
+
+
+def _own_classes(classes: np.ndarray, units: pa.Scalar) -> pa.Table:
+    unit, place = _columns(units)
+    return pa.table({"unit": unit, "class": classes[place].astype(np.int32)})
+
+
+def _tally(rows: np.ndarray, columns: np.ndarray, times: np.ndarray, shape: tuple[int, int]) -> np.ndarray:
+    return np.bincount(rows * shape[1] + columns, times, shape[0] * shape[1]).reshape(shape)
 
 
-def _class_bigrams(units: DataFrame, classes: np.ndarray, n_classes: int) -> np.ndarray:
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counts = np.zeros((n_classes, n_classes))
-        for unit, others, follows, times in _each_unit(batches):
-            counts[classes[unit]] += _by_class(classes[others], follows, times, n_classes)[1]
-        yield pa.record_batch({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
+def _class_bigrams(graph: DataFrame, classes: DataFrame, n_classes: int) -> np.ndarray:
+    def count(known: np.ndarray, links: pa.Scalar) -> pa.Table:
+        own, other, follows, times = _columns(links)
+        counts = _tally(known[own], known[other], times * follows, (n_classes, n_classes))
+        return pa.table({"cell": np.flatnonzero(counts), "count": counts[counts > 0]})
 
-    # The number of units bounds the size of their table, and so the number of tasks that report here.
-    cells = units.mapInArrow(count, "cell long, count double").toArrow()
+    counted = _per_shard(graph, ["links"], classes, n_classes, count, "cell long, count double")
+    with briefly_staged(counted.groupBy("cell").agg(F.sum("count").alias("count"))) as summed:
+        cells = summed.toArrow()
     totals = np.bincount(cells["cell"].to_numpy(), cells["count"].to_numpy(), n_classes**2)
     return totals.reshape(n_classes, n_classes).astype(np.float64)
 
 
-def _exchange(batches: Iterator[pa.RecordBatch], classes: np.ndarray, counts: np.ndarray) -> Iterator[pa.RecordBatch]:
-    current, counts = classes.copy(), counts.copy()
-    totals = counts.sum(axis=1)
-    for unit, others, follows, times in _each_unit(batches):
-        is_self = others == unit
-        before, after = _by_class(current[others], follows, times * ~is_self, len(counts))
-        loops = times[is_self].sum() / 2
-        _shift(counts, totals, current[unit], -before, -after, -loops)
-        gains = _gains(counts, totals, before, after, loops)
-        gains[BOUNDARY] = -np.inf
-        current[unit] = gains.argmax()
-        _shift(counts, totals, current[unit], before, after, loops)
-    moved = np.flatnonzero(current != classes)
-    yield pa.record_batch({"unit": moved, "class": current[moved]})
-
-
-def _shift(
-    counts: np.ndarray, totals: np.ndarray, to: int, before: np.ndarray, after: np.ndarray, loops: float
-) -> None:
-    """Add a unit's bigrams to the class `to`. `loops` counts those with itself."""
-    counts[:, to] += before
-    counts[to] += after
-    counts[to, to] += loops
-    totals[to] += after.sum() + loops
-
-
-def _gains(counts: np.ndarray, totals: np.ndarray, before: np.ndarray, after: np.ndarray, loops: float) -> np.ndarray:
-    """For every class, how much `_shift` to it would raise the log-likelihood."""
-    now, own = _n_log_n(counts), counts.diagonal()
-    rows = (_n_log_n(counts + after) - now).sum(axis=1)
-    columns = (_n_log_n(counts + before[:, None]) - now).sum(axis=0)
+def _move_and_tell(
+    classes: np.ndarray, shard: pa.Scalar, links: pa.Scalar, readers: pa.Scalar, counts: np.ndarray, turn: int
+) -> pa.Table:
+    own, *rest = _columns(links)
+    movable = (own % 2 == turn) & (classes[own] != BOUNDARY)
+    classes = _exchange(classes, counts, *(column[movable] for column in (own, *rest)))
+    reader, place = _columns(readers)
+    told = classes[place].astype(np.min_scalar_type(len(counts)))
+    shards, parts = _runs(reader)
+    messages = [told[part].tobytes() for part in parts]
+    return pa.table({"shard": shards, "sender": np.full(len(shards), shard.as_py()), "classes": messages})
+
+
+def _exchange(
+    classes: np.ndarray, counts: np.ndarray, own: np.ndarray, other: np.ndarray, follows: np.ndarray, times: np.ndarray
+) -> np.ndarray:
+    """The classes after each unit in `own` has gone to its best one."""
+    classes = classes.copy()
+    offsets = np.append(np.flatnonzero(opens_run(own)), len(own))
+    units, rank = own[offsets[:-1]], owners(offsets)
+    left, right = np.where(follows, own, other), np.where(follows, other, own)
+    loops, apart = np.bincount(rank, times * (own == other)) / 2, times * (own != other)
+    limit = int(_BATCH_SHARE * counts.sum() / len(counts))
+    weights = np.maximum(np.bincount(rank, times * follows).astype(np.int64), 1 + limit // _BATCH_UNITS)
+    is_moving = np.zeros(len(classes), bool)
+    pending = list(bounded_slices(weights, limit))[::-1]
+    while pending:
+        batch = pending.pop()
+        moving, part = units[batch], slice(offsets[batch.start], offsets[batch.stop])
+        sides = 2 * (rank[part] - batch.start) + follows[part]
+        around = _tally(sides, classes[other[part]], apart[part], (2 * len(moving), len(counts)))
+        old = classes[moving]
+        gains = _gains(counts, old, around[::2], around[1::2], loops[batch])
+        gains[:, BOUNDARY] = -np.inf
+        promised = gains.max(axis=1) - gains[np.arange(len(old)), old]
+        if promised.max() <= _NOISE:
+            continue
+        # A bigram of two moving units is listed under both.
+        is_moving[moving] = True
+        once = times[part] * (follows[part] | ~is_moving[other[part]])
+        is_moving[moving] = False
+        changed = counts - _tally(classes[left[part]], classes[right[part]], once, counts.shape)
+        classes[moving] = np.where(promised > _NOISE, gains.argmax(axis=1), old)
+        changed += _tally(classes[left[part]], classes[right[part]], once, counts.shape)
+        if len(moving) == 1 or log_likelihood(changed) - log_likelihood(counts) >= promised.sum() / 2:
+            counts = changed
+        else:
+            # The moves spoil each other, as when all choose one empty class, so they are tried in halves.
+            classes[moving], middle = old, (batch.start + batch.stop) // 2
+            pending += [slice(middle, batch.stop), slice(batch.start, middle)]
+    return classes
+
+
+def _gains(counts: np.ndarray, old: np.ndarray, before: np.ndarray, after: np.ndarray, loops: np.ndarray) -> np.ndarray:
+    """For each unit (row), taken out of its `old` class, how much each class (column) would raise the log-likelihood.
+
+    `before` and `after` count the classes of its neighbours, and `loops` its bigrams with itself.
+    """
+    gains = _row_gains(counts, old, before, after, loops) + _row_gains(counts.T, old, after, before, loops)
     # A class's row and column meet in one cell, which takes both changes at once.
-    meeting = _n_log_n(own + before + after + loops) - _n_log_n(own + before) - _n_log_n(own + after) + now.diagonal()
-    return rows + columns + meeting - 2 * (_n_log_n(totals + after.sum() + loops) - _n_log_n(totals))
+    unit, new = np.nonzero((before * after > 0) | (loops[:, None] > 0))
+    into, out = before[unit, new], after[unit, new]
+    both = into + out + loops[unit]
+    own = counts[new, new] - (new == old[unit]) * both
+    gains[unit, new] += _growth(own + into, both - into) - _growth(own, out)
+    totals, sizes = counts.sum(axis=1), after.sum(axis=1) + loops
+    distinct, kind = np.unique(sizes, return_inverse=True)
+    losses = _growth(totals, distinct[:, None])[kind]
+    losses[np.arange(len(old)), old] = _growth(totals[old] - sizes, sizes)
+    return gains - 2 * losses
+
+
+def _row_gains(
+    counts: np.ndarray, old: np.ndarray, before: np.ndarray, after: np.ndarray, loops: np.ndarray
+) -> np.ndarray:
+    """The part of `_gains` in the row of the new class. Every unit is followed by another, if only the boundary."""
+    unit, column = np.nonzero(after)
+    times, home = after[unit, column], old[unit]
+    distinct, kind = np.unique(times.astype(np.int64) * len(counts) + column, return_inverse=True)
+    steps = _growth(counts.T[distinct % len(counts)], distinct[:, None] // len(counts))[kind]
+    # Units share these terms, but for the row and the column of the class that each has left.
+    is_home = column == home
+    steps[is_home] = _growth(counts.T[column[is_home]] - before[unit[is_home]], times[is_home, None])
+    left_behind = counts[home, column] - times - is_home * (before[unit, home] + loops[unit])
+    steps[np.arange(len(unit)), home] = _growth(left_behind, times)
+    return np.add.reduceat(steps, np.flatnonzero(opens_run(unit)))
+
+
+def _growth(counts: np.ndarray, added: np.ndarray) -> np.ndarray:
+    return _n_log_n(counts + added) - _n_log_n(counts)
