@@ -74,6 +74,23 @@ def test_a_notice_on_just_two_pages_of_a_large_host_is_found(either):
     assert by_key(extracted, "page_id", "text") == {number: prose(number, 60) for number in range(60)}
 
 
+def test_main_loses_an_insert_that_two_pages_share_but_not_its_copied_text(spark):
+    def body(number):
+        return prose(min(number, 18), 40)
+
+    def page(number):
+        # Two pairs of pages share an insert each. The second is longer than the pages' own text.
+        insert = f"<div>{prose(f'insert{number // 2}', 12 if number < 2 else 60)}</div>" * (number < 4)
+        return f"<main><p>{body(number)}</p>{insert}</main>"
+
+    rows = [(n, "http://a.test/", page(n)) for n in range(20)]
+    rows += [(n, "http://b.test/", f"<main><h1>{prose(n, 10)}</h1><p>{body(0)}</p></main>") for n in (20, 21)]
+    expected = {n: body(n) if n < 20 else f"{prose(n, 10)}\n\n{body(0)}" for n in range(22)}
+    for shard_bytes in (2**22, 700):
+        extracted = extract_main_text(table(spark, rows, PAGES), shard_bytes=shard_bytes)
+        assert by_key(extracted, "page_id", "text") == expected
+
+
 def test_a_short_last_block_stays_on_the_pages_of_a_large_host(spark):
     rows = [(n, "http://big.test/", unmarked_page(n, prose(n, 60)) + f"<p>by author{n}</p>") for n in range(20)]
     extracted = extract_main_text(table(spark, rows, PAGES), shard_bytes=5000)

@@ -5,7 +5,8 @@ distinct pages share. Blocks that such substrings cover are the site's boilerpla
 between them are kept. Two things repetition cannot tell, and the page's structure decides them:
 
 - Articles get copied and quoted too. So a covered block goes only if most text in the same place on the
-  host's pages is covered, or if most pages have it. In a marked article both must hold.
+  host's pages is covered, or if most pages have it. In a marked article both must hold, and in the rest of
+  `<main>` the first.
 - Reader comments are unique, and so is all of a host's only page. What the markup calls furniture goes.
 
 A host too large for one task is divided into shards, each with its own suffix array. Their counts are added
@@ -42,8 +43,8 @@ _MIN_SHARD_BYTES = 2**17
 # From this many copies on, a page is spread over all tasks instead of going to its shard's.
 _MANY_COPIES = 1000
 
-_SUBSTRING_REPORT = "key long, n_pages long, n_unmarked long, in_article boolean, is_frequent boolean"
-_SLOT_COUNTS = ("words", "unmarked_words", "repeated_words", "template_words")
+_SUBSTRING_REPORT = "key long, n_pages long, n_loose long, in_article boolean, is_frequent boolean"
+_SLOT_COUNTS = ("words", "loose_words", "repeated_words", "template_words")
 _SLOT_REPORT = ", ".join(f"{name} long" for name in ("key", *_SLOT_COUNTS))
 
 
@@ -157,8 +158,8 @@ def _substring_totals(reports: DataFrame) -> DataFrame:
     summed = (
         reports.where(F.isnotnull("key"))
         .groupBy("host", "key")
-        .agg(*sums("n_pages", "n_unmarked"), *flags, F.count("*").alias("n_reports"))
-        .where(F.col("is_frequent") | (F.col("n_unmarked") > 1))
+        .agg(*sums("n_pages", "n_loose"), *flags, F.count("*").alias("n_reports"))
+        .where(F.col("is_frequent") | (F.col("n_loose") > 1))
     )
     totals = enrich(staged(summed), hosts, "host", spread_by="key")
     is_undercounted = F.col("is_frequent") & (F.col("n_reports") < F.col("n_shards"))
@@ -212,14 +213,14 @@ def _per_shard(
 
 
 def _report_substrings(shard: _Shard, min_percent: int) -> Iterator[list]:
-    """The number of pages under a null key, then the frequent substrings and all on pages without a marked article."""
+    """The number of pages under a null key, then the frequent substrings and all those in loose text."""
     size = len(shard.pages)
     yield [[None], [size], [0], [False], [False]]
     keys, counts = shard.pages.substring_keys(), shard.pages.substring_counts()
-    is_wanted = (counts["n_unmarked"] > 0) | (100 * counts["n_pages"] >= min_percent * size)
+    is_wanted = (counts["n_loose"] > 0) | (100 * counts["n_pages"] >= min_percent * size)
     chosen = np.flatnonzero(is_wanted & counts["is_first"] & (keys != NO_SUBSTRING))
-    n_pages, n_unmarked, in_article = (counts[name][chosen] for name in ("n_pages", "n_unmarked", "in_article"))
-    yield [keys[chosen], n_pages, n_unmarked, in_article, 100 * n_pages >= TEMPLATE_PERCENT * size]
+    n_pages, n_loose, in_article = (counts[name][chosen] for name in ("n_pages", "n_loose", "in_article"))
+    yield [keys[chosen], n_pages, n_loose, in_article, 100 * n_pages >= TEMPLATE_PERCENT * size]
 
 
 def _report_slots(shard: _Shard) -> Iterator[list]:

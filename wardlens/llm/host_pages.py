@@ -1,7 +1,8 @@
 """Distinct pages of one host as one stream of tags and words, and what the repeats in that stream say about them.
 
-A substring is *repeated* if two pages without a marked article have it, and belongs to the *template* if
-most pages of the host do. A slot, which is a place in the layout, is either if most of its text is.
+Text is *loose* if it lies in `<main>` outside any article, or on a page that marks neither. A substring is
+*repeated* if two pages have it in loose text, and belongs to the *template* if most pages of the host have it
+anywhere. A slot, which is a place in the layout, is either if most of its text is.
 """
 
 from collections.abc import Iterator, Mapping, Sequence
@@ -29,6 +30,8 @@ MIN_TEMPLATE_PAGES = 3
 # The key of tokens too near the end of their page to start a substring. No slot has a negative key.
 NO_SUBSTRING = -1
 
+_HEADINGS = tuple(f"<h{level}>" for level in range(1, 7))
+
 Counts = Mapping[str, np.ndarray] | DataFrame
 
 
@@ -43,13 +46,13 @@ def judge_substrings(counts: Counts, host_pages: int | Column) -> Sharing:
     """The verdicts on a whole host's `substring_counts`, as arrays or as Spark expressions."""
     n_pages = counts["n_pages"]
     on_most_pages = (n_pages >= MIN_TEMPLATE_PAGES) & (100 * n_pages >= TEMPLATE_PERCENT * host_pages)
-    return Sharing(counts["n_unmarked"] >= 2, on_most_pages)
+    return Sharing(counts["n_loose"] >= 2, on_most_pages)
 
 
 def judge_slots(counts: Counts) -> Sharing:
     """The verdicts on a whole host's `slot_counts`, as arrays or as Spark expressions."""
     return Sharing(
-        counts["repeated_words"] >= COVERED_SLOT_SHARE * counts["unmarked_words"],
+        counts["repeated_words"] >= COVERED_SLOT_SHARE * counts["loose_words"],
         counts["template_words"] >= COVERED_SLOT_SHARE * counts["words"],
     )
 
@@ -70,6 +73,9 @@ class HostPages:
         self.slot_keys, self._slot_of = np.unique([block.slot for block in blocks], return_inverse=True)
         self._in_article = np.isin([block.zone for block in blocks], (Zone.MAIN, Zone.ARTICLE))
         self._is_unmarked = np.bincount(self._page_of, self._in_article) == 0
+        self._in_main = np.array([block.zone == Zone.MAIN for block in blocks])
+        self._is_loose = self._in_main | self._is_unmarked[self._page_of]
+        self._is_heading = np.array([block.tags.endswith(_HEADINGS) for block in blocks])
 
     def __len__(self) -> int:
         return len(self._pages)
@@ -82,15 +88,14 @@ class HostPages:
         return np.where(np.arange(len(ids)) + self.min_tokens <= offsets[owners(offsets) + 1], keys, NO_SUBSTRING)
 
     def substring_counts(self) -> dict[str, np.ndarray]:
-        """From the suffix array, for each substring: the `n_pages` that have it, `n_unmarked` among them, whether it
-        has a word `in_article` anywhere, and whether this occurrence `is_first`.
+        """From the suffix array, for each substring: the `n_pages` that have it, `n_loose` of them in loose text,
+        whether it has a word `in_article` anywhere, and whether this occurrence `is_first`.
         """
         index = SuffixArray.build(self._stream.separated(), depth=self.min_tokens)
         offsets = self._stream.offsets + np.arange(len(self._stream.offsets))
         # Separators sort last. Suffixes that tie stay in the order of their positions, and so of their pages.
         order, ranks = index.order[: -len(self)], index.ranks[: -len(self)]
         page = owners(offsets)[order]
-        is_new_page = opens_run(ranks) | opens_run(page)
         rank_of, is_first = np.empty_like(ranks), np.empty(len(ranks), bool)
         rank_of[order - page], is_first[order - page] = ranks, opens_run(ranks)
 
@@ -99,17 +104,24 @@ class HostPages:
 
         block_of = owners(np.append(0, self._ends))
         places = np.arange(len(ranks))
-        article_words = offsets_of(self._in_article[block_of] & (places >= self._starts[block_of]))
-        in_article = article_words[np.minimum(places + self.min_tokens, len(places))] > article_words[:-1]
+
+        def touches(blocks: np.ndarray) -> np.ndarray:
+            words = offsets_of(blocks[block_of] & (places >= self._starts[block_of]))
+            return words[np.minimum(places + self.min_tokens, len(places))] > words[:-1]
+
+        def count_pages(found: np.ndarray, pages: np.ndarray) -> np.ndarray:
+            return count(found[opens_run(found) | opens_run(pages)])
+
+        is_loose = self._is_unmarked[page] | touches(self._in_main)[order - page]
         return {
-            "n_pages": count(ranks[is_new_page]),
-            "n_unmarked": count(ranks[is_new_page & self._is_unmarked[page]]),
-            "in_article": count(rank_of[in_article]) > 0,
+            "n_pages": count_pages(ranks, page),
+            "n_loose": count_pages(ranks[is_loose], page[is_loose]),
+            "in_article": count(rank_of[touches(self._in_article)]) > 0,
             "is_first": is_first,
         }
 
     def covered_blocks(self, substrings: Sharing) -> Sharing:
-        """Which blocks the chosen substrings cover. On a page with a marked article only the template counts."""
+        """Which blocks the chosen substrings cover. Outside loose text only the template counts."""
 
         def covered(chosen: np.ndarray) -> np.ndarray:
             begun = offsets_of(chosen)
@@ -117,13 +129,13 @@ class HostPages:
             n_covered = inside[self._ends] - inside[self._starts]
             return (n_covered > 0) & (n_covered >= COVERED_BLOCK_SHARE * self._n_words)
 
-        return Sharing(covered(substrings.repeated) & self._is_unmarked[self._page_of], covered(substrings.template))
+        return Sharing(covered(substrings.repeated) & self._is_loose, covered(substrings.template))
 
     def slot_counts(self, blocks: Sharing) -> dict[str, np.ndarray]:
-        """For each of `slot_keys`: its words, those on pages without a marked article, and those in covered blocks."""
+        """For each of `slot_keys`: its words, those in loose text, and those in covered blocks."""
         counted = {
             "words": True,
-            "unmarked_words": self._is_unmarked[self._page_of],
+            "loose_words": self._is_loose,
             "repeated_words": blocks.repeated,
             "template_words": blocks.template,
         }
@@ -132,14 +144,22 @@ class HostPages:
     def main_texts(self, blocks: Sharing, slots: Sharing) -> Iterator[tuple[str, int]]:
         """Each page's text without furniture and boilerplate, and its number of boilerplate blocks."""
         inserted = self._in_article & blocks.template & slots.template[self._slot_of]
-        # If that is most of an article, the article itself has been copied.
-        is_minor = 2 * self._words_by(self._page_of, inserted) < self._words_by(self._page_of, self._in_article)
-        around = blocks.template | (blocks.repeated & slots.repeated[self._slot_of])
-        is_boilerplate = np.where(self._in_article, inserted & is_minor[self._page_of], around)
+        repeated = blocks.repeated & slots.repeated[self._slot_of]
+        shared = inserted | (self._in_main & repeated)
+        is_own_prose = self._in_article & ~shared & ~self._is_heading & (self._n_words >= self.min_tokens)
+        has_own_prose = (self._words_by(self._page_of, is_own_prose) > 0)[self._page_of]
+        # An article that is mostly shared has itself been copied. So has such a `<main>` with no prose of its own.
+        inside = (inserted & self._is_minor(inserted)) | (repeated & (has_own_prose | self._is_minor(shared)))
+        is_boilerplate = np.where(self._in_article, inside, blocks.template | repeated)
         for page, removed in zip(self._pages, np.split(is_boilerplate, self._page_offsets[1:-1])):
             unique = [block for block, is_gone in zip(page, removed) if not is_gone and block.zone <= Zone.ARTICLE]
             innermost = max((block.zone for block in unique), default=Zone.UNMARKED)
             yield "\n\n".join(block.text for block in unique if block.zone == innermost), int(removed.sum())
 
+    def _is_minor(self, chosen: np.ndarray) -> np.ndarray:
+        """For each block, whether the `chosen` ones hold less than half of the marked text on its page."""
+        marked = self._words_by(self._page_of, self._in_article)
+        return (2 * self._words_by(self._page_of, chosen) < marked)[self._page_of]
+
     def _words_by(self, group: np.ndarray, chosen: np.ndarray | bool) -> np.ndarray:
         return np.bincount(group, self._n_words * chosen).astype(np.int64)
