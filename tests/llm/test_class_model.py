@@ -2,6 +2,7 @@
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 from itertools import cycle, islice, pairwise, product
 
@@ -13,6 +14,7 @@ from tests.llm.support import ODD_ROWS, prose, table, with_clashes, words_of
 from tests.support import by_key, values
 from wardlens.llm.blocks import TextBlock
 from wardlens.llm.class_model import score_documents, train_class_model
+from wardlens.llm.exchange import bigram_pieces
 
 PARTS_OF_SPEECH = [[f"{kind}{n}" for n in range(8)] for kind in ("the", "cat", "eats")]
 
@@ -101,6 +103,21 @@ def test_shards_and_joined_classes_agree_with_a_direct_count(spark):
     assert sorted(values(score_documents(table(spark, TRAINING), trained), "score")) == pytest.approx(sorted(expected))
 
 
+def test_counting_bigrams_takes_little_memory_beyond_the_tokens():
+    draws = np.random.default_rng(0)
+    units = np.unique(draws.integers(0, 2**63, 50_000))
+    tokens = draws.integers(0, len(units), 1_000_000)
+    list(bigram_pieces(tokens[:10], units, 40))
+    tracemalloc.start()
+    try:
+        pieces = (piece.as_buffer() for batch in bigram_pieces(tokens, units, 40) for piece in batch["bigrams"])
+        counted = sum(pa.ipc.open_stream(piece).read_all()["times"].to_numpy().sum() for piece in pieces)
+        _, peak = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert counted == 2 * len(tokens) and peak < 3 * tokens.nbytes
+
+
 def test_empty_tables(spark, model):
     assert score_documents(table(spark, []), model).collect() == []
     untrained = train_class_model(table(spark, []), rounds=1)

@@ -215,7 +215,10 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch], n_shards: int) -> Iterator
         vocabularies, places = zip(*blocks)
         units, merged = np.unique(np.concatenate(vocabularies), return_inverse=True)
         starts = offsets_of(np.array(list(map(len, vocabularies))))
+        merged = merged.astype(np.int32)
         tokens = np.concatenate([merged[start:][each] for start, each in zip(starts, places)])
+        del blocks, vocabularies, places, merged
+        pa.default_memory_pool().release_unused()
         yield from bigram_pieces(tokens, units, n_shards)
 
 

@@ -34,6 +34,9 @@ _BATCH_SHARE = 1 / 64
 # A smaller gain in log-likelihood is taken for rounding noise.
 _NOISE = 1e-6
 
+# A shard's bigrams are added up in this many parts, so that only one part is in a hash table at a time.
+_BANDS = 16
+
 _MERGED_ROWS = 2**20
 _GRAPH_TYPE = "shard long, units binary, links binary, readers binary, classes binary"
 _CLASSES_TYPE = "shard long, sender long, classes binary"
@@ -42,17 +45,23 @@ _CLASSES_TYPE = "shard long, sender long, classes binary"
 def bigram_pieces(tokens: np.ndarray, units: np.ndarray, n_shards: int) -> Iterator[pa.RecordBatch]:
     """Count the bigrams of some texts, and address each to the shards of both of its units.
 
-    `tokens` are places in the ascending `units`, with the boundary after each text.
+    `tokens` are places in the ascending `units`, with the boundary after each text. One array of pairs is
+    sorted in place, and everything else is made for one shard at a time.
     """
+    shards, places = _runs(_shard_of(units, n_shards))
+    firsts = np.array([part.start for part in places[1:]], np.int64) * len(units)
+    pairs = np.empty(len(tokens), np.int64)
     for follows in (False, True):
-        pairs, times = value_counts(tokens * len(units) + np.roll(tokens, -1 if follows else 1))
-        shards, parts = _runs(_shard_of(units, n_shards)[pairs // len(units)])
-        pieces = []
-        for part in parts:
-            own, other = np.divmod(pairs[part], len(units))
-            side = np.full(len(own), follows)
-            pieces.append(_packed(unit=units[own], other=units[other], follows=side, times=times[part]))
-        yield pa.record_batch({"shard": shards, "bigrams": pieces})
+        np.multiply(tokens, len(units), out=pairs, dtype=np.int64)
+        pairs += np.roll(tokens, -1 if follows else 1)
+        pairs.sort()
+        for shard, part in zip(shards, np.split(pairs, np.searchsorted(pairs, firsts))):
+            if len(part):
+                starts = np.flatnonzero(opens_run(part))
+                own, other = np.divmod(part[starts], len(units))
+                side, times = np.full(len(own), follows), np.diff(starts, append=len(part))
+                piece = _packed(unit=units[own], other=units[other], follows=side, times=times)
+                yield pa.record_batch({"shard": [shard], "bigrams": [piece]})
 
 
 def cluster_units(
@@ -115,20 +124,17 @@ def _columns(value: pa.Scalar) -> list[np.ndarray]:
 def _graph(pieces: DataFrame, n_shards: int, leaders: Sequence[int], n_classes: int) -> DataFrame:
     """One row per shard. Pieces are added up as they arrive, so a task's memory follows the distinct bigrams."""
 
-    def summed(tables: list[pa.Table]) -> pa.Table:
-        groups = pa.concat_tables(tables).group_by(["unit", "other", "follows"], use_threads=False)
-        return groups.aggregate([("times", "sum")]).rename_columns({"times_sum": "times"})
-
     def gather(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_new = [], 0
         for batch in batches:
             shard = batch["shard"][0].as_py()
             for piece in batch["bigrams"]:
                 if n_new > _MERGED_ROWS and n_new > len(held[0]):
-                    held, n_new = [summed(held)], 0
+                    held, n_new = [_summed(held)], 0
                 held.append(_unpacked(piece))
                 n_new += len(held[-1])
-        held = [summed(held)]
+        held = [_summed(held)]
+        pa.default_memory_pool().release_unused()
         row = _lay_out(held.pop(), shard, n_shards, leaders, n_classes)
         # Workers are reused, and Arrow would keep the memory of the largest shard through all later steps.
         pa.default_memory_pool().release_unused()
@@ -137,6 +143,15 @@ def _graph(pieces: DataFrame, n_shards: int, leaders: Sequence[int], n_classes:
     return pieces.groupBy("shard").applyInArrow(gather, _GRAPH_TYPE)
 
 
+def _summed(tables: list[pa.Table]) -> pa.Table:
+    rows = pa.concat_tables(tables)
+    bands = np.concatenate([(chunk.to_numpy() % _BANDS).astype(np.uint8) for chunk in rows["other"].chunks])
+    parts = (rows.filter(bands == band) for band in np.flatnonzero(np.bincount(bands)))
+    groups = (part.group_by(["unit", "other", "follows"], use_threads=False) for part in parts)
+    sums = [each.aggregate([("times", "sum")]) for each in groups]
+    return pa.concat_tables(sums).rename_columns({"times_sum": "times"})
+
+
 def _lay_out(
     bigrams: pa.Table, shard: int, n_shards: int, leaders: Sequence[int], n_classes: int
 ) -> dict[str, int | bytes]:
@@ -148,6 +163,9 @@ def _lay_out(
     known, _ = value_counts(np.concatenate([bigrams[name].unique() for name in ("unit", "other")]))
     own, other = (pc.index_in(bigrams[name], value_set=pa.array(known)).to_numpy() for name in ("unit", "other"))
     follows, times = bigrams["follows"].to_numpy(), bigrams["times"].to_numpy()
+    # NumPy cannot use the memory that Arrow holds.
+    del bigrams
+    pa.default_memory_pool().release_unused()
     sizes = np.bincount(own, times).astype(np.int64)
     order = sort_order(sort_order(sort_order(sizes.max() - sizes))[own])
     homes = _shard_of(known, n_shards)
@@ -211,9 +229,7 @@ def _class_bigrams(graph: DataFrame, classes: DataFrame, n_classes: int) -> np.n
 def _move_and_tell(
     classes: np.ndarray, shard: pa.Scalar, links: pa.Scalar, readers: pa.Scalar, counts: np.ndarray, turn: int
 ) -> pa.Table:
-    own, *rest = _columns(links)
-    movable = (own % 2 == turn) & (classes[own] != BOUNDARY)
-    classes = _exchange(classes, counts, *(column[movable] for column in (own, *rest)))
+    classes = _exchange(classes, counts, *_movable_links(classes, links, turn))
     reader, place = _columns(readers)
     told = classes[place].astype(np.min_scalar_type(len(counts)))
     shards, parts = _runs(reader)
@@ -221,6 +237,12 @@ def _move_and_tell(
     return pa.table({"shard": shards, "sender": np.full(len(shards), shard.as_py()), "classes": messages})
 
 
+def _movable_links(classes: np.ndarray, links: pa.Scalar, turn: int) -> list[np.ndarray]:
+    own, *rest = _columns(links)
+    movable = ((np.arange(len(classes)) % 2 == turn) & (classes != BOUNDARY))[own]
+    return [column[movable] for column in (own, *rest)]
+
+
 def _exchange(
     classes: np.ndarray, counts: np.ndarray, own: np.ndarray, other: np.ndarray, follows: np.ndarray, times: np.ndarray
 ) -> np.ndarray:
