@@ -11,17 +11,21 @@ from wardlens.derive import queries as derive
 from wardlens.derive.stays import accepted_stays, current_messages
 from wardlens.functions.dates import midnight, plus_days
 from wardlens.operators.asof import with_predecessor
+from wardlens.operators.matching import matched, unmatched
 from wardlens.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, enrich
 from wardlens.plans.catalog import published_reports
 from wardlens.plans.load import load_table
 from wardlens.reports import queries as reports
 from wardlens.reports.finance import monthly_revenue_all_time
 from wardlens.reports.trends import daily_admission_trends
+from wardlens.sources.stored import LARGE_TABLE_BYTES_SETTING, StoredTable
 from wardlens.sources.tables import open_catalog, open_tables
 from wardlens.streaming.intake import current_stays, stays_in_reach
 
 VIEWS = published_reports(date(2024, 12, 31))
 
+ALL_LARGE = {LARGE_TABLE_BYTES_SETTING: "0", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+
 
 @pytest.fixture
 def plan_of(capsys):
@@ -32,6 +36,15 @@ def plan_of(capsys):
     return explain
 
 
+@pytest.fixture
+def largest_shuffle(plan_of):
+    def most_rows(rows):
+        rows.collect()
+        return max(map(float, re.findall(r"ShuffleQueryStage .*rowCount=([^)]+)", plan_of(rows))))
+
+    return most_rows
+
+
 @pytest.mark.parametrize("name", VIEWS)
 def test_views_store_nothing_and_need_no_python_or_nested_loops(strained, awkward_folder, plan_of, name):
     plan = plan_of(VIEWS[name](open_tables(strained, awkward_folder)))
@@ -128,3 +141,25 @@ def test_alerts_read_only_the_period_around_a_batch(spark, warehouse, plan_of):
     assert set(values(nearby, "admission_id")) == {"very long", "just before", "changed", "just after"}
     assert "Or(GreaterThanOrEqual(admission_date,2023-12-02T00:00),GreaterThan(raw_los,365" in plan_of(nearby)
     assert stays_in_reach(stored, accepted_stays(stored).limit(0)).isEmpty()
+
+
+def test_reading_a_large_table_after_an_upsert_leaves_untouched_rows_in_place(spark, tmp_path, largest_shuffle):
+    session = session_with(spark, ALL_LARGE)
+    table = StoredTable(session, str(tmp_path), "id bigint, state string", ["id"])
+    table.replace(session.range(5000).withColumn("state", F.lit("old")))
+    table.upsert(session.range(0, 6000, 100).withColumn("state", F.lit("new")))
+
+    expected = dict.fromkeys(range(5000), "old") | dict.fromkeys(range(0, 6000, 100), "new")
+    assert sorted(values(table.read())) == sorted(expected.items())
+    assert largest_shuffle(table.read()) < 100
+
+
+@pytest.mark.parametrize("key_type", ["int", "bigint"])
+def test_a_crowded_screen_changes_no_match(spark, monkeypatch, key_type):
+    monkeypatch.setattr("wardlens.operators.matching._BLOCKS", 1)
+    keys, wanted = [None, None, 3, 4, *range(3000)], [None, 3, *range(0, 4000, 3)]
+    rows = spark.createDataFrame(zip(keys), "id bigint")
+    others = spark.createDataFrame(zip(wanted), f"id {key_type}")
+    for join, is_wanted in ((matched, True), (unmatched, False)):
+        found = values(join(rows, others, ["id"], screen=True), "id")
+        assert sorted(found, key=str) == sorted((key for key in keys if (key in wanted) == is_wanted), key=str)
