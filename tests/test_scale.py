@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import frame, session_with, values
+from wardlens import Tables
 from wardlens.derive import queries as derive
 from wardlens.derive.stays import accepted_stays, current_messages
 from wardlens.functions.dates import midnight, plus_days
@@ -17,6 +18,7 @@ from wardlens.plans.catalog import published_reports
 from wardlens.plans.load import load_table
 from wardlens.reports import queries as reports
 from wardlens.reports.finance import monthly_revenue_all_time
+from wardlens.reports.patients import risk_score_backtest
 from wardlens.reports.trends import daily_admission_trends
 from wardlens.sources.stored import LARGE_TABLE_BYTES_SETTING, StoredTable
 from wardlens.sources.tables import open_catalog, open_tables
@@ -163,3 +165,16 @@ def test_a_crowded_screen_changes_no_match(spark, monkeypatch, key_type):
     for join, is_wanted in ((matched, True), (unmatched, False)):
         found = values(join(rows, others, ["id"], screen=True), "id")
         assert sorted(found, key=str) == sorted((key for key in keys if (key in wanted) == is_wanted), key=str)
+
+
+def test_the_backtest_takes_more_tasks_for_more_stays(strained, plan_of):
+    registers = {name: frame(strained, name, [{"patient_id": "1"}]) for name in ("patients", "patient_medical_history")}
+    stay = frame(strained, "admissions", [{"admission_date": "2023-06-01"}])
+
+    def tasks(n_stays):
+        stays = strained.range(n_stays).crossJoin(F.broadcast(stay))
+        tables = Tables.of(registers | {"admissions": stays.withColumn("patient_id", F.col("id").cast("string"))})
+        plan = plan_of(risk_score_backtest(tables, [date(2024, month, 1) for month in range(1, 13)]))
+        return max(map(int, re.findall(r"hashpartitioning\(patient_id#\d+, (\d+)\)", plan)))
+
+    assert tasks(5_000_000) > 4 * tasks(1_000_000)

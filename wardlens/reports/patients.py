@@ -12,7 +12,7 @@ from wardlens.functions.columns import or_zero, report_types
 from wardlens.functions.dates import elapsed_days, midnight, months_before
 from wardlens.operators.ordered import top_per_group
 from wardlens.operators.pairs import pair_totals
-from wardlens.operators.skew import enrich
+from wardlens.operators.skew import enrich, shuffle_width
 from wardlens.reports.dimensions import hospital_ids
 from wardlens.reports.totals import mean_length, stay_totals, with_bill_totals
 from wardlens.sources.scratch import checkpointed
@@ -28,6 +28,9 @@ AGE_TIERS = ((65, 10), (75, 15))
 LENGTH_TIERS = ((5, 10), (10, 15))
 BASE_TIER_POINTS = 5
 
+# A task of the backtest scores about this many pairs of a stay and a cutoff at most.
+_BACKTEST_TASK_ROWS = 1_000_000
+
 _PROFILE_COLUMNS = (
     "patient_id",
     "patient_name",
@@ -87,14 +90,18 @@ def top_risk_patients_per_hospital(tables: Tables, as_of: date, months: int = 24
 def risk_score_backtest(tables: Tables, cutoffs: Sequence[date], months: int = 24, days: int = 30) -> DataFrame:
     """How well the risk score at each cutoff foretold an admission in the next `days`, at every threshold.
 
-    Stays are summed per patient and day, and shuffled by patient once for all cutoffs.
+    Stays are summed per patient and day, and shuffled by patient once for all cutoffs. A task holds totals for
+    each of its patients at every cutoff, far more than it reads, so the number of tasks follows from that.
     """
+    stays = tables.recent_stays(min(cutoffs), months)
+    n_tasks = max(shuffle_width(stays.sparkSession), 1 + stays.count() * len(cutoffs) // _BACKTEST_TASK_ROWS)
     periods = [F.struct(F.lit(at).alias("cutoff"), F.lit(months_before(at, months)).alias("since")) for at in cutoffs]
     day, cutoff = F.col("day"), F.col("cutoff")
     totals = {"stays": "total_admissions", "readmitted_cases": "num_readmissions", "icu_cases": "icu_admissions"}
     totals |= {name: name for name in ("length_of_stay_days_sum", "length_of_stay_days_count")}
     scores = (
-        stay_totals(tables.recent_stays(min(cutoffs), months), ["patient_id", F.to_date("admission_date").alias("day")])
+        stay_totals(stays, ["patient_id", F.to_date("admission_date").alias("day")])
+        .repartition(n_tasks, "patient_id")
         .join(tables.patients, "patient_id")
         .join(history_counts(tables), "patient_id", "left")
         .select("*", F.inline(F.array(*periods)))
