@@ -6,8 +6,9 @@ from datetime import date
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import frame, session_with, values
+from tests.support import STRAINED, assert_same_rows, duckdb_over, frame, session_with, values
 from wardlens import Tables
+from wardlens.definitions import sql_definition
 from wardlens.derive import queries as derive
 from wardlens.derive.stays import accepted_stays, current_messages
 from wardlens.functions.dates import midnight, plus_days
@@ -16,6 +17,7 @@ from wardlens.operators.matching import matched, unmatched
 from wardlens.operators.skew import BROADCAST_BYTES_SETTING, HOT_KEY_ROWS_SETTING, enrich
 from wardlens.plans.catalog import published_reports
 from wardlens.plans.load import load_table
+from wardlens.plans.queries import merge_intake_and_relink
 from wardlens.reports import queries as reports
 from wardlens.reports.finance import monthly_revenue_all_time
 from wardlens.reports.patients import risk_score_backtest
@@ -178,3 +180,17 @@ def test_the_backtest_takes_more_tasks_for_more_stays(strained, plan_of):
         return max(map(int, re.findall(r"hashpartitioning\(patient_id#\d+, (\d+)\)", plan)))
 
     assert tasks(5_000_000) > 4 * tasks(1_000_000)
+
+
+def test_linking_shuffles_each_stay_once(spark, largest_shuffle):
+    start = plus_days(midnight(date(2024, 1, 1)), F.col("id").cast("int"))
+    stays = spark.range(400).withColumns({"key": F.col("id") % 100, "start": start, "end": plus_days(start, 2)})
+    linked = with_predecessor(stays, "key", "start", "end", ["id"], ["id"])
+    assert largest_shuffle(linked) == 400
+    assert dict(values(linked, "id", "predecessor.id")) == {n: n - 100 if n >= 100 else None for n in range(400)}
+
+
+def test_a_screened_merge_matches_its_definition(spark, awkward_folder):
+    merged = merge_intake_and_relink(session_with(spark, STRAINED | ALL_LARGE), awkward_folder)
+    expected = duckdb_over(awkward_folder).sql(sql_definition(merge_intake_and_relink))
+    assert_same_rows(merged.toArrow(), expected.to_arrow_table())
