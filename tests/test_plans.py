@@ -4,6 +4,7 @@ import csv
 from collections import Counter
 from datetime import date, datetime
 from pathlib import Path
+from unittest import mock
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -13,6 +14,7 @@ from tests.support import by_key, frame, session_with, tables_of, values, write_
 from wardlens import Tables, Warehouse, open_tables
 from wardlens.audits.records import orphan_key_audit, record_rule_audit
 from wardlens.derive.bills import Tariff
+from wardlens.operators.ordered import latest_per_key
 from wardlens.plans.catalog import (
     open_warehouse,
     publish_views,
@@ -179,6 +181,15 @@ def test_merged_stays_are_billed_once_by_the_given_tariff(spark, warehouse, monk
     assert values(revenue_summary(warehouse).read(), "bills", "revenue") == [(2, 615)]
 
 
+def test_merging_and_billing_share_one_pass_over_the_messages(spark, warehouse):
+    warehouse.copy_from(tables_of(spark), "admissions", "billing")
+    intake = frame(spark, "stay_intake", [MESSAGE, MESSAGE | {"intake_seq": 2, "raw_los": 3}])
+    with mock.patch("wardlens.derive.stays.latest_per_key", wraps=latest_per_key) as reduction:
+        merge_and_bill(warehouse, intake)
+    assert reduction.call_count == 1
+    assert values(warehouse.tables().billing, "admission_id", "total_charges") == [("A1", 7500)]
+
+
 def test_sql_parameters_are_data(strained):
     # A made-up injection attempt, and a time that the session's zone does not have.
     hostile, skipped_hour = "x' OR '1' = '1", datetime(2024, 3, 10, 2, 30)

@@ -98,7 +98,7 @@ def _merge(spark: SparkSession, options: argparse.Namespace) -> None:
         changed = merge_bill_lines(warehouse, source.billing_csv_lines)
         refresh_revenue_summary(warehouse)
     else:
-        changed = merge_and_bill(warehouse, incoming_messages(source), _tariff(options))
+        changed = merge_and_bill(warehouse, incoming_messages(source), _tariff(options), reduced=True)
     changed.groupBy("outcome").count().show()
 
 
